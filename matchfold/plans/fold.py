@@ -112,6 +112,19 @@ def object_deltas(arrivals: DataFrame, bets: DataFrame, matches: DataFrame, tick
     )
 
 
+def unique_state(base: DataFrame) -> DataFrame:
+    """The stored table with one row per non-null ``MatchId``.
+
+    A stored table should never repeat a key; if it does, the row with the greatest
+    ``ModifiedOn`` (then the greatest values in target order, nulls lowest) is kept,
+    so the fold stays deterministic.
+    """
+    checked = validate_and_order(base).select(*TARGET_NAMES).where(F.col(KEY).isNotNull())
+    others = [c for c in TARGET_NAMES if c not in (KEY, "ModifiedOn")]
+    picked = ordered.latest_per_key(checked, [KEY], "ModifiedOn", ["ModifiedOn", *others])
+    return picked.select(*TARGET_NAMES)
+
+
 def fold(base: DataFrame, deltas: Deltas) -> DataFrame:
     """The per-match table after applying every delta, in arrival order, to ``base``.
 
@@ -127,7 +140,7 @@ def fold(base: DataFrame, deltas: Deltas) -> DataFrame:
               for n, t in TARGET_COLUMNS if n != KEY],
         )
 
-    base_rows = validate_and_order(base).select(*TARGET_NAMES).withColumn(ARR, base_position())
+    base_rows = unique_state(base).withColumn(ARR, base_position())
     stacked = (
         shape(base_rows)
         .unionByName(shape(deltas.bets))
