@@ -17,6 +17,7 @@ from matchfold.operators.schema import validate_and_order as check_schema
 from matchfold.plans import apply as apply_plan
 from matchfold.plans import fold as fold_plan
 from matchfold.plans import notifications as N
+from matchfold.plans import quality, reports
 from matchfold.plans import reductions as R
 from matchfold.sources import feeds
 from matchfold.sources.snapshots import load_state_or_empty as _load_state, scratch_root, write_snapshot as _write
@@ -304,3 +305,96 @@ def handle_notification_batch(spark: SparkSession, tables_dir: str) -> DataFrame
 def empty_state(spark: SparkSession) -> DataFrame:
     return empty_from_schema(spark)
 
+
+
+# ---------------------------------------------------------------- reports
+
+
+def turnover_by_sport_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.turnover_by_sport_day(Lake(spark, tables_dir).bets)
+
+
+def turnover_by_league(spark: SparkSession, tables_dir: str) -> DataFrame:
+    lake = Lake(spark, tables_dir)
+    return reports.turnover_by_league(lake.bets, lake.matches)
+
+
+def turnover_by_customer(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.turnover_by_customer(Lake(spark, tables_dir).bets)
+
+
+def top_matches_by_turnover(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
+    return reports.top_matches_by_turnover(Lake(spark, tables_dir).bets, k)
+
+
+def bets_without_match(spark: SparkSession, tables_dir: str) -> DataFrame:
+    lake = Lake(spark, tables_dir)
+    return reports.bets_without_match(lake.bets, lake.matches)
+
+
+def score_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.score_corrections(Lake(spark, tables_dir).matches)
+
+
+def team_pair_record(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.team_pair_record(Lake(spark, tables_dir).matches)
+
+
+def closing_line_movement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.closing_line_movement(Lake(spark, tables_dir).ticks)
+
+
+def odds_tick_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.odds_tick_counts(Lake(spark, tables_dir).ticks)
+
+
+def feed_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    lake = Lake(spark, tables_dir)
+    return reports.feed_coverage(lake.bets, lake.matches, lake.ticks)
+
+
+def approx_distinct_bettors_per_match(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.approx_distinct_bettors_per_match(Lake(spark, tables_dir).bets)
+
+
+def approx_stake_quantiles_by_sport(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.approx_stake_quantiles_by_sport(Lake(spark, tables_dir).bets)
+
+
+# ---------------------------------------------------------------- data quality
+
+
+def late_rows_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
+    lake = Lake(spark, tables_dir)
+    return quality.late_rows_by_file(lake.ticks, lake.matches)
+
+
+def duplicate_feed_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    lake = Lake(spark, tables_dir)
+    return quality.duplicate_feed_rows(lake.bets, lake.ticks, lake.matches)
+
+
+def restated_bets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.restated_bets(Lake(spark, tables_dir).bets)
+
+
+def stale_match_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    lake = Lake(spark, tables_dir)
+    return quality.stale_match_arrivals(lake.matches, lake.objects)
+
+
+def live_ticks_before_kickoff(spark: SparkSession, tables_dir: str) -> DataFrame:
+    lake = Lake(spark, tables_dir)
+    return quality.live_ticks_before_kickoff(lake.ticks, lake.matches)
+
+
+def feed_file_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
+    lake = Lake(spark, tables_dir)
+    return quality.feed_file_inventory(lake.objects, lake.bets, lake.ticks, lake.matches)
+
+
+def snapshot_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What consolidating every landed object changed in the stored table."""
+    lake = Lake(spark, tables_dir)
+    after, _ = fold_plan.fold_objects(lake.state, lake.objects, lake.bets, lake.matches, lake.ticks)
+    return quality.snapshot_changes(lake.state, after)

@@ -109,10 +109,10 @@ def record_checks(messages: DataFrame, objects: DataFrame, rejected_bets: DataFr
         | (ok & (F.col("route") == "fail"))
         | (ok & feed & (~listed_ok | rejected))
     )
-    return joined.drop("__lb", "__lk", "__listed", "__rk", "__rejected").withColumns({
+    return joined.withColumns({
         "record_failed": failed,
         "applicable": ok & feed & listed_ok & ~rejected,
-    })
+    }).drop("__lb", "__lk", "__listed", "__rk", "__rejected")
 
 
 def delivery_status(checks: DataFrame) -> DataFrame:
