@@ -78,7 +78,8 @@ class Deltas:
     null_keys: DataFrame   # rows of any delta with a null MatchId (file_key, feed)
 
 
-def object_deltas(arrivals: DataFrame, bets: DataFrame, matches: DataFrame, ticks: DataFrame) -> Deltas:
+def object_deltas(arrivals: DataFrame, bets: DataFrame, matches: DataFrame, ticks: DataFrame,
+                  materialize: bool = True) -> Deltas:
     """Reduce every feed object in ``arrivals`` to one row per match and attach its position.
 
     ``arrivals`` holds ``file_key``, ``route`` and the position ``__arr`` of each object
@@ -89,7 +90,7 @@ def object_deltas(arrivals: DataFrame, bets: DataFrame, matches: DataFrame, tick
     def of_route(route: str) -> DataFrame:
         return arrivals.where(F.col("route") == route).select("file_key", ARR)
 
-    bred = R.reduce_bets_by_file(bets)
+    bred = R.reduce_bets_by_file(bets, materialize=materialize)
     bets_files = of_route("bets")
     bets_delta = bred.per_file.join(bets_files, "file_key", "inner")
     marks = bets_files.join(bred.rejected.select("file_key"), "file_key", "left_anti").select(ARR)
@@ -177,8 +178,9 @@ def fold(base: DataFrame, deltas: Deltas) -> DataFrame:
         ).alias(c))
     aggs.append(F.min(ARR).alias("__first"))
 
-    merged = flagged.groupBy(KEY).agg(*aggs)
-    zero_filled = F.coalesce(last_bets >= F.col("__first"), F.lit(False))
+    merged = flagged.groupBy(KEY).agg(*aggs).withColumn(
+        "__zero_filled", F.coalesce(last_bets >= F.col("__first"), F.lit(False)))
+    zero_filled = F.col("__zero_filled")
     totals = {c: F.when(zero_filled, F.coalesce(F.col(c), F.lit(0.0))).otherwise(F.col(c)) for c in TOTAL_COLUMNS}
     return validate_and_order(merged.withColumns(totals).select(*TARGET_NAMES))
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from matchfold.functions import betting as B
 from matchfold.operators import filters, ordered
+from matchfold.sources.snapshots import reliable_checkpoint
 
 # Columns of the match feed copied into the table: (feed column, table column), in the
 # order the match reduction emits them.
@@ -66,17 +67,22 @@ class BetsReduction:
     rejected: DataFrame   # file_key, bad_rows (objects with a non-numeric amount)
 
 
-def reduce_bets_by_file(bets: DataFrame) -> BetsReduction:
+def reduce_bets_by_file(bets: DataFrame, materialize: bool = False) -> BetsReduction:
     """Reduce the bets feed to one row per (object, match), rejecting bad objects whole.
 
     The aggregate keeps a bad-row count beside the sums, so the per-object verdict is
-    taken from the reduced rows and the raw feed is scanned once.
+    taken from the reduced rows and the raw feed is scanned once.  With
+    ``materialize`` the reduced rows are checkpointed, so plans that use them several
+    times (the fold reads them for deltas, verdicts and the last accepted object) do
+    not scan the feed again.
     """
     per_pair = settled_amounts(bets).groupBy("file_key", "MatchId").agg(
         F.sum("__turnover").alias("TurnOver_SGD"),
         F.sum("__winloss").alias("Winlost_SGD"),
         F.sum("__bad").alias("__bad_rows"),
     )
+    if materialize:
+        per_pair = reliable_checkpoint(per_pair)
     rejected = (
         per_pair.groupBy("file_key")
         .agg(F.sum("__bad_rows").alias("bad_rows"))

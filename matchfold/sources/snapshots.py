@@ -66,6 +66,22 @@ def scratch_root(spark: SparkSession, purpose: str) -> str:
     return f"{base.rstrip('/')}/matchfold/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def reliable_checkpoint(df: DataFrame) -> DataFrame:
+    """Materialize ``df`` in the session's checkpoint folder and cut its lineage.
+
+    The folder is ``spark.checkpoint.dir`` (a shared folder on a cluster), applied to
+    the context when the context has none yet.  Unlike a local checkpoint, the data
+    survives the loss of the executor that computed it.
+    """
+    sc = df.sparkSession.sparkContext
+    if sc.getCheckpointDir() is None:
+        folder = df.sparkSession.conf.get("spark.checkpoint.dir", None)
+        if not folder:
+            raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for checkpoints")
+        sc.setCheckpointDir(folder)
+    return df.checkpoint(eager=True)
+
+
 class SnapshotStore:
     """Versions of one table under ``root``."""
 
