@@ -17,7 +17,7 @@ from matchfold.operators.schema import validate_and_order as check_schema
 from matchfold.plans import apply as apply_plan
 from matchfold.plans import fold as fold_plan
 from matchfold.plans import notifications as N
-from matchfold.plans import quality, reports
+from matchfold.plans import quality, reports, serve
 from matchfold.plans import reductions as R
 from matchfold.sources import feeds
 from matchfold.sources.snapshots import load_state_or_empty as _load_state, scratch_root, write_snapshot as _write
@@ -296,10 +296,12 @@ def notifications_for_missing_objects(spark: SparkSession, tables_dir: str) -> D
 
 
 def handle_notification_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Outcome of every delivery: applied, skipped or failed (each object applied once)."""
+    """Serve every queue delivery: apply each announced object once, store the table as
+    a new version, and return the outcome of every delivery (applied, skipped, failed)."""
     lake = Lake(spark, tables_dir)
-    checks = N.record_checks(lake.messages, lake.objects, R.rejected_bets_objects(lake.bets))
-    return N.delivery_outcomes(N.first_applications(checks))
+    result = serve.serve_deliveries(spark, scratch_root(spark, "serve"), lake.messages, lake.objects,
+                                    lake.bets, lake.matches, lake.ticks, lake.state)
+    return result.outcomes
 
 
 def empty_state(spark: SparkSession) -> DataFrame:
