@@ -25,6 +25,7 @@ That rule equals applying the recency merge object by object, where the stored
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -48,22 +49,48 @@ from matchfold.plans import reductions as R
 ARR = "__arr"
 
 
+# Arrival positions are bigints: microseconds since 1970 of the arrival time, times
+# 2**TIE_BITS, plus the rank of the object among those that arrived in the same
+# microsecond.  That keeps the exact (time, tie-breaker) order in one long, so the
+# ordered aggregates compare numbers instead of structs.
+TIE_BITS = 10
+BASE_POSITION = -(2 ** 63)
+_EPOCH = dt.datetime(1970, 1, 1)
+
+
+def encode_position(time: Column, rank: Column) -> Column:
+    """Order-preserving bigint of (time, rank); fails the job on a null time or too many ties."""
+    micros = F.timestamp_diff("MICROSECOND", F.lit(_EPOCH).cast("timestamp_ntz"), time.cast("timestamp_ntz"))
+    bad = time.isNull() | (rank >= F.lit(2 ** TIE_BITS))
+    return F.when(bad, F.raise_error(F.lit("arrival time is null or shared by too many objects"))).otherwise(
+        micros * F.lit(2 ** TIE_BITS) + rank).cast("bigint")
+
+
+def positions(df: DataFrame, time_col: str, tie_cols: list[str]) -> DataFrame:
+    """``df`` with ``__arr``: its position in order of ``time_col`` then ``tie_cols``.
+
+    The rank among equal times is a window partitioned by the time, so no step
+    gathers the whole input in one task.
+    """
+    rank = F.row_number().over(Window.partitionBy(time_col).orderBy(*tie_cols)) - 1
+    return df.withColumn(ARR, encode_position(F.col(time_col), rank))
+
+
 def arrival_order(objects: DataFrame) -> DataFrame:
-    """Feed objects with their route and arrival position ``struct(1, landed_at, file_key)``.
+    """Feed objects with their route and arrival position (landed_at, then file_key).
 
-    Position 0 (``struct(0, null, null)``) is reserved for the stored table, so the
-    stored row is always first and never skipped by an ordered aggregate.
+    The stored table takes the smallest position, so its row always comes first.
     """
-    return (
+    feeds = (
         objects.select("file_key", "landed_at")
         .withColumn("route", feed_route("file_key"))
         .where(F.col("route").isin("bets", "odds", "match_result"))
-        .withColumn(ARR, F.struct(F.lit(1).alias("p"), F.col("landed_at").alias("t"), F.col("file_key").alias("k")))
     )
+    return positions(feeds, "landed_at", ["file_key"])
 
 
 def base_position() -> Column:
-    return F.struct(F.lit(0).alias("p"), F.lit(None).cast("timestamp_ntz").alias("t"), F.lit(None).cast("string").alias("k"))
+    return F.lit(BASE_POSITION).cast("bigint")
 
 
 @dataclass
@@ -197,8 +224,7 @@ def fold_objects(base: DataFrame, objects: DataFrame, bets: DataFrame, matches:
 def event_time_deltas(bets: DataFrame, matches: DataFrame, ticks: DataFrame) -> Deltas:
     """Whole-feed deltas applied as three objects: bets, then match results, then odds."""
     def at(p: int) -> Column:
-        return F.struct(F.lit(1).alias("p"), F.lit(None).cast("timestamp_ntz").alias("t"),
-                        F.lit(f"{p}").alias("k"))
+        return F.lit(p).cast("bigint")
 
     bred = R.reduce_bets_by_file(bets)
     bets_total = bred.per_file.groupBy(KEY).agg(

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchfold.functions.objects import FEEDS, body_kind, decode_object_key, feed_route, parse_body
+from matchfold.plans.fold import ARR, positions
 
 DEAD_LETTER_AFTER = 3  # deliveries before a failing message is set aside
 
@@ -198,19 +199,6 @@ def notifications_for_missing_objects(messages: DataFrame, objects: DataFrame) -
     )
 
 
-def notification_order() -> Column:
-    """Position of a record in delivery order: received_at, message_id, receive_count, record_no."""
-    return F.struct(
-        F.lit(1).alias("p"),
-        F.col("received_at").alias("t"),
-        F.concat_ws(
-            "/", F.col("message_id"),
-            F.lpad(F.col("receive_count").cast("string"), 10, "0"),
-            F.lpad(F.col("record_no").cast("string"), 10, "0"),
-        ).alias("k"),
-    )
-
-
 def first_applications(checks: DataFrame) -> DataFrame:
     """Checked records with ``applied``: the first applicable record naming each object.
 
@@ -218,7 +206,9 @@ def first_applications(checks: DataFrame) -> DataFrame:
     object is found with a grouped ``min`` and joined back, so an object announced
     many times is never gathered into one task.
     """
-    ordered_rows = checks.withColumn("__ord", notification_order())
+    # Position in delivery order: received_at, then message_id, receive_count, record_no.
+    ordered_rows = positions(checks, "received_at", ["message_id", "receive_count", "record_no"])
+    ordered_rows = ordered_rows.withColumnRenamed(ARR, "__ord")
     firsts = (
         ordered_rows.where(F.col("applicable"))
         .groupBy("bucket", "object_key").agg(F.min("__ord").alias("__first"))

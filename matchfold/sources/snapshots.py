@@ -116,11 +116,30 @@ class SnapshotStore:
         return sorted(v for v, a in self._listing().items() if a is not None or not complete_only)
 
     def latest(self, below: int | None = None) -> int | None:
+        """The newest complete version (below ``below`` if given).
+
+        Micro-batch ids are consecutive, so ``below - 1`` is checked first without
+        listing every version.
+        """
+        if below is not None and below > 0 and self.is_committed(below - 1):
+            return below - 1
         vs = [v for v in self.versions() if below is None or v < below]
         return vs[-1] if vs else None
 
+    def _committed_attempt(self, version: int) -> str | None:
+        """The committed attempt of one version, listing only that version's folder."""
+        fs, jdir = _fs(self.spark, self.version_path(version))
+        if not fs.exists(jdir):
+            return None
+        marks = sorted(c.getPath().getName()[len(MARKER):] for c in fs.listStatus(jdir)
+                       if c.getPath().getName().startswith(MARKER))
+        return marks[0] if marks else None
+
+    def is_committed(self, version: int) -> bool:
+        return self._committed_attempt(version) is not None
+
     def _attempt_path(self, version: int) -> str | None:
-        attempt = self._listing().get(version)
+        attempt = self._committed_attempt(version)
         return None if attempt is None else f"{self.version_path(version)}/{attempt}"
 
     def read(self, version: int | None = None) -> DataFrame | None:
@@ -149,10 +168,10 @@ class SnapshotStore:
         ``keep``; versions of other runs are never removed.
         """
         table = validate_and_order(table, self.schema)
-        listing = self._listing()
         if version is None:
+            listing = self._listing()
             version = (max(listing) + 1) if listing else 0
-        elif listing.get(version) is not None:
+        elif self.is_committed(version):
             return version
         attempt = uuid.uuid4().hex[:16]
         apath = f"{self.version_path(version)}/{attempt}"
