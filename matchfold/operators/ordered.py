@@ -64,9 +64,9 @@ def latest_per_key(
     lowest, so the choice is deterministic.  The ordering and the values form one
     struct, so a single ``max`` aggregate does the work.
     """
-    packed = F.max(F.struct(F.col(time_col).alias("__t"), *[F.col(c) for c in value_cols])).alias("__row")
-    out = df.groupBy(*keys).agg(packed)
-    return out.select(*[F.col(k) for k in keys], *[F.col("__row").getField(c).alias(c) for c in value_cols])
+    fields = ", ".join([f"`{time_col}` AS __t"] + [f"`{c}`" for c in value_cols])
+    out = df.groupBy(*keys).agg(F.expr(f"max(struct({fields})) AS __row"))
+    return out.selectExpr(*[f"`{k}`" for k in keys], *[f"__row.`{c}` AS `{c}`" for c in value_cols])
 
 
 def order_within_key(df: DataFrame, key: str | Sequence[str], order: Sequence[Column]) -> DataFrame:

@@ -106,7 +106,7 @@ def validate_and_order(df: DataFrame, schema=TARGET_SCHEMA, *, allow_extras: boo
     extras = [c for c in df.columns if c not in names]
     if extras and not allow_extras:
         raise ValueError(f"unexpected columns: {extras}")
-    return df.select(*[F.col(f"`{c}`") for c in names + extras])
+    return df.selectExpr(*[f"`{c}`" for c in names + extras])
 
 
 def align_types(delta: DataFrame, base: DataFrame, columns: Iterable[str]) -> DataFrame:

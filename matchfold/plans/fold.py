@@ -153,27 +153,47 @@ def unique_state(base: DataFrame) -> DataFrame:
     return picked.select(*TARGET_NAMES)
 
 
+def _shape(df: DataFrame) -> DataFrame:
+    """``MatchId``, the position, then every other target column (typed null if absent)."""
+    present = set(df.columns)
+    exprs = [f"CAST(`{KEY}` AS BIGINT) AS `{KEY}`", f"`{ARR}`"] + [
+        f"CAST(`{n}` AS {t.simpleString()}) AS `{n}`" if n in present
+        else f"CAST(NULL AS {t.simpleString()}) AS `{n}`"
+        for n, t in TARGET_COLUMNS if n != KEY
+    ]
+    return df.selectExpr(*exprs)
+
+
+def _resolve_exprs() -> list[str]:
+    """The per-match aggregates of the fold, as SQL (one expression per column)."""
+    a = f"`{ARR}`"
+    out = [f"max_by(`{c}`, CASE WHEN `{c}` IS NOT NULL THEN {a} END) AS `{c}`" for c in MATCH_COLUMNS]
+    out += [f"sum(`{c}`) AS `{c}`" for c in TOTAL_COLUMNS]
+    first_non_null = "min_by(`{c}`, CASE WHEN `{c}` IS NOT NULL THEN {a} END)"
+    for cols, late in ((NEWEST_ODDS_COLUMNS, "NOT __late"), (OLDEST_ODDS_COLUMNS, "__late")):
+        out += [
+            f"coalesce(max_by(`{c}`, CASE WHEN `{c}` IS NOT NULL AND {late} THEN {a} END), "
+            f"{first_non_null.format(c=c, a=a)}) AS `{c}`"
+            for c in cols
+        ]
+    out.append(f"min({a}) AS __first")
+    return out
+
+
 def fold(base: DataFrame, deltas: Deltas) -> DataFrame:
     """The per-match table after applying every delta, in arrival order, to ``base``.
 
     Rows with a null ``MatchId`` (in the base or a delta) are left out; the caller
-    keeps them aside.  The plan shuffles the reduced rows once on ``MatchId``.
+    keeps them aside.  The plan shuffles the reduced rows once on ``MatchId``.  The wide
+    projections and aggregates are written as SQL expressions, so building the plan
+    takes a few calls into the JVM rather than thousands.
     """
-    def shape(df: DataFrame) -> DataFrame:
-        present = set(df.columns)
-        return df.select(
-            F.col(KEY).cast("bigint").alias(KEY),
-            F.col(ARR),
-            *[(F.col(f"`{n}`").cast(t) if n in present else F.lit(None).cast(t)).alias(n)
-              for n, t in TARGET_COLUMNS if n != KEY],
-        )
-
     base_rows = unique_state(base).withColumn(ARR, base_position())
     stacked = (
-        shape(base_rows)
-        .unionByName(shape(deltas.bets))
-        .unionByName(shape(deltas.match))
-        .unionByName(shape(deltas.odds))
+        _shape(base_rows)
+        .unionByName(_shape(deltas.bets))
+        .unionByName(_shape(deltas.match))
+        .unionByName(_shape(deltas.odds))
         .where(F.col(KEY).isNotNull())
     )
 
@@ -183,33 +203,15 @@ def fold(base: DataFrame, deltas: Deltas) -> DataFrame:
     late = prev_max.isNotNull() & (F.col("ModifiedOn").isNull() | (F.col("ModifiedOn") < prev_max))
     flagged = stacked.withColumn("__late", late)
 
-    arr = F.col(ARR)
     last_bets = deltas.bets_marks.agg(F.max(ARR)).scalar()
-
-    aggs = []
-    for c in MATCH_COLUMNS:
-        aggs.append(ordered.newest_non_null(c, arr).alias(c))
-    for c in TOTAL_COLUMNS:
-        aggs.append(F.sum(c).alias(c))
-    for c in NEWEST_ODDS_COLUMNS:
-        v = F.col(f"`{c}`")
-        aggs.append(F.coalesce(
-            F.max_by(v, F.when(v.isNotNull() & ~F.col("__late"), arr)),
-            ordered.oldest_non_null(v, arr),
-        ).alias(c))
-    for c in OLDEST_ODDS_COLUMNS:
-        v = F.col(f"`{c}`")
-        aggs.append(F.coalesce(
-            F.max_by(v, F.when(v.isNotNull() & F.col("__late"), arr)),
-            ordered.oldest_non_null(v, arr),
-        ).alias(c))
-    aggs.append(F.min(ARR).alias("__first"))
-
-    merged = flagged.groupBy(KEY).agg(*aggs).withColumn(
-        "__zero_filled", F.coalesce(last_bets >= F.col("__first"), F.lit(False)))
-    zero_filled = F.col("__zero_filled")
-    totals = {c: F.when(zero_filled, F.coalesce(F.col(c), F.lit(0.0))).otherwise(F.col(c)) for c in TOTAL_COLUMNS}
-    return validate_and_order(merged.withColumns(totals).select(*TARGET_NAMES))
+    merged = flagged.groupBy(KEY).agg(*[F.expr(e) for e in _resolve_exprs()])
+    merged = merged.withColumn("__zero_filled", F.coalesce(last_bets >= F.col("__first"), F.lit(False)))
+    totals = [
+        f"CASE WHEN __zero_filled THEN coalesce(`{c}`, 0D) ELSE `{c}` END AS `{c}`" if c in TOTAL_COLUMNS
+        else f"`{c}`"
+        for c in TARGET_NAMES
+    ]
+    return merged.selectExpr(*totals)
 
 
 def fold_objects(base: DataFrame, objects: DataFrame, bets: DataFrame, matches: DataFrame,
