@@ -45,6 +45,7 @@ from matchfold.operators.schema import (
     validate_and_order,
 )
 from matchfold.plans import reductions as R
+from matchfold.sources.snapshots import reliable_checkpoint
 
 ARR = "__arr"
 
@@ -106,24 +107,29 @@ class Deltas:
 
 
 def object_deltas(arrivals: DataFrame, bets: DataFrame, matches: DataFrame, ticks: DataFrame,
-                  materialize: bool = True) -> Deltas:
+                  materialize: bool = True, bets_reduction: R.BetsReduction | None = None) -> Deltas:
     """Reduce every feed object in ``arrivals`` to one row per match and attach its position.
 
     ``arrivals`` holds ``file_key``, ``route`` and the position ``__arr`` of each object
     to apply (see ``arrival_order``).  Only rows whose object routes to their own feed
     are used.  The joins attach the position to already-reduced rows, never to raw
-    feed rows.
+    feed rows.  With ``materialize`` the reduced rows are checkpointed: the fold, the
+    rejects and the quarantine all read them, and the lineage back to the raw feeds is
+    cut.  A bets reduction computed elsewhere can be passed in and is reused.
     """
     def of_route(route: str) -> DataFrame:
         return arrivals.where(F.col("route") == route).select("file_key", ARR)
 
-    bred = R.reduce_bets_by_file(bets, materialize=materialize)
+    def keep(df: DataFrame) -> DataFrame:
+        return reliable_checkpoint(df) if materialize else df
+
+    bred = bets_reduction or R.reduce_bets_by_file(bets, materialize=materialize)
     bets_files = of_route("bets")
     bets_delta = bred.per_file.join(bets_files, "file_key", "inner")
     marks = bets_files.join(bred.rejected.select("file_key"), "file_key", "left_anti").select(ARR)
 
-    match_delta = R.match_file_latest(matches).join(of_route("match_result"), "file_key", "inner")
-    odds_delta = R.odds_file_summary(ticks).join(of_route("odds"), "file_key", "inner")
+    match_delta = keep(R.match_file_latest(matches).join(of_route("match_result"), "file_key", "inner"))
+    odds_delta = keep(R.odds_file_summary(ticks).join(of_route("odds"), "file_key", "inner"))
 
     null_keys = (
         bets_delta.where(F.col(KEY).isNull()).select("file_key", F.lit("bets").alias("feed"))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from matchfold.plans import fold as fold_plan
 from matchfold.plans import notifications as N
 from matchfold.plans import reductions as R
-from matchfold.sources.snapshots import SnapshotStore
+from matchfold.sources.snapshots import SnapshotStore, reliable_checkpoint
 
 
 @dataclass
@@ -31,7 +31,9 @@ class ServeResult:
 def serve_deliveries(spark: SparkSession, out_root: str, messages: DataFrame, objects: DataFrame,
                      bets: DataFrame, matches: DataFrame, ticks: DataFrame, base: DataFrame) -> ServeResult:
     root = out_root.rstrip("/")
-    checks = N.record_checks(messages, objects, R.rejected_bets_objects(bets))
+    bred = R.reduce_bets_by_file(bets, materialize=True)
+    # One row per record; every output below reads these checks, so they are kept.
+    checks = reliable_checkpoint(N.record_checks(messages, objects, bred.rejected))
     apps = N.first_applications(checks)
     outcomes = N.delivery_outcomes(apps)
     statuses = N.delivery_status(checks)
@@ -40,7 +42,7 @@ def serve_deliveries(spark: SparkSession, out_root: str, messages: DataFrame, ob
     statuses.where(F.col("failed") & (F.col("receive_count") >= N.DEAD_LETTER_AFTER)) \
         .write.mode("errorifexists").parquet(f"{root}/dead_letters")
     applied = N.applied_objects(apps).select("file_key", "route", "__arr")
-    table = fold_plan.fold(base, fold_plan.object_deltas(applied, bets, matches, ticks))
+    table = fold_plan.fold(base, fold_plan.object_deltas(applied, bets, matches, ticks, bets_reduction=bred))
     store = SnapshotStore(spark, f"{root}/table")
     version = store.write(table, applied=applied.select("file_key"))
     return ServeResult(spark.read.parquet(f"{root}/outcomes"), store.read(version), version)
