@@ -186,6 +186,30 @@ def _resolve_exprs() -> list[str]:
     return out
 
 
+# Width of one arrival bucket: a day of positions.  The running maximum is computed
+# per (match, bucket) with a carry-in from earlier buckets, so a match that appears
+# in every object is spread over one task per day instead of one task overall.
+BUCKET_WIDTH = 86_400_000_000 * 2 ** TIE_BITS
+
+
+def flag_late_rows(stacked: DataFrame) -> DataFrame:
+    """Add ``__late``: the row's ModifiedOn is below the greatest of the match's earlier rows.
+
+    A null ModifiedOn is late unless no earlier row has one.  The running maximum is
+    split by arrival bucket: the maximum of each (match, bucket), a carry-in over the
+    few buckets of a match, then a window inside each (match, bucket).
+    """
+    bucketed = stacked.withColumn("__b", F.expr(f"`{ARR}` div {BUCKET_WIDTH}"))
+    per_bucket = bucketed.groupBy(KEY, "__b").agg(F.max("ModifiedOn").alias("__bm"))
+    before_bucket = Window.partitionBy(KEY).orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)
+    carry = per_bucket.select(KEY, "__b", F.max("__bm").over(before_bucket).alias("__carry"))
+    within = Window.partitionBy(KEY, "__b").orderBy(ARR).rowsBetween(Window.unboundedPreceding, -1)
+    joined = bucketed.join(carry, [KEY, "__b"], "inner")
+    prev_max = F.greatest(F.col("__carry"), F.max("ModifiedOn").over(within))
+    late = prev_max.isNotNull() & (F.col("ModifiedOn").isNull() | (F.col("ModifiedOn") < prev_max))
+    return joined.withColumn("__late", late).drop("__b", "__carry")
+
+
 def fold(base: DataFrame, deltas: Deltas) -> DataFrame:
     """The per-match table after applying every delta, in arrival order, to ``base``.
 
@@ -203,11 +227,7 @@ def fold(base: DataFrame, deltas: Deltas) -> DataFrame:
         .where(F.col(KEY).isNotNull())
     )
 
-    # Running maximum of ModifiedOn over the match's earlier rows decides lateness.
-    earlier = Window.partitionBy(KEY).orderBy(ARR).rowsBetween(Window.unboundedPreceding, -1)
-    prev_max = F.max("ModifiedOn").over(earlier)
-    late = prev_max.isNotNull() & (F.col("ModifiedOn").isNull() | (F.col("ModifiedOn") < prev_max))
-    flagged = stacked.withColumn("__late", late)
+    flagged = flag_late_rows(stacked)
 
     last_bets = deltas.bets_marks.agg(F.max(ARR)).scalar()
     merged = flagged.groupBy(KEY).agg(*[F.expr(e) for e in _resolve_exprs()])

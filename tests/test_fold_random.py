@@ -30,11 +30,11 @@ def _price(rng):
     return None if r < 0.1 else 0.01 if r < 0.25 else round(rng.uniform(1.01, 5), 3)
 
 
-def generate(seed=7, matches=300, objects=14):
+def generate(seed=7, matches=300, objects=14, spread_seconds=5):
     rng = random.Random(seed)
     feeds = [rng.choice(["bets", "odds", "odds", "match_result", "settlement"]) for _ in range(objects)]
     keys = [f"lake/{f}/day=20260105/o{i:02d}.parquet" for i, f in enumerate(feeds)]
-    listing = [(k, "b", 1, T0 + dt.timedelta(seconds=rng.randint(0, 5)), "e") for k in keys]
+    listing = [(k, "b", 1, T0 + dt.timedelta(seconds=rng.randint(0, spread_seconds)), "e") for k in keys]
     bets, ticks, versions, base = [], [], [], []
     odds_id = 0
     for m in range(1, matches + 1):
@@ -66,9 +66,9 @@ def generate(seed=7, matches=300, objects=14):
     return listing, bets, ticks, versions, base
 
 
-@pytest.mark.parametrize("seed", [7, 11, 23])
-def test_fold_equals_object_by_object_model_on_random_sequences(spark, seed):
-    listing, bets, ticks, versions, base = generate(seed)
+@pytest.mark.parametrize("seed,spread", [(7, 5), (11, 5 * 86400), (23, 3 * 86400), (31, 20 * 86400)])
+def test_fold_equals_object_by_object_model_on_random_sequences(spark, seed, spread):
+    listing, bets, ticks, versions, base = generate(seed, objects=24, spread_seconds=spread)
     schema = empty_from_schema(spark).schema
     base_df = spark.createDataFrame(base, schema)
     table, _ = fold_plan.fold_objects(
