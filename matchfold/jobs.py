@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from matchfold.functions.objects import feed_route
 from matchfold.operators import filters, merge
-from matchfold.operators.schema import OLDEST_ODDS_COLUMNS, empty_from_schema
+from matchfold.operators.schema import OLDEST_ODDS_COLUMNS
 from matchfold.operators.schema import validate_and_order as check_schema
 from matchfold.plans import apply as apply_plan
 from matchfold.plans import fold as fold_plan
@@ -20,7 +20,9 @@ from matchfold.plans import notifications as N
 from matchfold.plans import quality, reports, serve
 from matchfold.plans import reductions as R
 from matchfold.sources import feeds
-from matchfold.sources.snapshots import load_state_or_empty as _load_state, scratch_root, write_snapshot as _write
+from matchfold.sources.snapshots import load_state_or_empty as _load_state
+from matchfold.sources.snapshots import reliable_checkpoint, scratch_root
+from matchfold.sources.snapshots import write_snapshot as _write
 
 
 class Lake:
@@ -89,8 +91,16 @@ def bets_file_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def quarantine_bad_amounts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Bets objects set aside whole for non-numeric amounts in settled rows."""
-    return R.quarantine_bad_amounts(Lake(spark, tables_dir).bets)
+    """Bets objects set aside whole for non-numeric amounts in settled rows.
+
+    Every row of those objects is written to a quarantine table; the summary per
+    object is returned.
+    """
+    bets = Lake(spark, tables_dir).bets
+    summary = R.quarantine_bad_amounts(bets)
+    out = scratch_root(spark, "quarantine")
+    bets.join(summary.select("file_key"), "file_key", "left_semi").write.mode("errorifexists").parquet(out)
+    return summary
 
 
 def match_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -270,11 +280,19 @@ def classify_notifications(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def isolate_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return N.isolate_failures(Lake(spark, tables_dir).deliveries())
+    """Failed message ids per delivery batch; failed deliveries go to a status table."""
+    deliveries = reliable_checkpoint(Lake(spark, tables_dir).deliveries())
+    deliveries.where("failed").write.mode("errorifexists").parquet(scratch_root(spark, "failed-deliveries"))
+    return N.isolate_failures(deliveries)
 
 
 def retry_dead_letter(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return N.retry_dead_letter(Lake(spark, tables_dir).deliveries())
+    """State of every message; dead letters and pending retries go to their own tables."""
+    states = reliable_checkpoint(N.retry_dead_letter(Lake(spark, tables_dir).deliveries()))
+    root = scratch_root(spark, "message-states")
+    states.where("state = 'dead_letter'").write.mode("errorifexists").parquet(f"{root}/dead_letters")
+    states.where("state = 'retry'").write.mode("errorifexists").parquet(f"{root}/retries")
+    return states
 
 
 def batch_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -304,10 +322,6 @@ def handle_notification_batch(spark: SparkSession, tables_dir: str) -> DataFrame
     return result.outcomes
 
 
-def empty_state(spark: SparkSession) -> DataFrame:
-    return empty_from_schema(spark)
-
-
 
 # ---------------------------------------------------------------- reports
 

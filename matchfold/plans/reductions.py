@@ -120,12 +120,6 @@ def quarantine_bad_amounts(bets: DataFrame) -> DataFrame:
     return rows.join(bad, "file_key", "inner").select("file_key", "rows", "bad_rows", "example")
 
 
-def accepted_bets_rows(bets: DataFrame) -> DataFrame:
-    """Kept bets rows (with amounts) of accepted objects, for reports by other keys."""
-    rejected = reduce_bets_by_file(bets).rejected.select("file_key")
-    return settled_amounts(bets).join(rejected, "file_key", "left_anti")
-
-
 # ---------------------------------------------------------------- match results
 
 
