@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from matchfold.functions.objects import feed_route
 from matchfold.operators import filters, merge
+from matchfold.operators import ordered as ordered_ops
+from matchfold.operators import schema as schema_ops
 from matchfold.operators.schema import OLDEST_ODDS_COLUMNS
 from matchfold.operators.schema import validate_and_order as check_schema
 from matchfold.plans import apply as apply_plan
@@ -414,3 +416,183 @@ def snapshot_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     lake = Lake(spark, tables_dir)
     after, _ = fold_plan.fold_objects(lake.state, lake.objects, lake.bets, lake.matches, lake.ticks)
     return quality.snapshot_changes(lake.state, after)
+
+
+# ---------------------------------------------------------------- building blocks over whole tables
+#
+# The operators the jobs above are made of, each run over the lake tables on its own,
+# so they can be inspected, timed and checked separately.
+
+
+def empty_from_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The typed empty per-match table a first run starts from (the lake is not read)."""
+    del tables_dir
+    return schema_ops.empty_from_schema(spark)
+
+
+def project_rename(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Match versions of the covered sports, selected and renamed to the table's columns."""
+    kept = filters.filter_match_sports(Lake(spark, tables_dir).matches)
+    return kept.selectExpr(*[f"`{f}` AS `{t}`" for f, t in R.MATCH_FIELDS], "modifiedOn")
+
+
+def align_types(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The whole-feed match delta with its key and shared columns cast to the stored types."""
+    lake = Lake(spark, tables_dir)
+    delta = R.match_latest(lake.matches)
+    shared = [c for c in delta.columns if c in lake.state.columns]
+    return schema_ops.align_types(delta, lake.state, shared)
+
+
+def ensure_key(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored table, given the delta's key column when it lacks one (it has it here)."""
+    lake = Lake(spark, tables_dir)
+    return schema_ops.ensure_key(lake.state, R.bets_rollup(lake.bets))
+
+
+def pad_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The whole-feed odds summary padded with typed nulls to the 27 target columns."""
+    return schema_ops.pad_columns(R.odds_summary(Lake(spark, tables_dir).ticks), schema_ops.TARGET_COLUMNS)
+
+
+def union_by_name(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored rows and whole-feed odds summary rows stacked by column name."""
+    lake = Lake(spark, tables_dir)
+    return schema_ops.union_by_name(lake.state, R.odds_summary(lake.ticks))
+
+
+def full_join_merged_key(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored table full-outer-joined with the whole-feed match delta on one merged key;
+    clashing delta columns get the suffix ``_upd``."""
+    lake = Lake(spark, tables_dir)
+    return merge.full_join(lake.state, R.match_latest(lake.matches), "MatchId", suffix="_upd")
+
+
+def full_join_both_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored table full-outer-joined with the whole-feed bets totals keeping both keys,
+    which are then coalesced into one."""
+    lake = Lake(spark, tables_dir)
+    return merge.full_join_both_keys(lake.state, R.bets_rollup(lake.bets), "MatchId", suffix="_r")
+
+
+def sum_turnover(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Settled turnover per match (stake times rate, nulls as 0), rejected objects left out."""
+    return R.bets_rollup(Lake(spark, tables_dir).bets).select("MatchId", "TurnOver_SGD")
+
+
+def sum_winloss(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """House win/loss per match ((stake - paid back) times rate), rejected objects left out."""
+    return R.bets_rollup(Lake(spark, tables_dir).bets).select("MatchId", "Winlost_SGD")
+
+
+def latest_per_key(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The whole latest version row per match of the covered sports, modifiedOn included."""
+    kept = filters.filter_match_sports(Lake(spark, tables_dir).matches)
+    values = [f for f, _ in R.MATCH_FIELDS if f != "matchId"]
+    return ordered_ops.latest_per_key(kept, ["matchId"], "modifiedOn", ["modifiedOn", *values])
+
+
+def first_by_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Market of each match's earliest kept tick (by modifiedOn, nulls first, then oddsId)."""
+    return R.odds_summary(Lake(spark, tables_dir).ticks).select("MatchId", "BetType")
+
+
+def opening_quote(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Id and prices of each match's earliest pre-match kept tick (prices 0 when missing)."""
+    s = R.odds_summary(Lake(spark, tables_dir).ticks)
+    return s.select("MatchId", "FirstOddsId", "FirstOdds1", "FirstOdds2", "FirstCom1", "FirstCom2", "FirstComx")
+
+
+def closing_quote(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Id and prices of each match's latest live kept tick (prices 0 when missing)."""
+    s = R.odds_summary(Lake(spark, tables_dir).ticks)
+    return s.select("MatchId", "LastOddsId", "LastOdds1", "LastOdds2", "LastCom1", "LastCom2", "LastComx")
+
+
+def last_modified(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Greatest modifiedOn among each match's kept ticks."""
+    return R.odds_summary(Lake(spark, tables_dir).ticks).select("MatchId", "ModifiedOn")
+
+
+def newest_non_null(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored rows and the odds summary stacked; per match and column the newest non-null value."""
+    lake = Lake(spark, tables_dir)
+    return merge.upsert_by_recency(lake.state, R.odds_summary(lake.ticks), prefer_oldest=[])
+
+
+def oldest_non_null(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored rows and the odds summary stacked; per match and column the oldest non-null value."""
+    lake = Lake(spark, tables_dir)
+    return merge.upsert_by_recency(lake.state, R.odds_summary(lake.ticks),
+                                   prefer_oldest=[c for c in schema_ops.TARGET_NAMES if c != "MatchId"])
+
+
+def order_ticks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Kept ticks ordered by match, then time (nulls first), then tick id: a range-partitioned sort."""
+    return ordered_ops.order_ticks(filters.kept_ticks(Lake(spark, tables_dir).ticks))
+
+
+def order_within_key(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Match versions sorted inside each match by time, newest first, nulls last."""
+    from pyspark.sql import functions as F
+    matches = Lake(spark, tables_dir).matches
+    return ordered_ops.order_within_key(matches, "matchId", [F.col("modifiedOn").desc_nulls_last()])
+
+
+def cast_to_double(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Settled bets of accepted objects with stake, rate and paid-back amount as doubles."""
+    kept = reports.accepted_rows(Lake(spark, tables_dir).bets)
+    return kept.selectExpr("BetId", "MatchId", "file_key", "CAST(Actual_Stake AS DOUBLE) AS stake",
+                           "ActualRate AS rate", "CAST(Winlost AS DOUBLE) AS winlost")
+
+
+def fill_and_coalesce(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The amounts above with nulls as 0 (NaN kept)."""
+    return cast_to_double(spark, tables_dir).selectExpr(
+        "BetId", "MatchId", "file_key", "coalesce(stake, 0D) AS stake", "coalesce(rate, 0D) AS rate",
+        "coalesce(winlost, 0D) AS winlost")
+
+
+def amount_arithmetic(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per settled bet: turnover = stake x rate and house win/loss = (stake - winlost) x rate."""
+    return fill_and_coalesce(spark, tables_dir).selectExpr(
+        "BetId", "MatchId", "file_key", "stake * rate AS TurnOver_SGD", "(stake - winlost) * rate AS Winlost_SGD")
+
+
+def null_aware_predicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per tick the three-valued tests the odds reduction uses: market, placeholders, phase."""
+    from matchfold.functions import betting as B
+    ticks = Lake(spark, tables_dir).ticks
+    return ticks.select(
+        "oddsId", "matchId",
+        B.covered_market().alias("covered_market"),
+        B.placeholder_quote().alias("placeholder"),
+        B.kept_quote().alias("kept"),
+        B.pre_match().alias("pre_match"),
+        B.in_play().alias("in_play"),
+    )
+
+
+def path_segment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Second '/' segment of every landed object key (null without '/')."""
+    from matchfold.functions.objects import path_segment as segment
+    return Lake(spark, tables_dir).objects.select("file_key", segment("file_key").alias("segment"))
+
+
+def build_object_uri(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``s3://<bucket>/<key>`` of every landed object."""
+    from matchfold.functions.objects import object_uri
+    return Lake(spark, tables_dir).objects.select("file_key", object_uri("bucket", "file_key").alias("uri"))
+
+
+def apply_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Apply the first landed feed object of any feed, by its own feed's merge rule."""
+    lake = Lake(spark, tables_dir)
+    first = (
+        lake.objects.where(feed_route("file_key").isin("bets", "odds", "match_result"))
+        .orderBy("landed_at", "file_key").select("file_key", feed_route("file_key").alias("route")).first()
+    )
+    table = {"bets": feeds.BETS_TABLE, "odds": feeds.ODDS_TABLE, "match_result": feeds.MATCH_TABLE}[first.route]
+    result, _ = apply_plan.apply_object(spark, scratch_root(spark, "apply-feed"), lake.state, first.route,
+                                        lake.table(table), first.file_key)
+    return result

@@ -37,6 +37,12 @@ def accepted_settled_by(bets: DataFrame, keys: Sequence[str | Column], extra: Se
     return per.join(rejected.select("file_key"), "file_key", "left_anti").drop("__bad_rows")
 
 
+def accepted_rows(bets: DataFrame) -> DataFrame:
+    """Kept settled rows of accepted objects (the rejected-object list is small)."""
+    rejected = R.rejected_bets_objects(bets).select("file_key")
+    return R.settled_amounts(bets).join(rejected, "file_key", "left_anti")
+
+
 def turnover_by_sport_day(bets: DataFrame) -> DataFrame:
     """Settled turnover and house win/loss per sport and calendar day the bet was placed."""
     per = accepted_settled_by(bets, ["SportId", F.to_date("TransDate").alias("bet_date")])
