@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchfold.functions import betting as B
@@ -59,6 +59,18 @@ def settled_amounts(bets: DataFrame) -> DataFrame:
     })
 
 
+def drop_rejected_objects(per_object: DataFrame, bad_col: str = "__bad_rows") -> DataFrame:
+    """Keep the reduced rows of objects without a bad row, and drop ``bad_col``.
+
+    The verdict is a window over each object's reduced rows (an object is bounded in
+    size), so the plan reads the feed once; an aggregate plus anti-join would make
+    Spark plan, and scan, the feed a second time.
+    """
+    verdict = F.sum(bad_col).over(Window.partitionBy("file_key"))
+    return per_object.withColumn("__object_bad", verdict).where(F.col("__object_bad") == 0).drop(
+        "__object_bad", bad_col)
+
+
 @dataclass
 class BetsReduction:
     """Per-object totals of accepted bets objects, and the objects set aside."""
@@ -88,7 +100,7 @@ def reduce_bets_by_file(bets: DataFrame, materialize: bool = False) -> BetsReduc
         .agg(F.sum("__bad_rows").alias("bad_rows"))
         .where(F.col("bad_rows") > 0)
     )
-    accepted = per_pair.join(rejected.select("file_key"), "file_key", "left_anti")
+    accepted = drop_rejected_objects(per_pair)
     return BetsReduction(accepted.select("file_key", "MatchId", "TurnOver_SGD", "Winlost_SGD"), rejected)
 
 

@@ -33,14 +33,12 @@ def accepted_settled_by(bets: DataFrame, keys: Sequence[str | Column], extra: Se
         F.sum("__bad").alias("__bad_rows"),
         *extra,
     )
-    rejected = per.groupBy("file_key").agg(F.sum("__bad_rows").alias("__bad")).where(F.col("__bad") > 0)
-    return per.join(rejected.select("file_key"), "file_key", "left_anti").drop("__bad_rows")
+    return R.drop_rejected_objects(per)
 
 
 def accepted_rows(bets: DataFrame) -> DataFrame:
-    """Kept settled rows of accepted objects (the rejected-object list is small)."""
-    rejected = R.rejected_bets_objects(bets).select("file_key")
-    return R.settled_amounts(bets).join(rejected, "file_key", "left_anti")
+    """Kept settled rows of accepted objects, with the verdict taken per object by a window."""
+    return R.drop_rejected_objects(R.settled_amounts(bets), "__bad")
 
 
 def turnover_by_sport_day(bets: DataFrame) -> DataFrame:
@@ -208,8 +206,7 @@ def approx_stake_quantiles_by_sport(bets: DataFrame, k: int = 4096) -> DataFrame
         F.kll_sketch_agg_double(F.when(valid, stake), F.lit(k)).alias("__kll"),
         F.sum("__bad").alias("__bad_rows"),
     )
-    rejected = per.groupBy("file_key").agg(F.sum("__bad_rows").alias("__bad")).where(F.col("__bad") > 0)
-    accepted = per.join(rejected.select("file_key"), "file_key", "left_anti").where(F.col("bets") > 0)
+    accepted = R.drop_rejected_objects(per).where(F.col("bets") > 0)
     merged = accepted.groupBy("SportId").agg(
         F.sum("bets").alias("bets"), F.kll_merge_agg_double("__kll", F.lit(k)).alias("__kll"))
     q = F.kll_sketch_get_quantile_double
