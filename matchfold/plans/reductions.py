@@ -123,13 +123,17 @@ def rejected_bets_objects(bets: DataFrame) -> DataFrame:
 
 
 def quarantine_bad_amounts(bets: DataFrame) -> DataFrame:
-    """Per rejected object: all its rows, its bad rows and the smallest bad text."""
-    kept_bad = settled_amounts(bets).where(F.col("__bad") == 1)
-    bad = kept_bad.groupBy("file_key").agg(
-        F.count(F.lit(1)).alias("bad_rows"), F.min("Winlost").alias("example")
+    """Per rejected object: all its rows, its bad rows and the smallest bad text.
+
+    One conditional aggregate per object, so the feed is scanned once.
+    """
+    bad = B.settled_bet("SportId", "Status") & B.bad_amount("Winlost")
+    per_object = bets.groupBy("file_key").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count(F.when(bad, 1)).alias("bad_rows"),
+        F.min(F.when(bad, F.col("Winlost"))).alias("example"),
     )
-    rows = bets.groupBy("file_key").agg(F.count(F.lit(1)).alias("rows"))
-    return rows.join(bad, "file_key", "inner").select("file_key", "rows", "bad_rows", "example")
+    return per_object.where(F.col("bad_rows") > 0)
 
 
 # ---------------------------------------------------------------- match results
