@@ -210,7 +210,7 @@ def flag_late_rows(stacked: DataFrame) -> DataFrame:
     return joined.withColumn("__late", late).drop("__b", "__carry")
 
 
-def fold(base: DataFrame, deltas: Deltas) -> DataFrame:
+def fold(base: DataFrame, deltas: Deltas, materialize: bool = True) -> DataFrame:
     """The per-match table after applying every delta, in arrival order, to ``base``.
 
     Rows with a null ``MatchId`` (in the base or a delta) are left out; the caller
@@ -227,7 +227,9 @@ def fold(base: DataFrame, deltas: Deltas) -> DataFrame:
         .where(F.col(KEY).isNotNull())
     )
 
-    flagged = flag_late_rows(stacked)
+    # The stacked rows feed two branches (per-day maxima and the rows themselves);
+    # keeping them once avoids computing the stored table's reduction twice.
+    flagged = flag_late_rows(reliable_checkpoint(stacked) if materialize else stacked)
 
     last_bets = deltas.bets_marks.agg(F.max(ARR)).scalar()
     merged = flagged.groupBy(KEY).agg(*[F.expr(e) for e in _resolve_exprs()])
