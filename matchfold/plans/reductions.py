@@ -62,12 +62,12 @@ def settled_amounts(bets: DataFrame) -> DataFrame:
 def drop_rejected_objects(per_object: DataFrame, bad_col: str = "__bad_rows") -> DataFrame:
     """Keep the reduced rows of objects without a bad row, and drop ``bad_col``.
 
-    The verdict is a window over each object's reduced rows (an object is bounded in
+    The decision is a window over each object's reduced rows (an object is bounded in
     size), so the plan reads the feed once; an aggregate plus anti-join would make
     Spark plan, and scan, the feed a second time.
     """
-    verdict = F.sum(bad_col).over(Window.partitionBy("file_key"))
-    return per_object.withColumn("__object_bad", verdict).where(F.col("__object_bad") == 0).drop(
+    decision = F.sum(bad_col).over(Window.partitionBy("file_key"))
+    return per_object.withColumn("__object_bad", decision).where(F.col("__object_bad") == 0).drop(
         "__object_bad", bad_col)
 
 
@@ -82,10 +82,10 @@ class BetsReduction:
 def reduce_bets_by_file(bets: DataFrame, materialize: bool = False) -> BetsReduction:
     """Reduce the bets feed to one row per (object, match), rejecting bad objects whole.
 
-    The aggregate keeps a bad-row count beside the sums, so the per-object verdict is
+    The aggregate keeps a bad-row count beside the sums, so the per-object decision is
     taken from the reduced rows and the raw feed is scanned once.  With
     ``materialize`` the reduced rows are checkpointed, so plans that use them several
-    times (the fold reads them for deltas, verdicts and the last accepted object) do
+    times (the fold reads them for deltas, decisions and the last accepted object) do
     not scan the feed again.
     """
     per_pair = settled_amounts(bets).groupBy("file_key", "MatchId").agg(

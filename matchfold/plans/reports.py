@@ -37,7 +37,7 @@ def accepted_settled_by(bets: DataFrame, keys: Sequence[str | Column], extra: Se
 
 
 def accepted_rows(bets: DataFrame) -> DataFrame:
-    """Kept settled rows of accepted objects, with the verdict taken per object by a window."""
+    """Kept settled rows of accepted objects, with the decision taken per object by a window."""
     return R.drop_rejected_objects(R.settled_amounts(bets), "__bad")
 
 
