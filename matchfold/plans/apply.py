@@ -11,7 +11,7 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from matchfold.operators import merge
@@ -104,6 +104,15 @@ def consolidate(spark: SparkSession, out_root: str, base: DataFrame, objects: Da
     quarantine = bets.join(deltas.rejected.select("file_key"), "file_key", "left_semi")
     quarantine.write.mode("errorifexists").parquet(f"{root}/quarantine")
     store = SnapshotStore(spark, f"{root}/table")
-    version = store.write(table)
-    log.info("consolidated objects into %s version %d", store.root, version)
+    # Run metrics are counted while the table is written, without another job.
+    metrics = Observation("head_to_head")
+    observed = table.observe(
+        metrics,
+        F.count(F.lit(1)).alias("matches"),
+        F.count_if(F.col("TurnOver_SGD").isNotNull()).alias("with_totals"),
+        F.count_if(F.col("HomeId").isNotNull()).alias("with_match"),
+        F.count_if(F.col("ModifiedOn").isNotNull()).alias("with_odds"),
+    )
+    version = store.write(observed)
+    log.info("consolidated objects into %s version %d: %s", store.root, version, metrics.get)
     return FoldReport(store.read(version), version, store.version_path(version), f"{root}/rejects", f"{root}/quarantine")

@@ -204,3 +204,16 @@ def test_schema_of_the_fold_is_the_target(spark):
     assert [(f.name, f.dataType) for f in table.schema.fields] == [
         (f.name, f.dataType) for f in empty_from_schema(spark).schema.fields]
     assert isinstance(table.schema["MatchId"].dataType, T.LongType)
+
+
+def test_positions_keep_exact_order_and_refuse_too_many_ties(spark):
+    import datetime as dt
+    from matchfold.plans.fold import ARR, positions
+    at = dt.datetime(2026, 1, 5, 12, 0, 0)
+    rows = [(f"k{i:04d}", at) for i in range(5)] + [("a", at + dt.timedelta(microseconds=1)), ("z", at - dt.timedelta(days=400))]
+    df = spark.createDataFrame(rows, "file_key string, landed_at timestamp_ntz")
+    got = [r.file_key for r in positions(df, "landed_at", ["file_key"]).orderBy(ARR).collect()]
+    assert got == ["z", "k0000", "k0001", "k0002", "k0003", "k0004", "a"]
+    crowd = spark.createDataFrame([(f"k{i:05d}", at) for i in range(1025)], "file_key string, landed_at timestamp_ntz")
+    with pytest.raises(Exception):
+        positions(crowd, "landed_at", ["file_key"]).collect()
