@@ -9,6 +9,7 @@ write under a fresh folder in the session's ``spark.checkpoint.dir``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from matchfold.functions.objects import feed_route
 from matchfold.operators import filters, merge
@@ -83,13 +84,26 @@ class Lake:
 
 
 def bets_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Settled turnover and win/loss per match over the whole bets feed."""
-    return R.bets_rollup(Lake(spark, tables_dir).bets)
+    """Settled turnover and win/loss per match over the whole bets feed.
+
+    Every row of a rejected object is written to a quarantine table.
+    """
+    bets = Lake(spark, tables_dir).bets
+    red = R.reduce_bets_by_file(bets, materialize=True)
+    bets.join(red.rejected.select("file_key"), "file_key", "left_semi").write.mode("errorifexists").parquet(
+        scratch_root(spark, "bets-quarantine"))
+    return red.per_file.groupBy("MatchId").agg(
+        F.sum("TurnOver_SGD").alias("TurnOver_SGD"), F.sum("Winlost_SGD").alias("Winlost_SGD"))
 
 
 def bets_file_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per bets object and match: the deltas the additive merge adds."""
-    return R.bets_file_rollup(Lake(spark, tables_dir).bets)
+    """Per bets object and match: the deltas the additive merge adds.
+
+    The rejected objects, with their bad-row counts, are written beside them.
+    """
+    red = R.reduce_bets_by_file(Lake(spark, tables_dir).bets, materialize=True)
+    red.rejected.write.mode("errorifexists").parquet(scratch_root(spark, "rejected-bets-objects"))
+    return red.per_file
 
 
 def quarantine_bad_amounts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -534,7 +548,6 @@ def order_ticks(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def order_within_key(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Match versions sorted inside each match by time, newest first, nulls last."""
-    from pyspark.sql import functions as F
     matches = Lake(spark, tables_dir).matches
     return ordered_ops.order_within_key(matches, "matchId", [F.col("modifiedOn").desc_nulls_last()])
 
