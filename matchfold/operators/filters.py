@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from matchfold.functions import betting as B
+from matchfold.functions.objects import has_prefix
 
 
 def filter_settled_bets(bets: DataFrame) -> DataFrame:
@@ -40,6 +40,4 @@ def split_odds_phase(ticks: DataFrame) -> DataFrame:
 
 def filter_by_prefix(objects: DataFrame, prefix: str = "", key: str = "file_key") -> DataFrame:
     """Objects whose key starts with ``prefix`` exactly; an empty prefix keeps all."""
-    if not prefix:
-        return objects
-    return objects.where(F.col(key).startswith(prefix))
+    return objects.where(has_prefix(key, prefix)) if prefix else objects

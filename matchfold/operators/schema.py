@@ -156,7 +156,3 @@ def union_by_name(first: DataFrame, second: DataFrame) -> DataFrame:
     """
     second = align_types(second, first, [c for c in second.columns if c in first.columns])
     return first.unionByName(second, allowMissingColumns=True)
-
-
-def columns_of(df: DataFrame) -> list[tuple[str, T.DataType]]:
-    return [(f.name, f.dataType) for f in df.schema.fields]

@@ -41,7 +41,6 @@ from matchfold.operators.schema import (
     TARGET_COLUMNS,
     TARGET_NAMES,
     TOTAL_COLUMNS,
-    pad_columns,
     validate_and_order,
 )
 from matchfold.plans import reductions as R
@@ -276,7 +275,3 @@ def event_time_deltas(bets: DataFrame, matches: DataFrame, ticks: DataFrame) ->
         rejected=bred.rejected,
         null_keys=null_keys,
     )
-
-
-def pad_target(df: DataFrame) -> DataFrame:
-    return pad_columns(df, TARGET_COLUMNS)

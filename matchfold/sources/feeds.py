@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from matchfold.plans.reductions import BETS_REQUIRED, MATCH_REQUIRED, ODDS_REQUIRED
 
@@ -73,15 +74,13 @@ def scan_day_partitions(feed_table: DataFrame, first_day: str, last_day: str) ->
 def read_day_partitions(spark: SparkSession, feed_root: str, first_day: str, last_day: str) -> DataFrame:
     """Read a ``<feed>/day=<label>/`` folder for a backfill, pruning by the day label.
 
-    ``day`` is read as text (partition type inference would make ``20260105`` a number
-    and break range labels), so the comparison is the same text order as above.
+    ``day`` is declared as text in the read schema, so labels keep their exact form
+    (type inference would turn ``20260105`` into a number) and compare in the same text
+    order as above; the filter on it prunes whole partition folders.
     """
     root = feed_root.rstrip("/")
-    df = (
-        spark.read.option("basePath", root)
-        .option("recursiveFileLookup", "false")
-        .parquet(root)
-    )
-    if "day" in df.columns:
-        df = df.withColumn("day", F.col("day").cast("string"))
+    inferred = spark.read.option("basePath", root).parquet(root).schema
+    fields = [T.StructField(f.name, T.StringType() if f.name == "day" else f.dataType, f.nullable)
+              for f in inferred.fields]
+    df = spark.read.schema(T.StructType(fields)).option("basePath", root).parquet(root)
     return scan_day_partitions(df, first_day, last_day)

@@ -63,3 +63,18 @@ def test_load_state_or_empty(spark):
         fh.write("not parquet")
     with pytest.raises(Exception):
         load_state_or_empty(spark, broken).collect()
+
+
+def test_reading_objects_and_day_partitions_from_a_folder_layout(spark):
+    from matchfold.sources.feeds import read_day_partitions, scan_object
+    root = tempfile.mkdtemp(prefix="lake-")
+    rows = [(1, 5, "20260201"), (2, 5, "20260207"), (3, 5, "20260208"), (4, 5, "20070101000000-20260105000000"),
+            (5, 5, "0202")]
+    df = spark.createDataFrame(rows, "oddsId long, betType long, day string")
+    df.write.partitionBy("day").parquet(os.path.join(root, "odds"))
+    got = sorted(r.oddsId for r in read_day_partitions(spark, os.path.join(root, "odds"), "20260201", "20260207").collect())
+    assert got == [1, 2]
+    labels = {r.day for r in read_day_partitions(spark, os.path.join(root, "odds"), "0", "1").collect()}
+    assert labels == {"0202"}
+    with pytest.raises(ValueError):
+        scan_object(spark, os.path.join(root, "odds"), "odds")
