@@ -80,6 +80,43 @@ class Lake:
         return N.delivery_status(checks)
 
 
+class ObjectLake(Lake):
+    """The same tables read from a lake folder of landed objects.
+
+    Feeds come from ``<root>/<prefix>/<feed>/day=<label>/<name>`` objects, the listing
+    from the folder's file metadata (landing time = modification time), and the stored
+    table from ``state_location`` (a snapshot store or a Parquet path; empty if absent).
+    """
+
+    def __init__(self, spark: SparkSession, lake_root: str, state_location: str, bucket: str = ""):
+        super().__init__(spark, lake_root)
+        self.state_location = state_location
+        self.bucket = bucket
+
+    @property
+    def bets(self) -> DataFrame:
+        return feeds.read_feed_objects(self.spark, self.dir, "bets")
+
+    @property
+    def ticks(self) -> DataFrame:
+        return feeds.read_feed_objects(self.spark, self.dir, "odds")
+
+    @property
+    def matches(self) -> DataFrame:
+        return feeds.read_feed_objects(self.spark, self.dir, "match_result")
+
+    @property
+    def objects(self) -> DataFrame:
+        return feeds.list_landed_objects(self.spark, self.dir, self.bucket)
+
+    @property
+    def state(self) -> DataFrame:
+        return _load_state(self.spark, self.state_location)
+
+    def state_path(self) -> str:
+        return self.state_location
+
+
 # ---------------------------------------------------------------- feed reductions
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -84,3 +84,56 @@ def read_day_partitions(spark: SparkSession, feed_root: str, first_day: str, las
               for f in inferred.fields]
     df = spark.read.schema(T.StructType(fields)).option("basePath", root).parquet(root)
     return scan_day_partitions(df, first_day, last_day)
+
+
+def object_key_of(file_path: str | Column, lake_root: str) -> Column:
+    """The object key of a file path under ``lake_root``.
+
+    Spark reports file paths percent-encoded; the key is percent-decoded with '+' kept
+    literal (in a path it is not a space), then the root prefix is removed.
+    """
+    c = F.col(file_path) if isinstance(file_path, str) else file_path
+    literal_plus = F.replace(c, F.lit("+"), F.lit("%2B"))
+    stray = F.regexp_replace(literal_plus, r"%(?![0-9A-Fa-f]{2})", "%25")
+    decoded = F.url_decode(stray)
+    root = lake_root.rstrip("/") + "/"
+    return F.regexp_replace(decoded, r"^.*?" + _escape(root), "")
+
+
+def _escape(text: str) -> str:
+    return "".join("\\" + ch if not ch.isalnum() else ch for ch in text)
+
+
+def read_feed_objects(spark: SparkSession, lake_root: str, feed: str, prefix: str = "*") -> DataFrame:
+    """Every object of one feed from a ``<root>/<prefix>/<feed>/day=<label>/<name>`` layout.
+
+    Each row gets ``file_key`` (its object key relative to the root, from the file's
+    metadata) and ``day`` (the label, as text), like the consolidated feed tables, so the
+    same jobs run over a lake folder.  Objects are read in one scan; use ``scan_object``
+    to check one object's columns before trusting it.
+    """
+    root = lake_root.rstrip("/")
+    pattern = f"{root}/{prefix}/{feed}/day=*/*"
+    df = spark.read.option("recursiveFileLookup", "false").parquet(pattern)
+    key = object_key_of(F.col("_metadata.file_path"), root)
+    day = F.regexp_extract(key, r"/day=([^/]*)/", 1)
+    cols = [c for c in df.columns if c not in ("file_key", "day")]
+    return df.select(*cols, key.alias("file_key"), day.alias("day"))
+
+
+def list_landed_objects(spark: SparkSession, lake_root: str, bucket: str = "", pattern: str = "*/*/day=*/*") -> DataFrame:
+    """The object listing of a lake folder: file_key, bucket, size_bytes, landed_at, etag.
+
+    Read through the ``binaryFile`` source selecting file metadata only, so object
+    contents are never read (a corrupt object still lists).  ``landed_at`` is the
+    file's modification time; ``etag`` is not known from a file system and is null.
+    """
+    root = lake_root.rstrip("/")
+    files = spark.read.format("binaryFile").load(f"{root}/{pattern}")
+    return files.select(
+        object_key_of(F.col("path"), root).alias("file_key"),
+        F.lit(bucket).alias("bucket"),
+        F.col("length").alias("size_bytes"),
+        F.col("modificationTime").cast("timestamp_ntz").alias("landed_at"),
+        F.lit(None).cast("string").alias("etag"),
+    )

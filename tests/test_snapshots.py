@@ -78,3 +78,33 @@ def test_reading_objects_and_day_partitions_from_a_folder_layout(spark):
     assert labels == {"0202"}
     with pytest.raises(ValueError):
         scan_object(spark, os.path.join(root, "odds"), "odds")
+
+
+def test_feed_objects_read_from_a_lake_layout(spark):
+    from matchfold.sources.feeds import read_feed_objects
+    # Object names with a space and a literal '+', as landed objects may have.
+    root = tempfile.mkdtemp(prefix="lake-")
+    names = ["sportsbook/bets/day=20260105/a b.parquet", "sportsbook/bets/day=20260106/x+y.parquet"]
+    for i, name in enumerate(names):
+        path = os.path.join(root, name)
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        import pyarrow as pa
+        import pyarrow.parquet as pq
+        pq.write_table(pa.table({"MatchId": [i, i], "SportId": [1, 1]}), path)
+    got = sorted((r.file_key, r.day, r.MatchId) for r in read_feed_objects(spark, root, "bets").collect())
+    assert got == [(names[0], "20260105", 0), (names[0], "20260105", 0),
+                   (names[1], "20260106", 1), (names[1], "20260106", 1)]
+
+
+def test_landed_objects_are_listed_without_reading_contents(spark):
+    from matchfold.sources.feeds import list_landed_objects
+    # A corrupt object, made up for the test, still lists.
+    root = tempfile.mkdtemp(prefix="lake-")
+    path = os.path.join(root, "sportsbook", "odds", "day=20260105", "broken+1.parquet")
+    os.makedirs(os.path.dirname(path))
+    with open(path, "w") as fh:
+        fh.write("not parquet")
+    rows = list_landed_objects(spark, root, "lake-raw").collect()
+    assert [(r.file_key, r.bucket, r.size_bytes) for r in rows] == [
+        ("sportsbook/odds/day=20260105/broken+1.parquet", "lake-raw", 11)]
+    assert rows[0].landed_at is not None
