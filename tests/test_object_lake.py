@@ -45,3 +45,19 @@ def test_fold_over_object_folder_equals_fold_over_tables(spark, sf001):
     want, _ = fold_plan.fold_objects(tables.state, objects, tables.bets, tables.matches, tables.ticks)
     got, _ = fold_plan.fold_objects(folder.state, folder.objects, folder.bets, folder.matches, folder.ticks)
     assert_same_rows([tuple(r) for r in got.collect()], [tuple(r) for r in want.collect()], "object lake")
+
+
+def test_streaming_over_object_folder_equals_batch_fold(spark, sf001):
+    from matchfold.streaming import consolidate as S
+    root = tempfile.mkdtemp(prefix="lake-")
+    _lay_out(sf001, root)
+    folder = ObjectLake(spark, root, os.path.join(sf001, "h2h_base.parquet"))
+    work = tempfile.mkdtemp(prefix="stream-")
+    query = S.stream_head_to_head(
+        spark, S.object_arrivals(spark, root, max_files_per_trigger=60), folder.state,
+        folder.bets, folder.matches, folder.ticks, os.path.join(work, "out"), os.path.join(work, "ckpt"))
+    query.awaitTermination()
+    assert query.exception() is None
+    want, _ = fold_plan.fold_objects(folder.state, folder.objects, folder.bets, folder.matches, folder.ticks)
+    got = S.read_table(spark, os.path.join(work, "out"))
+    assert_same_rows([tuple(r) for r in got.collect()], [tuple(r) for r in want.collect()], "object stream")
