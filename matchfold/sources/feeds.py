@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -96,8 +97,10 @@ def object_key_of(file_path: str | Column, lake_root: str) -> Column:
     literal_plus = F.replace(c, F.lit("+"), F.lit("%2B"))
     stray = F.regexp_replace(literal_plus, r"%(?![0-9A-Fa-f]{2})", "%25")
     decoded = F.url_decode(stray)
-    root = lake_root.rstrip("/") + "/"
-    return F.regexp_replace(decoded, r"^.*?" + _escape(root), "")
+    # Match on the root's path part: Spark may write the scheme and authority
+    # differently (file:/x versus file:///x).
+    root_path = re.sub(r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?", "", lake_root).rstrip("/") + "/"
+    return F.regexp_replace(decoded, r"^.*?" + _escape(root_path), "")
 
 
 def _escape(text: str) -> str:

@@ -92,6 +92,9 @@ def test_feed_objects_read_from_a_lake_layout(spark):
         import pyarrow.parquet as pq
         pq.write_table(pa.table({"MatchId": [i, i], "SportId": [1, 1]}), path)
     got = sorted((r.file_key, r.day, r.MatchId) for r in read_feed_objects(spark, root, "bets").collect())
+    with_scheme = sorted((r.file_key, r.day, r.MatchId)
+                         for r in read_feed_objects(spark, "file://" + root, "bets").collect())
+    assert with_scheme == got
     assert got == [(names[0], "20260105", 0), (names[0], "20260105", 0),
                    (names[1], "20260106", 1), (names[1], "20260106", 1)]
 
