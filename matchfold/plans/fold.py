@@ -191,25 +191,58 @@ def _resolve_exprs() -> list[str]:
 BUCKET_WIDTH = 86_400_000_000 * 2 ** TIE_BITS
 
 
-def flag_late_rows(stacked: DataFrame) -> DataFrame:
+def flag_late_rows(stacked: DataFrame, times: DataFrame | None = None) -> DataFrame:
     """Add ``__late``: the row's ModifiedOn is below the greatest of the match's earlier rows.
 
     A null ModifiedOn is late unless no earlier row has one.  The running maximum is
     split by arrival bucket: the maximum of each (match, bucket), a carry-in over the
-    few buckets of a match, then a window inside each (match, bucket).
+    few buckets of a match, then a window inside each (match, bucket).  ``times``
+    (``MatchId``, position, ``ModifiedOn``) may supply the rows that carry a time, so the
+    per-bucket maxima need not recompute ``stacked``.
     """
-    bucketed = stacked.withColumn("__b", F.expr(f"`{ARR}` div {BUCKET_WIDTH}"))
-    per_bucket = bucketed.groupBy(KEY, "__b").agg(F.max("ModifiedOn").alias("__bm"))
+    def bucket(df: DataFrame) -> DataFrame:
+        return df.withColumn("__b", F.expr(f"`{ARR}` div {BUCKET_WIDTH}"))
+
+    bucketed = bucket(stacked)
+    source = bucketed if times is None else bucket(times)
+    per_bucket = source.groupBy(KEY, "__b").agg(F.max("ModifiedOn").alias("__bm"))
     before_bucket = Window.partitionBy(KEY).orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)
     carry = per_bucket.select(KEY, "__b", F.max("__bm").over(before_bucket).alias("__carry"))
     within = Window.partitionBy(KEY, "__b").orderBy(ARR).rowsBetween(Window.unboundedPreceding, -1)
-    joined = bucketed.join(carry, [KEY, "__b"], "inner")
+    joined = bucketed.join(carry, [KEY, "__b"], "left")
     prev_max = F.greatest(F.col("__carry"), F.max("ModifiedOn").over(within))
     late = prev_max.isNotNull() & (F.col("ModifiedOn").isNull() | (F.col("ModifiedOn") < prev_max))
     return joined.withColumn("__late", late).drop("__b", "__carry")
 
 
-def fold(base: DataFrame, deltas: Deltas, materialize: bool = True) -> DataFrame:
+def _shape(df: DataFrame) -> DataFrame:
+    """``MatchId``, the position, then every other target column (typed null if absent)."""
+    present = set(df.columns)
+    exprs = [f"CAST(`{KEY}` AS BIGINT) AS `{KEY}`", f"`{ARR}`"] + [
+        f"CAST(`{n}` AS {t.simpleString()}) AS `{n}`" if n in present
+        else f"CAST(NULL AS {t.simpleString()}) AS `{n}`"
+        for n, t in TARGET_COLUMNS if n != KEY
+    ]
+    return df.selectExpr(*exprs)
+
+
+def _resolve_exprs() -> list[str]:
+    """The per-match aggregates of the fold, as SQL (one expression per column)."""
+    a = f"`{ARR}`"
+    out = [f"max_by(`{c}`, CASE WHEN `{c}` IS NOT NULL THEN {a} END) AS `{c}`" for c in MATCH_COLUMNS]
+    out += [f"sum(`{c}`) AS `{c}`" for c in TOTAL_COLUMNS]
+    first_non_null = "min_by(`{c}`, CASE WHEN `{c}` IS NOT NULL THEN {a} END)"
+    for cols, late in ((NEWEST_ODDS_COLUMNS, "NOT __late"), (OLDEST_ODDS_COLUMNS, "__late")):
+        out += [
+            f"coalesce(max_by(`{c}`, CASE WHEN `{c}` IS NOT NULL AND {late} THEN {a} END), "
+            f"{first_non_null.format(c=c, a=a)}) AS `{c}`"
+            for c in cols
+        ]
+    out.append(f"min({a}) AS __first")
+    return out
+
+
+def fold(base: DataFrame, deltas: Deltas) -> DataFrame:
     """The per-match table after applying every delta, in arrival order, to ``base``.
 
     Rows with a null ``MatchId`` (in the base or a delta) are left out; the caller
@@ -226,9 +259,14 @@ def fold(base: DataFrame, deltas: Deltas, materialize: bool = True) -> DataFrame
         .where(F.col(KEY).isNotNull())
     )
 
-    # The stacked rows feed two branches (per-day maxima and the rows themselves);
-    # keeping them once avoids computing the stored table's reduction twice.
-    flagged = flag_late_rows(reliable_checkpoint(stacked) if materialize else stacked)
+    # Only stored rows and odds rows carry a ModifiedOn; the per-day maxima read them
+    # directly.  Over repeated stored keys the maximum equals that of the kept row.
+    times = (
+        validate_and_order(base).where(F.col(KEY).isNotNull())
+        .select(KEY, base_position().alias(ARR), "ModifiedOn")
+        .unionByName(deltas.odds.select(KEY, ARR, "ModifiedOn"))
+    )
+    flagged = flag_late_rows(stacked, times)
 
     last_bets = deltas.bets_marks.agg(F.max(ARR)).scalar()
     merged = flagged.groupBy(KEY).agg(*[F.expr(e) for e in _resolve_exprs()])
