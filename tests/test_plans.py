@@ -5,6 +5,12 @@ from __future__ import annotations
 import pytest
 
 from matchfold import jobs
+from matchfold.plans import reductions as R
+
+
+def _rollup_plan(spark, folder):
+    """The bets rollup as a plan (the job itself checkpoints the reduced rows first)."""
+    return R.bets_rollup(jobs.Lake(spark, folder).bets)
 
 
 def _plan(df) -> str:
@@ -22,8 +28,11 @@ def test_no_python_in_the_plan(spark, sf001, name):
         assert marker not in plan, (name, marker)
 
 
+def test_rollup_filters_reach_the_scan(spark, sf001):
+    assert "In(SportId" in _plan(_rollup_plan(spark, sf001))
+
+
 @pytest.mark.parametrize("name,pushed", [
-    ("bets_rollup", "In(SportId"),
     ("filter_settled_bets", "In(Status"),
     ("match_latest", "In(sportId"),
     ("odds_summary", "In(betType"),
@@ -35,7 +44,7 @@ def test_filters_reach_the_scan(spark, sf001, name, pushed):
 
 
 def test_bets_feed_is_scanned_once_per_rollup(spark, sf001):
-    plan = _plan(jobs.bets_rollup(spark, sf001))
+    plan = _plan(_rollup_plan(spark, sf001))
     assert plan.count("bet_rows.parquet") == 1
 
 
@@ -48,5 +57,5 @@ def test_additive_merge_joins_once(spark, sf001):
 
 
 def test_projection_is_pruned_at_the_scan(spark, sf001):
-    plan = _plan(jobs.bets_rollup(spark, sf001))
+    plan = _plan(_rollup_plan(spark, sf001))
     assert "CustomerId" not in plan and "TransDate" not in plan
