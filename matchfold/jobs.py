@@ -185,22 +185,27 @@ def odds_file_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def filter_settled_bets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Settled bets (WON, LOSE, DRAW, exact text) of the covered sports, rows unchanged."""
     return filters.filter_settled_bets(Lake(spark, tables_dir).bets)
 
 
 def filter_match_sports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Match versions of the covered sports, rows unchanged."""
     return filters.filter_match_sports(Lake(spark, tables_dir).matches)
 
 
 def filter_odds_markets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ticks of the 1X2 (5) and two-way (11) markets, placeholders still kept."""
     return filters.filter_odds_markets(Lake(spark, tables_dir).ticks)
 
 
 def drop_placeholder_quotes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every tick except placeholder quotes (a null test drops the tick too)."""
     return filters.drop_placeholder_quotes(Lake(spark, tables_dir).ticks)
 
 
 def split_odds_phase(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each tick's phase: 'pre', 'live', or null when the flag is unknown."""
     return filters.split_odds_phase(Lake(spark, tables_dir).ticks)
 
 
@@ -225,6 +230,7 @@ def validate_and_order(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def load_state_or_empty(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored per-match table, or an empty typed one when nothing is stored."""
     return _load_state(spark, Lake(spark, tables_dir).state_path())
 
 
@@ -238,26 +244,31 @@ def write_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def upsert_coalesce(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whole-feed match delta merged into the stored table: new keys added, non-null values overwrite."""
     lake = Lake(spark, tables_dir)
     return merge.upsert_coalesce(lake.state, R.match_latest(lake.matches))
 
 
 def upsert_validated(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The overwrite merge of the whole match feed, checked against the 27-column target."""
     lake = Lake(spark, tables_dir)
     return merge.upsert_validated(lake.state, R.match_latest(lake.matches))
 
 
 def upsert_additive(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whole-feed bets totals added to the stored totals (null totals become 0 on every row)."""
     lake = Lake(spark, tables_dir)
     return merge.upsert_additive(lake.state, R.bets_rollup(lake.bets))
 
 
 def upsert_by_recency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whole-feed odds summary merged by recency: oldest opening, newest closing values."""
     lake = Lake(spark, tables_dir)
     return merge.upsert_by_recency(lake.state, R.odds_summary(lake.ticks), prefer_oldest=OLDEST_ODDS_COLUMNS)
 
 
 def _apply_first(spark: SparkSession, tables_dir: str, feed: str, table: str) -> DataFrame:
+    """Apply the first landed object of ``feed`` to the stored table as a new version."""
     lake = Lake(spark, tables_dir)
     result, _ = apply_plan.apply_object(
         spark, scratch_root(spark, f"apply-{feed}"), lake.state, feed, lake.table(table), lake.first_object(feed))
@@ -310,25 +321,30 @@ def head_to_head_event_time(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def extract_event_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bucket, key, event time and name of every record of every notification body."""
     return N.extract_event_fields(Lake(spark, tables_dir).messages)
 
 
 def decode_object_key(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every distinct raw notification key with its decoded object key."""
     return N.decode_keys(Lake(spark, tables_dir).messages)
 
 
 def route_by_path(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every landed object's second key segment and feed route."""
     from matchfold.functions.objects import path_segment
     objects = Lake(spark, tables_dir).objects
     return objects.select("file_key", path_segment("file_key").alias("segment"), feed_route("file_key").alias("route"))
 
 
 def filter_by_prefix(spark: SparkSession, tables_dir: str, prefix: str = "") -> DataFrame:
+    """Landed objects whose key starts with ``prefix`` (all objects for an empty prefix)."""
     objects = Lake(spark, tables_dir).objects
     return filters.filter_by_prefix(objects, prefix).select("file_key", "bucket", "landed_at")
 
 
 def classify_notifications(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every delivery turned into file references, skips or failures, record by record."""
     return N.classify_notifications(Lake(spark, tables_dir).messages)
 
 
@@ -349,19 +365,23 @@ def retry_dead_letter(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def batch_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per delivery batch: deliveries, usable records, failures, new dead letters, alarm."""
     return N.batch_metrics(Lake(spark, tables_dir).deliveries())
 
 
 def duplicate_notifications(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Objects announced by more than one distinct message."""
     return N.duplicate_notifications(Lake(spark, tables_dir).messages)
 
 
 def unannounced_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed objects that no notification named."""
     lake = Lake(spark, tables_dir)
     return N.unannounced_files(lake.objects, lake.messages)
 
 
 def notifications_for_missing_objects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Notification records naming an object the listing lacks."""
     lake = Lake(spark, tables_dir)
     return N.notifications_for_missing_objects(lake.messages, lake.objects)
 
@@ -380,53 +400,65 @@ def handle_notification_batch(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def turnover_by_sport_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Settled turnover and house win/loss per sport and bet date."""
     return reports.turnover_by_sport_day(Lake(spark, tables_dir).bets)
 
 
 def turnover_by_league(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Settled turnover, house win/loss and margin per league."""
     lake = Lake(spark, tables_dir)
     return reports.turnover_by_league(lake.bets, lake.matches)
 
 
 def turnover_by_customer(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Settled turnover, house win/loss and matches per bettor."""
     return reports.turnover_by_customer(Lake(spark, tables_dir).bets)
 
 
 def top_matches_by_turnover(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
+    """The ``k`` matches with the highest settled turnover, ranked."""
     return reports.top_matches_by_turnover(Lake(spark, tables_dir).bets, k)
 
 
 def bets_without_match(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Matches with settled bets but no kept match-result version."""
     lake = Lake(spark, tables_dir)
     return reports.bets_without_match(lake.bets, lake.matches)
 
 
 def score_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Matches whose final score changed between versions."""
     return reports.score_corrections(Lake(spark, tables_dir).matches)
 
 
 def team_pair_record(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Head-to-head record of every pair of teams from each match's latest version."""
     return reports.team_pair_record(Lake(spark, tables_dir).matches)
 
 
 def closing_line_movement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each match's prices moved from opening to closing quote."""
     return reports.closing_line_movement(Lake(spark, tables_dir).ticks)
 
 
 def odds_tick_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ticks, distinct ticks and placeholders per match, market and phase."""
     return reports.odds_tick_counts(Lake(spark, tables_dir).ticks)
 
 
 def feed_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which feeds contribute to each match after their filters."""
     lake = Lake(spark, tables_dir)
     return reports.feed_coverage(lake.bets, lake.matches, lake.ticks)
 
 
 def approx_distinct_bettors_per_match(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct bettors per match (merged HLL sketches)."""
     return reports.approx_distinct_bettors_per_match(Lake(spark, tables_dir).bets)
 
 
 def approx_stake_quantiles_by_sport(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile stake in SGD per sport (KLL)."""
     return reports.approx_stake_quantiles_by_sport(Lake(spark, tables_dir).bets)
 
 
@@ -434,30 +466,36 @@ def approx_stake_quantiles_by_sport(spark: SparkSession, tables_dir: str) -> Dat
 
 
 def late_rows_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per odds and match-result object: rows dated before its day label."""
     lake = Lake(spark, tables_dir)
     return quality.late_rows_by_file(lake.ticks, lake.matches)
 
 
 def duplicate_feed_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per feed object: rows that exactly copy another row."""
     lake = Lake(spark, tables_dir)
     return quality.duplicate_feed_rows(lake.bets, lake.ticks, lake.matches)
 
 
 def restated_bets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bets seen with more than one status across the feed."""
     return quality.restated_bets(Lake(spark, tables_dir).bets)
 
 
 def stale_match_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Matches whose last-arriving object holds an older version than the newest."""
     lake = Lake(spark, tables_dir)
     return quality.stale_match_arrivals(lake.matches, lake.objects)
 
 
 def live_ticks_before_kickoff(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ticks flagged live but stamped before the match's kick-off."""
     lake = Lake(spark, tables_dir)
     return quality.live_ticks_before_kickoff(lake.ticks, lake.matches)
 
 
 def feed_file_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One line per landed object: route, arrival, rows and matches."""
     lake = Lake(spark, tables_dir)
     return quality.feed_file_inventory(lake.objects, lake.bets, lake.ticks, lake.matches)
 
