@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from matchfold.functions.objects import feed_route
 from matchfold.plans.reductions import BETS_REQUIRED, MATCH_REQUIRED, ODDS_REQUIRED
 
 # Columns each feed's reduction reads, by route name.
@@ -140,3 +141,46 @@ def list_landed_objects(spark: SparkSession, lake_root: str, bucket: str = "", p
         F.col("modificationTime").cast("timestamp_ntz").alias("landed_at"),
         F.lit(None).cast("string").alias("etag"),
     )
+
+
+_GLOB_CHARS = set("[]{}*?\\")
+
+
+def _literal_path(path: str) -> str:
+    """Escape Hadoop glob characters so a path is read literally."""
+    return "".join("\\" + ch if ch in _GLOB_CHARS else ch for ch in path)
+
+
+class ObjectReader:
+    """Reads exactly the named objects of one feed from a lake folder.
+
+    Streaming jobs hand it the keys of one micro-batch (bounded by the per-trigger cap),
+    so each trigger reads its own objects instead of scanning the whole feed.  The
+    schema is fixed up front (given, or taken from the feed's files once), so a batch
+    without objects of this feed still yields a typed empty frame.
+    """
+
+    def __init__(self, spark: SparkSession, lake_root: str, feed: str, schema: T.StructType | None = None,
+                 prefix: str = "*"):
+        self.spark = spark
+        self.root = lake_root.rstrip("/")
+        self.feed = feed
+        if schema is None:
+            schema = spark.read.parquet(f"{self.root}/{prefix}/{feed}/day=*/*").schema
+        self.schema = T.StructType([f for f in schema.fields if f.name not in ("file_key", "day")])
+
+    def empty(self) -> DataFrame:
+        fields = self.schema.fields + [T.StructField("file_key", T.StringType()), T.StructField("day", T.StringType())]
+        return self.spark.createDataFrame([], T.StructType(fields))
+
+    def read(self, keys: DataFrame) -> DataFrame:
+        """Rows of the objects whose ``file_key`` is in ``keys``, with file_key and day."""
+        mine = keys.select("file_key").where(feed_route("file_key") == F.lit(self.feed)).distinct()
+        names = sorted({r[0] for r in mine.collect() if r[0]})
+        if not names:
+            return self.empty()
+        paths = [_literal_path(f"{self.root}/{name}") for name in names]
+        df = self.spark.read.schema(self.schema).parquet(*paths)
+        key = object_key_of(F.col("_metadata.file_path"), self.root)
+        day = F.regexp_extract(key, r"/day=([^/]*)/", 1)
+        return df.select(*self.schema.fieldNames(), key.alias("file_key"), day.alias("day"))

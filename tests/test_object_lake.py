@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from matchfold.jobs import Lake, ObjectLake
 from matchfold.plans import fold as fold_plan
+from matchfold.sources.feeds import ObjectReader
 from tests.compare import assert_same_rows
 
 
@@ -53,9 +54,11 @@ def test_streaming_over_object_folder_equals_batch_fold(spark, sf001):
     _lay_out(sf001, root)
     folder = ObjectLake(spark, root, os.path.join(sf001, "h2h_base.parquet"))
     work = tempfile.mkdtemp(prefix="stream-")
+    # Each micro-batch reads only its own object files.
+    readers = [ObjectReader(spark, root, feed) for feed in ("bets", "match_result", "odds")]
     query = S.stream_head_to_head(
         spark, S.object_arrivals(spark, root, max_files_per_trigger=60), folder.state,
-        folder.bets, folder.matches, folder.ticks, os.path.join(work, "out"), os.path.join(work, "ckpt"))
+        *readers, os.path.join(work, "out"), os.path.join(work, "ckpt"))
     query.awaitTermination()
     assert query.exception() is None
     want, _ = fold_plan.fold_objects(folder.state, folder.objects, folder.bets, folder.matches, folder.ticks)
