@@ -18,9 +18,9 @@ COVERED_MARKETS = [5, 11]
 # A price of exactly this value in all of a market's prices marks a placeholder quote.
 PLACEHOLDER_PRICE = 0.01
 
-# A plain decimal number: optional sign, digits, optional fraction and exponent,
-# no blanks, no thousands separators.
-PLAIN_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+# A plain decimal number: optional sign, digits, optional fraction (a point and
+# digits) and exponent; no blanks, no thousands separators.
+PLAIN_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
 
 
 def covered_sport(col: str | Column = "SportId") -> Column:

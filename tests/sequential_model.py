@@ -23,7 +23,7 @@ TARGET = [
 OLDEST = {"FirstOddsId", "FirstOdds1", "FirstOdds2", "FirstCom1", "FirstCom2", "FirstComx"}
 SPORTS = {1, 2, 5, 8, 9, 10, 15}
 STATUSES = {"WON", "LOSE", "DRAW"}
-PLAIN = re.compile(r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$")
+PLAIN = re.compile(r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$")
 MATCH_OUT = [
     ("homeId", "HomeId"), ("awayId", "AwayId"), ("matchId", "MatchId"), ("eventDate", "EventDate"),
     ("kickOffTime", "KickOffTime"), ("finalHomeScore", "FinalHomeScore"), ("finalAwayScore", "FinalAwayScore"),

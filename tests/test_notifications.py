@@ -88,3 +88,16 @@ def test_failures_redeliveries_and_dead_letters(spark):
     assert outcomes["dup"] == ("skipped", 0)
     assert outcomes["other"] == ("skipped", 0)
     assert outcomes["missing"] == ("failed", 0)
+
+
+def test_decoding_agrees_with_a_plain_percent_decoder_on_random_keys(spark):
+    import random
+    from urllib.parse import unquote_plus
+    # Random keys, made up for the test, mixing escapes, stray '%', '+' and multi-byte text.
+    rng = random.Random(5)
+    alphabet = list("ab/=+%-_.") + ["%2B", "%3D", "%20", "%C3%A9", "%E2%82%AC", "%FF", "%zz", "%4", "é"]
+    keys = ["".join(rng.choice(alphabet) for _ in range(rng.randint(0, 12))) for _ in range(3000)]
+    df = spark.createDataFrame([(k,) for k in keys], "raw string")
+    got = {r.raw: r.decoded for r in df.select("raw", decode_object_key("raw").alias("decoded")).collect()}
+    bad = [(k, got[k], unquote_plus(k)) for k in keys if got[k] != unquote_plus(k)]
+    assert not bad, bad[:5]

@@ -217,3 +217,11 @@ def test_positions_keep_exact_order_and_refuse_too_many_ties(spark):
     crowd = spark.createDataFrame([(f"k{i:05d}", at) for i in range(1025)], "file_key string, landed_at timestamp_ntz")
     with pytest.raises(Exception):
         positions(crowd, "landed_at", ["file_key"]).collect()
+
+
+def test_plain_decimal_amounts(spark):
+    from matchfold.functions.betting import bad_amount
+    texts = ["150", "-2.5", "+3", "1e5", "2.5E-3", "0", ".5", "5.", "1,250.00", "N/A", "", " 5", "12.5.0", None]
+    df = spark.createDataFrame([(t,) for t in texts], "w string")
+    got = [r[0] for r in df.select(bad_amount("w")).collect()]
+    assert got == [False, False, False, False, False, False, True, True, True, True, True, True, True, False]
