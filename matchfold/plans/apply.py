@@ -96,10 +96,7 @@ def consolidate(spark: SparkSession, out_root: str, base: DataFrame, objects: Da
     """
     table, deltas = fold_plan.fold_objects(base, objects, bets, matches, ticks)
     root = out_root.rstrip("/")
-    rejects = (
-        base.where(F.col(KEY).isNull()).select(F.lit(None).cast("string").alias("file_key"), F.lit("state").alias("feed"))
-        .unionByName(deltas.null_keys)
-    )
+    rejects = fold_plan.null_key_rows(base, "state").unionByName(deltas.null_keys)
     rejects.write.mode("errorifexists").parquet(f"{root}/rejects")
     quarantine = bets.join(deltas.rejected.select("file_key"), "file_key", "left_semi")
     quarantine.write.mode("errorifexists").parquet(f"{root}/quarantine")

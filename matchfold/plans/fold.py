@@ -102,7 +102,23 @@ class Deltas:
     odds: DataFrame        # MatchId, __arr, the fourteen odds columns
     bets_marks: DataFrame  # __arr of every accepted bets object, rows or not
     rejected: DataFrame    # file_key, bad_rows of rejected bets objects
-    null_keys: DataFrame   # rows of any delta with a null MatchId (file_key, feed)
+    null_keys: DataFrame   # rows of any delta with a null MatchId (see null_key_rows)
+
+
+def null_key_rows(df: DataFrame, feed: str) -> DataFrame:
+    """The rows of ``df`` with a null ``MatchId``, for the rejects table.
+
+    Columns: ``feed``, ``file_key`` (null when ``df`` has none), then the 27 target
+    columns, typed, null where ``df`` lacks them.
+    """
+    present = set(df.columns)
+    file_key = "`file_key`" if "file_key" in present else "CAST(NULL AS STRING)"
+    exprs = [f"'{feed}' AS feed", f"{file_key} AS file_key"] + [
+        f"CAST(`{n}` AS {t.simpleString()}) AS `{n}`" if n in present
+        else f"CAST(NULL AS {t.simpleString()}) AS `{n}`"
+        for n, t in TARGET_COLUMNS
+    ]
+    return df.where(F.col(KEY).isNull()).selectExpr(*exprs)
 
 
 def object_deltas(arrivals: DataFrame, bets: DataFrame, matches: DataFrame, ticks: DataFrame,
@@ -131,9 +147,9 @@ def object_deltas(arrivals: DataFrame, bets: DataFrame, matches: DataFrame, tick
     odds_delta = keep(R.odds_file_summary(ticks).join(of_route("odds"), "file_key", "inner"))
 
     null_keys = (
-        bets_delta.where(F.col(KEY).isNull()).select("file_key", F.lit("bets").alias("feed"))
-        .unionByName(match_delta.where(F.col(KEY).isNull()).select("file_key", F.lit("match_result").alias("feed")))
-        .unionByName(odds_delta.where(F.col(KEY).isNull()).select("file_key", F.lit("odds").alias("feed")))
+        null_key_rows(bets_delta, "bets")
+        .unionByName(null_key_rows(match_delta, "match_result"))
+        .unionByName(null_key_rows(odds_delta, "odds"))
     )
     return Deltas(
         bets=bets_delta.select(KEY, ARR, "TurnOver_SGD", "Winlost_SGD"),
@@ -301,9 +317,9 @@ def event_time_deltas(bets: DataFrame, matches: DataFrame, ticks: DataFrame) ->
     match_delta = R.match_latest(matches).withColumn(ARR, at(2))
     odds_delta = R.odds_summary(ticks).withColumn(ARR, at(3))
     null_keys = (
-        bets_total.where(F.col(KEY).isNull()).select(F.lit(None).cast("string").alias("file_key"), F.lit("bets").alias("feed"))
-        .unionByName(match_delta.where(F.col(KEY).isNull()).select(F.lit(None).cast("string").alias("file_key"), F.lit("match_result").alias("feed")))
-        .unionByName(odds_delta.where(F.col(KEY).isNull()).select(F.lit(None).cast("string").alias("file_key"), F.lit("odds").alias("feed")))
+        null_key_rows(bets_total, "bets")
+        .unionByName(null_key_rows(match_delta, "match_result"))
+        .unionByName(null_key_rows(odds_delta, "odds"))
     )
     return Deltas(
         bets=bets_total.withColumn(ARR, at(1)),

@@ -225,3 +225,16 @@ def test_plain_decimal_amounts(spark):
     df = spark.createDataFrame([(t,) for t in texts], "w string")
     got = [r[0] for r in df.select(bad_amount("w")).collect()]
     assert got == [False, False, False, False, False, False, True, True, True, True, True, True, True, False]
+
+
+def test_null_key_rows_keep_their_values_for_the_rejects_table(spark):
+    from matchfold.plans.fold import null_key_rows
+    keys = ["lake/bets/d/a.parquet"]
+    bets = spark.createDataFrame([bet(None, 10, 2.0, "1", file_key=keys[0]), bet(5, 1, 1.0, "1", file_key=keys[0])],
+                                 BETS_SCHEMA)
+    _, deltas = fold_plan.fold_objects(empty_from_schema(spark), spark.createDataFrame([landed(keys[0], 0)], OBJECTS_SCHEMA),
+                                       bets, spark.createDataFrame([], MATCH_SCHEMA), spark.createDataFrame([], TICKS_SCHEMA))
+    rows = deltas.null_keys.collect()
+    assert [(r.feed, r.file_key, r.TurnOver_SGD) for r in rows] == [("bets", keys[0], 20.0)]
+    assert deltas.null_keys.columns == ["feed", "file_key"] + TARGET_NAMES
+    assert null_key_rows(empty_from_schema(spark), "state").columns == ["feed", "file_key"] + TARGET_NAMES
