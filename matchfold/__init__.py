@@ -16,7 +16,9 @@ The package is organised as
 * ``sources``    - feed scans and the versioned snapshot store,
 * ``plans``      - whole jobs: feed reductions, the arrival-order fold, notification
   handling, reports and data-quality checks,
-* ``streaming``  - Structured Streaming versions of the jobs.
+* ``streaming``  - Structured Streaming versions of the jobs,
+* ``jobs``       - one runnable job per name, ``(spark, tables_dir) -> DataFrame``; also
+  ``python -m matchfold <job> <tables_dir>``.
 """
 
 __all__ = ["functions", "operators", "sources", "plans", "streaming"]
