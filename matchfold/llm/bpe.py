@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from matchfold.llm.words import slice_hashes
+from matchfold.llm.words import slice_hashes, text_groups
 
 LETTER, NUMBER, OTHER, SPACES, LAST_SPACE, LAST_BLANK, SHORT_TAIL, LONG_TAIL, BREAK = range(9)
 """What a character means to the automaton: a letter, a number, another symbol, white
@@ -106,7 +106,7 @@ def _scan(functions: np.ndarray, compose: np.ndarray, rows: int = 32) -> np.ndar
 
 
 @lru_cache(1)
-def _kinds() -> np.ndarray:
+def character_kinds() -> np.ndarray:
     """LETTER, NUMBER, OTHER or SPACES for every code point."""
     by_category = {"L": LETTER, "N": NUMBER}
     kinds = np.fromiter(
@@ -119,7 +119,7 @@ def _kinds() -> np.ndarray:
 def piece_starts(codes: np.ndarray, gaps: np.ndarray) -> np.ndarray:
     """Positions at which pieces start, in texts joined with one character at each of ``gaps``."""
     numbers, compose, functions, starts = _automaton()
-    symbols = _kinds()[codes]
+    symbols = character_kinds()[codes]
     symbols[gaps] = BREAK
     following = np.append(symbols[1:], BREAK)
     last = (symbols == SPACES) & (following != SPACES) & (following != BREAK)
@@ -175,7 +175,7 @@ class Vocabulary:
 
     def encode(self, texts: list[str]) -> Iterator[np.ndarray]:
         """Token ids of each text, as unsigned 32-bit integers."""
-        for group in _chunks(texts):
+        for group in text_groups(texts, CHUNK_CHARS):
             joined = "\n".join(group) + "\n"
             codes = np.frombuffer(joined.encode("utf-32-le", "surrogatepass"), np.uint32)
             gaps = np.cumsum([len(t) + 1 for t in group]) - 1
@@ -202,20 +202,7 @@ class Vocabulary:
         return self.bytes[np.repeat(shift, lengths) + np.arange(int(ends[-1]))].tobytes()
 
 
-def _chunks(texts: list[str]) -> Iterator[list[str]]:
-    """Runs of texts of about ``CHUNK_CHARS`` characters; a longer text stands alone."""
-    group, size = [], 0
-    for text in texts:
-        if group and size + len(text) > CHUNK_CHARS:
-            yield group
-            group, size = [], 0
-        group.append(text)
-        size += len(text)
-    if group:
-        yield group
-
-
-def read_ranks(spark, path: str) -> str:
+def read_ranks(path: str) -> str:
     """The text of a rank file: one base64 token and its rank on each line.
 
     A vocabulary has a fixed size (about 1 MB), so it is read once and sent with the tasks.
@@ -245,7 +232,7 @@ def encode(docs: DataFrame, ranks: str, text: str = "text", ids: str = "ids", en
 
 
 def decode(encoded: DataFrame, ranks: str, ids: str = "ids", ends: str = "ends", out: str = "decoded") -> DataFrame:
-    """Replace the two packed columns' texts back: add the decoded bytes of every row as ``out``."""
+    """Add the bytes that the two packed columns of every row stand for, as ``out``."""
     encoded = encoded.drop(out)
     schema = T.StructType([*encoded.schema.fields, T.StructField(out, T.BinaryType())])
 

@@ -86,6 +86,18 @@ def texts_in_chunks(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndar
         row = stop
 
 
+def text_groups(texts: list[str], size: int) -> Iterator[list[str]]:
+    """Runs of texts of about ``size`` characters together; a longer text comes alone."""
+    start, held = 0, 0
+    for i, text in enumerate(texts):
+        if i > start and held + len(text) > size:
+            yield texts[start:i]
+            start, held = i, 0
+        held += len(text)
+    if texts:
+        yield texts[start:]
+
+
 def find_words(data: np.ndarray, begin: np.ndarray) -> Words:
     """The words of the texts that lie in ``data`` between consecutive ``begin`` bounds."""
     solid = np.zeros(len(data) + 2, bool)
