@@ -2,18 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BROADCAST_BYTES = 32_000_000
 
 
-def broadcast_if_small(table: DataFrame, row_bytes: int) -> DataFrame:
+def broadcast_if_small(table: DataFrame, row_bytes: int | Column) -> DataFrame:
     """Mark a checkpointed table for broadcast if its rows fit ``BROADCAST_BYTES``.
 
-    A larger one stays as it is, and a join with it shuffles both sides.
+    A larger one stays as it is, and a join with it shuffles both sides.  ``row_bytes`` is
+    the size of a row, or an expression for it where rows hold arrays.
     """
-    return F.broadcast(table) if table.count() * row_bytes <= BROADCAST_BYTES else table
+    size = table.agg(F.sum(row_bytes if isinstance(row_bytes, Column) else F.lit(row_bytes))).first()[0] or 0
+    return F.broadcast(table) if size <= BROADCAST_BYTES else table
 
 
 def connected_components(links: DataFrame) -> DataFrame:
