@@ -40,7 +40,7 @@ def learn(labelled: DataFrame) -> tuple[tuple[str, str], ...]:
 
     The sample follows from the texts alone, so equal tables give equal samples.
     """
-    rows = labelled.where("text IS NOT NULL AND lang IS NOT NULL")
+    rows = labelled.where("lang IS NOT NULL")
     counts = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
     if not counts:
         return ()
@@ -48,7 +48,7 @@ def learn(labelled: DataFrame) -> tuple[tuple[str, str], ...]:
     drawn = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < shares[F.col("lang")] * 1_000_000
     excerpt = F.substring("text", 1, SAMPLE_CHARS)
     texts: dict[str, list[str]] = {lang: [] for lang in sorted(counts)}
-    for row in rows.where(drawn).select("lang", excerpt.alias("text")).distinct().orderBy("lang", F.xxhash64("text")).collect():
+    for row in rows.where("text IS NOT NULL").where(drawn).select("lang", excerpt.alias("text")).distinct().orderBy("lang", F.xxhash64("text")).collect():
         texts[row["lang"]].append(row["text"])
     samples = []
     for lang, own in texts.items():
@@ -153,7 +153,9 @@ def _codes(text: str) -> np.ndarray:
     return np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
 
 
-_parser = lru_cache(1)(Parser)
+@lru_cache(1)
+def _parser(samples: tuple[tuple[str, str], ...]) -> Parser:
+    return Parser(samples)
 
 
 def identify(docs: DataFrame, samples: tuple[tuple[str, str], ...], language: str = "lang_pred", score: str = "score") -> DataFrame:

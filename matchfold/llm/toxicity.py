@@ -110,10 +110,11 @@ def learn(labelled: DataFrame) -> Lexicon:
     Rows with a null text or label teach nothing.  Without toxic rows the lexicon is empty
     and every score is near 0.
     """
-    rows = labelled.where("text IS NOT NULL AND toxic IS NOT NULL").select("text", F.col("toxic").cast("int").alias("toxic"))
-    sizes = dict(rows.groupBy("toxic").count().collect())
-    share = min(1.0, SAMPLE_DOCUMENTS / max(1, sum(sizes.values())))
-    sample = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share * 1_000_000)
+    labelled = labelled.select("text", F.col("toxic").cast("int").alias("toxic"))
+    share = min(1.0, SAMPLE_DOCUMENTS / max(1, labelled.select("toxic").count()))
+    drawn = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share * 1_000_000
+    sample = labelled.where("text IS NOT NULL AND toxic IS NOT NULL").where(drawn).checkpoint()
+    sizes = dict(sample.groupBy(F.col("toxic") > 0).count().collect())
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -123,7 +124,7 @@ def learn(labelled: DataFrame) -> Lexicon:
             entries = list(seen[0] | seen[1])
             yield pa.RecordBatch.from_arrays([pa.array(entries, pa.string()), *[pa.array([s[e] for e in entries], pa.int64()) for s in seen]], names=["entry", "clean", "toxic"])
 
-    n_clean, n_toxic = (max(1.0, sizes.get(k, 0) * share) for k in (0, 1))
+    n_clean, n_toxic = (max(1, sizes.get(k, 0)) for k in (False, True))
     ratio = ((F.col("toxic") + 0.5) / n_toxic) / ((F.col("clean") + 0.5) / n_clean)
     counted = sample.mapInArrow(count, "entry string, clean long, toxic long").groupBy("entry").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
     best = counted.where((F.col("toxic") >= MIN_TOXIC) & (ratio >= MIN_RATIO)).select("entry", F.log(ratio).alias("weight"))
