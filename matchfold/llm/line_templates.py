@@ -1,7 +1,7 @@
 """Removal of lines whose template recurs across documents.
 
-Lines are sorted into a tree of fixed depth: by their number of words, then by their first
-three words, where a word with a digit counts as a variable field.  In each leaf, lines that
+Lines are sorted into a tree of fixed depth: by their number of blank-separated words, then
+by their first three words, where every number counts as a variable field.  In each leaf, lines that
 agree with its most frequent line in at least half of all positions share its template; any
 other line is a template of its own.
 
@@ -29,15 +29,14 @@ FIELD = "<*>"
 
 
 def masked_lines(text: Column) -> Column:
-    """The lines of a text with single blanks between words and a mark for words with a digit."""
-    masked = F.regexp_replace(text, r"(?<!\S)[^\s\d]*+\d\S*", FIELD)
-    return F.split(F.regexp_replace(masked, r"(?m)^[^\S\n]+|[^\S\n]+$|(?<=[^\S\n])[^\S\n]+", ""), "\n")
+    """The lines of a text, with a mark for every number."""
+    return F.split(F.regexp_replace(text, "[0-9]+", FIELD), "\n")
 
 
 def _leaf(line: Column) -> Column:
     """The tree leaf of a masked line, or null for a line that is too short."""
-    words = F.size(F.split(line, r"\s"))
-    return F.when(words >= MIN_LINE_WORDS, F.xxhash64(words, F.substring_index(F.regexp_replace(line, r"\s", " "), " ", LEADING_WORDS)))
+    words = F.size(F.split(line, " "))
+    return F.when(words >= MIN_LINE_WORDS, F.xxhash64(words, F.substring_index(line, " ", LEADING_WORDS)))
 
 
 def drop_recurring_lines(docs: DataFrame, dropped: str | None = None) -> DataFrame:
@@ -51,7 +50,7 @@ def drop_recurring_lines(docs: DataFrame, dropped: str | None = None) -> DataFra
     keyed = texts.select("doc_id", F.transform("masked", lambda m: F.struct(_leaf(m).alias("leaf"), F.xxhash64(m).alias("line"))).alias("keys"))
     around = F.transform("keys", lambda k, i: F.struct(
         k["leaf"].alias("leaf"), k["line"].alias("line"),
-        F.xxhash64(F.get("keys", i - 1)["leaf"], F.lit("|"), F.get("keys", i + 1)["leaf"]).alias("around"),
+        F.xxhash64(F.get("keys", i - 1)["leaf"], F.lit("|"), F.get("keys", i + 1)["leaf"]).alias("around"), i.alias("at"),
     ))
     lines = keyed.select("doc_id", F.explode(F.filter(around, lambda k: k["leaf"].isNotNull())).alias("k")).select("doc_id", "k.*").checkpoint()
 
@@ -59,12 +58,15 @@ def drop_recurring_lines(docs: DataFrame, dropped: str | None = None) -> DataFra
     leaves = varied.where(F.col("n") >= MIN_SURROUNDINGS).select("leaf").checkpoint()
     inside = lines.join(broadcast_if_small(leaves, 16), "leaf").checkpoint()
 
-    counts = inside.groupBy("leaf", "line").agg(F.count("*").alias("n"))
+    counts = inside.groupBy("leaf", "line").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "at")).alias("seen"))
+    counts = counts.select("leaf", "line", "n", F.col("seen.doc_id").alias("seen_id"), "seen.at").checkpoint()
     heads = counts.groupBy("leaf").agg(F.max(F.struct("n", "line")).alias("top")).select("leaf", F.col("top.line").alias("head"))
-    worded = texts.select(F.explode("masked").alias("words")).select(_leaf(F.col("words")).alias("leaf"), F.xxhash64("words").alias("line"), "words")
-    worded = worded.join(broadcast_if_small(leaves, 16), "leaf").groupBy("leaf", "line").agg(F.first("words").alias("words")).checkpoint()
+    # The wording of a line is read from one document that has it.
+    worded = docs.select("doc_id", "text").join(broadcast_if_small(counts, 48), F.col("doc_id") == F.col("seen_id"))
+    worded = worded.select("leaf", "line", F.get(masked_lines(F.col("text")), F.col("at")).alias("words"))
+    worded = worded.where("xxhash64(words) = line").dropDuplicates(["leaf", "line"]).checkpoint()
     models = worded.join(heads, "leaf").where("line = head").select("leaf", "head", F.col("words").alias("model"))
-    pairs = F.arrays_zip(F.split("words", r"\s").alias("a"), F.split("model", r"\s").alias("b"))
+    pairs = F.arrays_zip(F.split("words", " ").alias("a"), F.split("model", " ").alias("b"))
     agreeing = F.size(F.filter(pairs, lambda p: p["a"] == p["b"])) >= MIN_AGREEMENT * F.size(pairs)
     templates = worded.join(models, "leaf").select("leaf", "line", F.when(agreeing, F.col("head")).otherwise(F.col("line")).alias("template")).checkpoint()
 
