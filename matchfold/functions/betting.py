@@ -20,7 +20,7 @@ PLACEHOLDER_PRICE = 0.01
 
 # A plain decimal number: optional sign, digits, optional fraction (a point and
 # digits) and exponent; no blanks, no thousands separators.
-PLAIN_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
+PLAIN_DECIMAL = r"\A[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 
 
 def covered_sport(col: str | Column = "SportId") -> Column:

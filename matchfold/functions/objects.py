@@ -4,23 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 # Feeds that the per-match table consumes, named by the second segment of an object key.
 FEEDS = ["bets", "odds", "match_result"]
 
-# The parts of a queue message body that the jobs read.  Other fields are ignored.
-RECORD_SCHEMA = T.StructType([
-    T.StructField("eventTime", T.StringType()),
-    T.StructField("eventName", T.StringType()),
-    T.StructField("s3", T.StructType([
-        T.StructField("bucket", T.StructType([T.StructField("name", T.StringType())])),
-        T.StructField("object", T.StructType([T.StructField("key", T.StringType())])),
-    ])),
-])
-BODY_SCHEMA = T.StructType([T.StructField("Records", T.ArrayType(RECORD_SCHEMA))])
-
-
 def decode_object_key(raw: str | Column) -> Column:
     """Percent-decode an object key as UTF-8, with '+' as a space.
 
@@ -69,21 +56,31 @@ def has_prefix(key: str | Column, prefix: str) -> Column:
     return c.startswith(prefix)
 
 
-def parse_body(body: str | Column) -> Column:
-    """The message body parsed with ``BODY_SCHEMA``; null for text that is not JSON."""
+def _parsed(body: str | Column) -> Column:
+    """The body as a variant if it is one JSON object and nothing else; otherwise null.
+
+    The parser stops after the first value, so the body is read as the only element of an
+    array: text that follows it is then an error, or a second element.
+    """
     b = F.col(body) if isinstance(body, str) else body
-    return F.from_json(b, BODY_SCHEMA)
+    elements = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), b, F.lit("]"))), "$", "array<variant>")
+    only = F.when(F.size(elements) == 1, F.get(elements, 0))
+    return F.when(F.schema_of_variant(only).startswith("OBJECT"), only)
+
+
+def body_records(body: str | Column) -> Column:
+    """The elements of the body's ``Records`` array, each a variant of any kind.
+
+    Null if the body is not one JSON object, or has no such array.
+    """
+    return F.try_variant_get(_parsed(body), "$.Records", "array<variant>")
 
 
 def body_kind(body: str | Column) -> Column:
     """Classify a message body: 'fail' (null, not JSON or not an object), 'skip'
     (an object without a non-empty ``Records`` array), or 'records'."""
-    b = F.col(body) if isinstance(body, str) else body
-    # json_object_keys is null for invalid JSON and for any top level but an object.
-    top = F.json_object_keys(b)
-    records = parse_body(b).getField("Records")
     return (
-        F.when(b.isNull() | top.isNull(), F.lit("fail"))
-        .when(records.isNull() | (F.size(records) <= 0), F.lit("skip"))
+        F.when(_parsed(body).isNull(), F.lit("fail"))
+        .when(F.coalesce(F.size(body_records(body)), F.lit(0)) <= 0, F.lit("skip"))
         .otherwise(F.lit("records"))
     )

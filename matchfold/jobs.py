@@ -432,7 +432,7 @@ def score_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def team_pair_record(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Head-to-head record of every pair of teams from each match's latest version."""
+    """Record of every pair of teams from each match's latest version."""
     return reports.team_pair_record(Lake(spark, tables_dir).matches)
 
 

@@ -84,29 +84,26 @@ def ensure_df(spark: SparkSession, base) -> DataFrame:
 def validate_and_order(df: DataFrame, schema=TARGET_SCHEMA, *, allow_extras: bool = True) -> DataFrame:
     """Check ``df`` against ``schema`` and return schema columns first, extras after.
 
-    Checks run in order: a missing column raises ``ValueError``; a column whose type
-    differs (nullability ignored) raises ``TypeError``; extra columns raise
-    ``ValueError`` when ``allow_extras`` is false.  Nothing is cast, padded or dropped.
-    The check reads only ``df.schema``: it launches no Spark job.
+    A missing column is a ``ValueError``, then a column of another type (nullability
+    aside) a ``TypeError``, then an extra column a ``ValueError`` if extras are forbidden.
+    Values are never cast, padded or dropped, and no Spark job runs.
     """
-    target = _as_struct(schema)
-    present = {f.name: f.dataType for f in df.schema.fields}
-    missing = [f.name for f in target.fields if f.name not in present]
-    if missing:
-        raise ValueError(f"missing required columns: {missing}")
-    wrong = {
-        f.name: (present[f.name].simpleString(), f.dataType.simpleString())
-        for f in target.fields
-        if present[f.name] != f.dataType
-    }
-    if wrong:
-        detail = ", ".join(f"{c}: {got} != {want}" for c, (got, want) in wrong.items())
-        raise TypeError(f"column types differ -> {detail}")
-    names = [f.name for f in target.fields]
-    extras = [c for c in df.columns if c not in names]
-    if extras and not allow_extras:
-        raise ValueError(f"unexpected columns: {extras}")
-    return df.selectExpr(*[f"`{c}`" for c in names + extras])
+    wanted = dict((f.name, f.dataType) for f in _as_struct(schema))
+    found = dict((f.name, f.dataType) for f in df.schema)
+    extras = found.keys() - wanted.keys()
+    for error, fault, names in (
+        (ValueError, "lacks", wanted.keys() - found.keys()),
+        (TypeError, "has another type for", {c for c, _ in wanted.items() - found.items()}),
+        (ValueError, "may not have", set() if allow_extras else extras),
+    ):
+        if names:
+            raise error(f"the table {fault}: {', '.join(sorted(names))}")
+    return df.select(*map(quoted, [*wanted, *(c for c in df.columns if c in extras)]))
+
+
+def quoted(name: str) -> str:
+    """A column name that Spark takes as it is, dots included."""
+    return f"`{name}`"
 
 
 def align_types(delta: DataFrame, base: DataFrame, columns: Iterable[str]) -> DataFrame:
@@ -126,13 +123,12 @@ def align_types(delta: DataFrame, base: DataFrame, columns: Iterable[str]) -> Da
 
 
 def ensure_key(base: DataFrame, delta: DataFrame, key: str = KEY) -> DataFrame:
-    """Require ``key`` in ``delta``; give ``base`` a null key of the delta's type if it lacks one."""
-    if key not in delta.columns:
-        raise ValueError(f"the delta must have the key column {key!r}")
-    if key in base.columns:
-        return base
-    key_type = delta.schema[key].dataType
-    return base.withColumn(key, F.lit(None).cast(key_type))
+    """``base`` with the key column of ``delta``; all its values are null if ``base`` had none."""
+    try:
+        key_type = delta.schema[key].dataType
+    except KeyError:
+        raise ValueError(f"no column {key!r} to merge by") from None
+    return base if key in base.columns else base.select("*", typed_null(key_type).alias(key))
 
 
 def typed_null(data_type: T.DataType) -> Column:

@@ -5,8 +5,8 @@ policies describe, but a driver loop of joins does not scale.  Because every pol
 is decided per match and per column, the sequential result can be computed at once:
 
 * each object is reduced to one row per match (a partial aggregate per object);
-* the reduced rows of all objects and the stored table (as position 0) are unioned
-  and shuffled once on ``MatchId``;
+* the reduced rows of all objects and the stored table (in the first position) are unioned
+  and aggregated by ``MatchId``;
 * each column is resolved by an aggregate over the arrival position ``arr``:
 
   - totals (additive): the sum of the stored value and every delta; null only when
@@ -49,21 +49,15 @@ from matchfold.sources.snapshots import reliable_checkpoint
 ARR = "__arr"
 
 
-# Arrival positions are bigints: microseconds since 1970 of the arrival time, times
-# 2**TIE_BITS, plus the rank of the object among those that arrived in the same
-# microsecond.  That keeps the exact (time, tie-breaker) order in one long, so the
-# ordered aggregates compare numbers instead of structs.
-TIE_BITS = 10
-BASE_POSITION = -(2 ** 63)
+# An arrival position is a struct of the arrival time in microseconds since 1970 and the
+# rank among the objects of that microsecond; structs compare field by field.
+BASE_TIME = -(2 ** 63)
 _EPOCH = dt.datetime(1970, 1, 1)
 
 
-def encode_position(time: Column, rank: Column) -> Column:
-    """Order-preserving bigint of (time, rank); fails the job on a null time or too many ties."""
-    micros = F.timestamp_diff("MICROSECOND", F.lit(_EPOCH).cast("timestamp_ntz"), time.cast("timestamp_ntz"))
-    bad = time.isNull() | (rank >= F.lit(2 ** TIE_BITS))
-    return F.when(bad, F.raise_error(F.lit("arrival time is null or shared by too many objects"))).otherwise(
-        micros * F.lit(2 ** TIE_BITS) + rank).cast("bigint")
+def position(time: Column, rank: Column) -> Column:
+    """The position of ``rank`` among what arrived at ``time``, in microseconds."""
+    return F.struct(time.cast("bigint").alias("at"), rank.cast("bigint").alias("rank"))
 
 
 def positions(df: DataFrame, time_col: str, tie_cols: list[str]) -> DataFrame:
@@ -73,7 +67,9 @@ def positions(df: DataFrame, time_col: str, tie_cols: list[str]) -> DataFrame:
     gathers the whole input in one task.
     """
     rank = F.row_number().over(Window.partitionBy(time_col).orderBy(*tie_cols)) - 1
-    return df.withColumn(ARR, encode_position(F.col(time_col), rank))
+    time = F.timestamp_diff("MICROSECOND", F.lit(_EPOCH).cast("timestamp_ntz"), F.col(time_col).cast("timestamp_ntz"))
+    known = F.when(F.col(time_col).isNull(), F.raise_error(F.lit("an arrival time is null")).cast("bigint")).otherwise(time)
+    return df.withColumn(ARR, position(known, rank))
 
 
 def arrival_order(objects: DataFrame) -> DataFrame:
@@ -90,7 +86,7 @@ def arrival_order(objects: DataFrame) -> DataFrame:
 
 
 def base_position() -> Column:
-    return F.lit(BASE_POSITION).cast("bigint")
+    return position(F.lit(BASE_TIME), F.lit(0))
 
 
 @dataclass
@@ -201,27 +197,21 @@ def _resolve_exprs() -> list[str]:
     return out
 
 
-# Width of one arrival bucket: a day of positions.  The running maximum is computed
+# Width of one arrival bucket: a day in microseconds.  The running maximum is computed
 # per (match, bucket) with a carry-in from earlier buckets, so a match that appears
 # in every object is spread over one task per day instead of one task overall.
-BUCKET_WIDTH = 86_400_000_000 * 2 ** TIE_BITS
+BUCKET_WIDTH = 86_400_000_000
 
 
-def flag_late_rows(stacked: DataFrame, times: DataFrame | None = None) -> DataFrame:
+def flag_late_rows(rows: DataFrame) -> DataFrame:
     """Add ``__late``: the row's ModifiedOn is below the greatest of the match's earlier rows.
 
     A null ModifiedOn is late unless no earlier row has one.  The running maximum is
     split by arrival bucket: the maximum of each (match, bucket), a carry-in over the
-    few buckets of a match, then a window inside each (match, bucket).  ``times``
-    (``MatchId``, position, ``ModifiedOn``) may supply the rows that carry a time, so the
-    per-bucket maxima need not recompute ``stacked``.
+    few buckets of a match, then a window inside each (match, bucket).
     """
-    def bucket(df: DataFrame) -> DataFrame:
-        return df.withColumn("__b", F.expr(f"`{ARR}` div {BUCKET_WIDTH}"))
-
-    bucketed = bucket(stacked)
-    source = bucketed if times is None else bucket(times)
-    per_bucket = source.groupBy(KEY, "__b").agg(F.max("ModifiedOn").alias("__bm"))
+    bucketed = rows.withColumn("__b", F.expr(f"`{ARR}`.at div {BUCKET_WIDTH}"))
+    per_bucket = bucketed.groupBy(KEY, "__b").agg(F.max("ModifiedOn").alias("__bm"))
     before_bucket = Window.partitionBy(KEY).orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)
     carry = per_bucket.select(KEY, "__b", F.max("__bm").over(before_bucket).alias("__carry"))
     within = Window.partitionBy(KEY, "__b").orderBy(ARR).rowsBetween(Window.unboundedPreceding, -1)
@@ -231,58 +221,19 @@ def flag_late_rows(stacked: DataFrame, times: DataFrame | None = None) -> DataFr
     return joined.withColumn("__late", late).drop("__b", "__carry")
 
 
-def _shape(df: DataFrame) -> DataFrame:
-    """``MatchId``, the position, then every other target column (typed null if absent)."""
-    present = set(df.columns)
-    exprs = [f"CAST(`{KEY}` AS BIGINT) AS `{KEY}`", f"`{ARR}`"] + [
-        f"CAST(`{n}` AS {t.simpleString()}) AS `{n}`" if n in present
-        else f"CAST(NULL AS {t.simpleString()}) AS `{n}`"
-        for n, t in TARGET_COLUMNS if n != KEY
-    ]
-    return df.selectExpr(*exprs)
-
-
-def _resolve_exprs() -> list[str]:
-    """The per-match aggregates of the fold, as SQL (one expression per column)."""
-    a = f"`{ARR}`"
-    out = [f"max_by(`{c}`, CASE WHEN `{c}` IS NOT NULL THEN {a} END) AS `{c}`" for c in MATCH_COLUMNS]
-    out += [f"sum(`{c}`) AS `{c}`" for c in TOTAL_COLUMNS]
-    first_non_null = "min_by(`{c}`, CASE WHEN `{c}` IS NOT NULL THEN {a} END)"
-    for cols, late in ((NEWEST_ODDS_COLUMNS, "NOT __late"), (OLDEST_ODDS_COLUMNS, "__late")):
-        out += [
-            f"coalesce(max_by(`{c}`, CASE WHEN `{c}` IS NOT NULL AND {late} THEN {a} END), "
-            f"{first_non_null.format(c=c, a=a)}) AS `{c}`"
-            for c in cols
-        ]
-    out.append(f"min({a}) AS __first")
-    return out
-
-
 def fold(base: DataFrame, deltas: Deltas) -> DataFrame:
     """The per-match table after applying every delta, in arrival order, to ``base``.
 
     Rows with a null ``MatchId`` (in the base or a delta) are left out; the caller
-    keeps them aside.  The plan shuffles the reduced rows once on ``MatchId``.  The wide
+    keeps them aside.  The reduced rows are aggregated by ``MatchId``.  The wide
     projections and aggregates are written as SQL expressions, so building the plan
     takes a few calls into the JVM rather than thousands.
     """
+    # Only stored rows and odds rows carry odds columns and a time, so only they can be late.
     base_rows = unique_state(base).withColumn(ARR, base_position())
-    stacked = (
-        _shape(base_rows)
-        .unionByName(_shape(deltas.bets))
-        .unionByName(_shape(deltas.match))
-        .unionByName(_shape(deltas.odds))
-        .where(F.col(KEY).isNotNull())
-    )
-
-    # Only stored rows and odds rows carry a ModifiedOn; the per-day maxima read them
-    # directly.  Over repeated stored keys the maximum equals that of the kept row.
-    times = (
-        validate_and_order(base).where(F.col(KEY).isNotNull())
-        .select(KEY, base_position().alias(ARR), "ModifiedOn")
-        .unionByName(deltas.odds.select(KEY, ARR, "ModifiedOn"))
-    )
-    flagged = flag_late_rows(stacked, times)
+    timed = _shape(base_rows).unionByName(_shape(deltas.odds)).where(F.col(KEY).isNotNull())
+    others = _shape(deltas.bets).unionByName(_shape(deltas.match)).where(F.col(KEY).isNotNull())
+    flagged = flag_late_rows(timed).unionByName(others.withColumn("__late", F.lit(False)))
 
     last_bets = deltas.bets_marks.agg(F.max(ARR)).scalar()
     merged = flagged.groupBy(KEY).agg(*[F.expr(e) for e in _resolve_exprs()])
@@ -307,7 +258,7 @@ def fold_objects(base: DataFrame, objects: DataFrame, bets: DataFrame, matches:
 def event_time_deltas(bets: DataFrame, matches: DataFrame, ticks: DataFrame) -> Deltas:
     """Whole-feed deltas applied as three objects: bets, then match results, then odds."""
     def at(p: int) -> Column:
-        return F.lit(p).cast("bigint")
+        return position(F.lit(p), F.lit(0))
 
     bred = R.reduce_bets_by_file(bets)
     bets_total = bred.per_file.groupBy(KEY).agg(

@@ -1,7 +1,7 @@
 """Queue notifications: parse, classify, check against the listing, and report.
 
 A queue delivery carries a JSON body announcing landed objects.  Instead of a loop
-over messages, the jobs treat deliveries as a table: ``from_json`` parses every body,
+over messages, the jobs treat deliveries as a table: every body is parsed as a variant,
 ``posexplode`` yields one row per record, and joins against the object listing and
 the rejected bets objects decide each record's fate.  Every record of a body is
 used, and a bad message fails alone.
@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matchfold.functions.objects import FEEDS, body_kind, decode_object_key, feed_route, parse_body
+from matchfold.functions.objects import FEEDS, body_kind, body_records, decode_object_key, feed_route
 from matchfold.plans.fold import ARR, positions
 
 DEAD_LETTER_AFTER = 3  # deliveries before a failing message is set aside
@@ -23,15 +23,19 @@ def _records(messages: DataFrame) -> DataFrame:
     kinds = messages.withColumn("__kind", body_kind("body"))
     with_records = (
         kinds.where(F.col("__kind") == "records")
-        .select("*", F.posexplode(parse_body("body").getField("Records")).alias("record_no", "__rec"))
+        .select("*", F.posexplode(body_records("body")).alias("record_no", "__rec"))
     )
+
+    def field(path: str) -> Column:
+        return F.try_variant_get("__rec", path, "string")
+
     return with_records.select(
         "message_id", "receive_count", "batch_id", "received_at",
         F.col("record_no").cast("int").alias("record_no"),
-        F.col("__rec.s3.bucket.name").alias("bucket"),
-        F.col("__rec.s3.object.key").alias("raw_key"),
-        F.col("__rec.eventTime").alias("event_time"),
-        F.col("__rec.eventName").alias("event_name"),
+        field("$.s3.bucket.name").alias("bucket"),
+        field("$.s3.object.key").alias("raw_key"),
+        field("$.eventTime").alias("event_time"),
+        field("$.eventName").alias("event_name"),
     )
 
 

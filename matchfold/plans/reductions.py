@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchfold.functions import betting as B
@@ -59,16 +59,14 @@ def settled_amounts(bets: DataFrame) -> DataFrame:
     })
 
 
-def drop_rejected_objects(per_object: DataFrame, bad_col: str = "__bad_rows") -> DataFrame:
-    """Keep the reduced rows of objects without a bad row, and drop ``bad_col``.
+def drop_rejected_objects(rows: DataFrame, bad_col: str = "__bad_rows") -> DataFrame:
+    """Keep the rows of objects without a bad row, and drop ``bad_col``.
 
-    The decision is a window over each object's reduced rows (an object is bounded in
-    size), so the plan reads the feed once; an aggregate plus anti-join would make
-    Spark plan, and scan, the feed a second time.
+    The few rejected objects are listed first and taken out by an anti-join, so the rows of
+    a large object stay where they are.
     """
-    decision = F.sum(bad_col).over(Window.partitionBy("file_key"))
-    return per_object.withColumn("__object_bad", decision).where(F.col("__object_bad") == 0).drop(
-        "__object_bad", bad_col)
+    rejected = rows.where(F.col(bad_col) > 0).select(F.col("file_key").alias("__rejected")).distinct()
+    return rows.join(rejected, F.col("file_key") == F.col("__rejected"), "left_anti").drop(bad_col)
 
 
 @dataclass
@@ -83,7 +81,7 @@ def reduce_bets_by_file(bets: DataFrame, materialize: bool = False) -> BetsReduc
     """Reduce the bets feed to one row per (object, match), rejecting bad objects whole.
 
     The aggregate keeps a bad-row count beside the sums, so the per-object decision is
-    taken from the reduced rows and the raw feed is scanned once.  With
+    taken from the reduced rows.  With
     ``materialize`` the reduced rows are checkpointed, so plans that use them several
     times (the fold reads them for deltas, decisions and the last accepted object) do
     not scan the feed again.

@@ -37,7 +37,7 @@ def accepted_settled_by(bets: DataFrame, keys: Sequence[str | Column], extra: Se
 
 
 def accepted_rows(bets: DataFrame) -> DataFrame:
-    """Kept settled rows of accepted objects, with the decision taken per object by a window."""
+    """Kept settled rows of accepted objects, without those of rejected objects."""
     return R.drop_rejected_objects(R.settled_amounts(bets), "__bad")
 
 
@@ -116,7 +116,7 @@ def score_corrections(matches: DataFrame) -> DataFrame:
 
 
 def team_pair_record(matches: DataFrame) -> DataFrame:
-    """Head-to-head record of every unordered pair of teams from each match's latest version."""
+    """Record of every unordered pair of teams from each match's latest version."""
     latest = R.match_latest(matches).where(
         F.col("HomeId").isNotNull() & F.col("AwayId").isNotNull()
         & F.col("FinalHomeScore").isNotNull() & F.col("FinalAwayScore").isNotNull()

@@ -43,9 +43,16 @@ def test_filters_reach_the_scan(spark, sf001, name, pushed):
     assert pushed in _plan(getattr(jobs, name)(spark, sf001))
 
 
-def test_bets_feed_is_scanned_once_per_rollup(spark, sf001):
-    plan = _plan(_rollup_plan(spark, sf001))
-    assert plan.count("bet_rows.parquet") == 1
+def test_no_task_gathers_a_whole_object(spark, sf001):
+    from matchfold.plans import reports
+    bets = jobs.Lake(spark, sf001).bets
+    for table in (R.bets_rollup(bets), R.bets_file_rollup(bets), reports.turnover_by_customer(bets), reports.accepted_rows(bets)):
+        assert "Window" not in _plan(table)
+
+
+def test_the_list_of_rejected_objects_reads_no_amount_but_the_checked_one(spark, sf001):
+    scans = [line for line in _plan(_rollup_plan(spark, sf001)).splitlines() if "bet_rows.parquet" in line]
+    assert len(scans) == 2 and sum("Actual_Stake" not in scan for scan in scans) == 1
 
 
 def test_additive_merge_joins_once(spark, sf001):

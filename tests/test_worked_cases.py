@@ -206,7 +206,7 @@ def test_schema_of_the_fold_is_the_target(spark):
     assert isinstance(table.schema["MatchId"].dataType, T.LongType)
 
 
-def test_positions_keep_exact_order_and_refuse_too_many_ties(spark):
+def test_positions_keep_exact_order_among_any_number_of_ties(spark):
     import datetime as dt
     from matchfold.plans.fold import ARR, positions
     at = dt.datetime(2026, 1, 5, 12, 0, 0)
@@ -214,9 +214,54 @@ def test_positions_keep_exact_order_and_refuse_too_many_ties(spark):
     df = spark.createDataFrame(rows, "file_key string, landed_at timestamp_ntz")
     got = [r.file_key for r in positions(df, "landed_at", ["file_key"]).orderBy(ARR).collect()]
     assert got == ["z", "k0000", "k0001", "k0002", "k0003", "k0004", "a"]
-    crowd = spark.createDataFrame([(f"k{i:05d}", at) for i in range(1025)], "file_key string, landed_at timestamp_ntz")
-    with pytest.raises(Exception):
-        positions(crowd, "landed_at", ["file_key"]).collect()
+    crowd = spark.createDataFrame([(f"k{i:05d}", at) for i in range(5000)], "file_key string, landed_at timestamp_ntz")
+    got = [r.file_key for r in positions(crowd, "landed_at", ["file_key"]).orderBy(ARR).collect()]
+    assert got == [f"k{i:05d}" for i in range(5000)]
+
+
+def test_many_objects_of_one_landing_time_are_all_applied(spark):
+    keys = [f"lake/bets/d/{i:05d}.parquet" for i in range(5000)]
+    rows = [bet(5, 1, 1.0, "0", file_key=k) for k in keys]
+    assert _fold(spark, [landed(k, 0) for k in keys], bets=rows)[5].TurnOver_SGD == 5000.0
+
+
+def test_a_dominant_object_counts_whole_or_not_at_all(spark):
+    from matchfold.plans.reductions import bets_rollup
+    large = [bet(i % 7, 2, 1.0, "0", file_key="lake/bets/d/large") for i in range(7000)]
+    small = [bet(3, 5, 1.0, "0", file_key="lake/bets/d/small")]
+    frame = spark.createDataFrame(large + small, BETS_SCHEMA)
+    assert {r.MatchId: r.TurnOver_SGD for r in bets_rollup(frame).collect()} == {i: 2000.0 + 5 * (i == 3) for i in range(7)}
+    spoiled = frame.unionByName(spark.createDataFrame([bet(1, 1, 1.0, "N/A", file_key="lake/bets/d/large")], BETS_SCHEMA))
+    assert {r.MatchId: r.TurnOver_SGD for r in bets_rollup(spoiled).collect()} == {3: 5.0}
+
+
+def test_message_bodies_are_parsed_strictly(spark):
+    from matchfold.plans.notifications import classify_notifications
+    record = '{"s3":{"bucket":{"name":"b"},"object":{"key":"lake/bets/d/a"}}}'
+    bodies = {  # made-up bodies, some damaged on purpose
+        '{"Records":[%s]}' % record: ["ok"],
+        '{"Records":[%s]} xyz' % record: ["fail"],
+        '{"Records":[%s]},{}' % record: ["fail"],
+        '{"Records":[%s,"x"]}' % record: ["ok", "fail"],
+        "{} x": ["fail"], "{'Records':[]}": ["fail"], "": ["fail"], "[]": ["fail"], "null": ["fail"],
+        "{}": ["skip"], '{"Records":[]}': ["skip"], '{"Records":5}': ["skip"],
+    }
+    rows = [(str(i), 1, 1, None, body) for i, body in enumerate(bodies)]
+    frame = spark.createDataFrame(rows, "message_id string, receive_count int, batch_id long, received_at timestamp_ntz, body string")
+    got = {}
+    for r in classify_notifications(frame).orderBy("message_id", "record_no").collect():
+        got.setdefault(int(r.message_id), []).append(r.status)
+    assert [got[i] for i in range(len(bodies))] == list(bodies.values())
+
+
+def test_merges_cast_to_stored_types_and_supply_a_missing_key(spark):
+    stored = spark.createDataFrame([(1, 10)], "k long, v long")
+    incoming = spark.createDataFrame([("1", "12", "n"), ("2", None, "m")], "k string, v string, w string")
+    out = merge.upsert_coalesce(stored, incoming, key="k")
+    assert out.dtypes == [("k", "bigint"), ("v", "bigint"), ("w", "string")]
+    assert sorted(map(tuple, out.collect())) == [(1, 12, "n"), (2, None, "m")]
+    keyless = merge.upsert_coalesce(stored.drop("k"), incoming.select("k"), key="k").collect()
+    assert sorted(map(tuple, keyless), key=str) == sorted([(10, None), (None, "1"), (None, "2")], key=str)
 
 
 def test_plain_decimal_amounts(spark):
