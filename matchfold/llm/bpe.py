@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from matchfold.llm.words import slice_hashes, text_groups
+from matchfold.llm.words import in_slices, slice_hashes, text_groups
 
 LETTER, NUMBER, OTHER, SPACES, LAST_SPACE, LAST_BLANK, SHORT_TAIL, LONG_TAIL, BREAK = range(9)
 """What a character means to the automaton: a letter, a number, another symbol, white
@@ -43,8 +43,8 @@ WHITE_SPACE = [*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x20
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 """The pattern whose matches are the pieces; the automaton finds the same ones."""
 
-CHUNK_CHARS = 800_000
-CACHED_PIECES = 250_000
+CHUNK_CHARS = 400_000
+CACHED_PIECES = 100_000
 
 
 def _next_state(state: int, symbol: int) -> tuple[int, bool]:
@@ -222,7 +222,7 @@ def encode(docs: DataFrame, ranks: str, text: str = "text", ids: str = "ids", en
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = Vocabulary.from_text(ranks)
-        for batch in batches:
+        for batch in in_slices(batches, text):
             texts = [t or "" for t in batch.column(text).to_pylist()]
             packed = [(e.tobytes(), np.cumsum(vocabulary.lengths[e]).astype(np.uint32).tobytes()) for e in vocabulary.encode(texts)]
             new = [pa.array([p[k] for p in packed], pa.binary()) for k in (0, 1)]
@@ -238,7 +238,7 @@ def decode(encoded: DataFrame, ranks: str, ids: str = "ids", ends: str = "ends",
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = Vocabulary.from_text(ranks)
-        for batch in batches:
+        for batch in in_slices(batches, ids):
             rows = zip(batch.column(ids).to_pylist(), batch.column(ends).to_pylist())
             texts = [vocabulary.decode(np.frombuffer(i or b"", np.uint32), np.frombuffer(e or b"", np.uint32).astype(np.int64)) for i, e in rows]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.binary())], names=[*batch.schema.names, out])

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from matchfold.llm.bpe import LETTER, character_kinds
-from matchfold.llm.words import text_groups
+from matchfold.llm.words import in_slices, text_groups
 
 SAMPLE_DOCUMENTS = 150
 """At most about so many labelled texts per language are learned from."""
@@ -105,17 +105,17 @@ class Parser:
         for _, text in samples:
             stream = self.stream(text)[0]
             moves = _suffix_automaton(stream.tolist())
-            table = np.full((len(moves), self.width), -1, np.int64)
+            table = np.full((len(moves), self.width), -1, np.int32)
             for state, own in enumerate(moves):
                 table[state, list(own)] = [2 * (t + size) for t in own.values()]
             root = np.where(table[0] >= 0, table[0], 2 * size) + 1  # a phrase ends, the next begins here
             table = np.where(table >= 0, table, root)
             table[:, PAD] = 2 * (np.arange(len(moves)) + size)
-            tables.append(table)
+            tables.append(table.astype(np.int32, copy=False))
             self.roots.append(size)
             size += len(moves)
             bits.append(np.log2(len(stream) + 2))
-        self.table = np.concatenate(tables).astype(np.int32).ravel()
+        self.table = np.concatenate(tables).ravel()
         self.bits = np.array(bits)
 
     def stream(self, text: str, gaps: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
@@ -169,7 +169,7 @@ def identify(docs: DataFrame, samples: tuple[tuple[str, str], ...], language: st
     schema = T.StructType([*docs.schema.fields, T.StructField(language, T.StringType()), T.StructField(score, T.DoubleType())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_slices(batches):
             found, scores = [], []
             for texts in text_groups([t or "" for t in batch.column("text").to_pylist()], CHUNK_CHARS):
                 if not samples:

@@ -28,7 +28,7 @@ from matchfold.llm.words import BASE, LOWER, find_words, mix, rows_of, slice_has
 SHINGLE_WORDS = 5
 MIN_PERCENT = 75
 COLLECTIONS = 12
-CELL_SHINGLES = 1_000_000
+CELL_SHINGLES = 500_000
 
 MULTIPLIERS = mix(np.arange(1, 2 * COLLECTIONS + 1, dtype=np.uint64)) | np.uint64(1)
 

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchfold.llm.bpe import Vocabulary
+from matchfold.llm.words import in_slices
 
 SEQUENCE_TOKENS = 2048
 END_TOKEN = 0
@@ -33,7 +34,7 @@ def token_pieces(docs: DataFrame, ranks: str, size: int = SEQUENCE_TOKENS) -> Da
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = Vocabulary.from_text(ranks)
-        for batch in batches:
+        for batch in in_slices(batches):
             texts = [t or "" for t in batch.column("text").to_pylist()]
             rows = []
             for doc, ids in zip(batch.column("doc_id").to_pylist(), vocabulary.encode(texts)):

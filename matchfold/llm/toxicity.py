@@ -24,6 +24,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from matchfold.llm.words import in_slices
+
 SAMPLE_DOCUMENTS = 16_000
 """At most about so many labelled texts are learned from."""
 STEMS = (4, 5, 6)
@@ -161,7 +163,7 @@ def score_texts(docs: DataFrame, lexicon: Lexicon, score: str = "score") -> Data
     schema = T.StructType([*docs.schema.fields, T.StructField(score, T.DoubleType())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_slices(batches):
             x = np.array([density(t or "", lexicon.weights, lexicon.exceptions) for t in batch.column("text").to_pylist()])
             scores = 1 / (1 + np.exp(-np.clip(lexicon.slope * x + lexicon.offset, -30, 30)))
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(scores, pa.float64())], names=[*batch.schema.names, score])

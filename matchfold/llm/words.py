@@ -7,14 +7,16 @@ wide and depend on the content alone.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 CHUNK_BYTES = 1_000_000
+SLICE_BYTES = 3_000_000
 BASE = 0x9E3779B97F4A7C15
 """Odd multiplier of the rolling hash (the golden ratio in 64 bits)."""
 
@@ -86,6 +88,23 @@ def texts_in_chunks(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndar
         row = stop
 
 
+def in_slices(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
+    """The batches cut into runs of rows with a few megabytes of text.
+
+    Spark sizes its batches by rows; working on a slice at a time bounds the memory that a
+    Python worker needs besides the batch itself.
+    """
+    for batch in batches:
+        sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
+        ends = np.cumsum(sizes)
+        row = 0
+        while row < len(batch):
+            held = ends[row - 1] if row else 0
+            stop = max(row + 1, int(np.searchsorted(ends, held + SLICE_BYTES, "right")))
+            yield batch.slice(row, stop - row)
+            row = stop
+
+
 def text_groups(texts: list[str], size: int) -> Iterator[list[str]]:
     """Runs of texts of about ``size`` characters together; a longer text comes alone."""
     start, held = 0, 0
