@@ -27,6 +27,8 @@ GRAM = 4
 SHARED = MIN_WORDS - SPACING + 1
 REACH = MIN_WORDS - SHARED
 """Words looked at beyond the shared ones, on either side."""
+COMMON_SUFFIXES = 10_000
+"""Shared words that begin more suffixes than this are looked up by broadcast, not by a shuffle."""
 
 PAIRS = "doc_id long, start int, other_id long, other_start int, words int"
 SUFFIXES = "shared long, right binary, left binary, doc_id long, at int"
@@ -160,8 +162,11 @@ def matching_pairs(docs: DataFrame) -> DataFrame:
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id IS NOT NULL")
     selected = texts.mapInArrow(_select, "doc_id long, at array<int>, shared array<long>").checkpoint()
     suffixes = selected.select("doc_id", F.explode(F.arrays_zip("at", "shared")).alias("s")).select("doc_id", "s.at", "s.shared")
-    repeated = suffixes.groupBy("shared").agg(F.count("*").alias("n")).where("n > 1").select("shared")
-    spots = suffixes.join(repeated, "shared").groupBy(F.col("doc_id").alias("of")).agg(F.array_sort(F.collect_set("at")).alias("spots")).checkpoint()
+    repeated = suffixes.groupBy("shared").agg(F.count("*").alias("n")).where("n > 1").checkpoint()
+    common = repeated.where(F.col("n") > COMMON_SUFFIXES).select("shared")
+    others = repeated.where(F.col("n") <= COMMON_SUFFIXES).select("shared")
+    found = suffixes.join(broadcast_if_small(common, 8), "shared").unionByName(suffixes.join(others, "shared"))
+    spots = found.groupBy(F.col("doc_id").alias("of")).agg(F.array_sort(F.collect_set("at")).alias("spots")).checkpoint()
     context = texts.join(broadcast_if_small(spots, 4 * F.size("spots") + 40), F.col("doc_id") == F.col("of"))
     context = context.select("doc_id", "text", "spots").mapInArrow(_with_context, SUFFIXES).checkpoint()
     ordered = context.repartitionByRange(*ORDER).sortWithinPartitions(*ORDER)
