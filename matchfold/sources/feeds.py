@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import logging
 import re
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -12,6 +16,8 @@ from pyspark.sql import types as T
 from matchfold.functions.objects import feed_route
 from matchfold.plans.reductions import BETS_REQUIRED, MATCH_REQUIRED, ODDS_REQUIRED
 
+log = logging.getLogger(__name__)
+
 # Columns each feed's reduction reads, by route name.
 REQUIRED_COLUMNS = {
     "bets": BETS_REQUIRED,
@@ -109,31 +115,32 @@ def _escape(text: str) -> str:
 
 
 def read_feed_objects(spark: SparkSession, lake_root: str, feed: str, prefix: str = "*") -> DataFrame:
-    """Every object of one feed from a ``<root>/<prefix>/<feed>/day=<label>/<name>`` layout.
+    """Every object of one feed from a ``<root>/<prefix>/<feed>/`` folder, at any depth.
 
     Each row gets ``file_key`` (its object key relative to the root, from the file's
-    metadata) and ``day`` (the label, as text), like the consolidated feed tables, so the
-    same jobs run over a lake folder.  Objects are read in one scan; use ``scan_object``
+    metadata) and ``day`` (the label of its ``day=`` folder, as text; empty without one),
+    like the consolidated feed tables, so the same jobs run over a lake folder.  Objects are read in one scan; use ``scan_object``
     to check one object's columns before trusting it.
     """
     root = lake_root.rstrip("/")
-    pattern = f"{root}/{prefix}/{feed}/day=*/*"
-    df = spark.read.option("recursiveFileLookup", "false").parquet(pattern)
+    df = spark.read.option("recursiveFileLookup", "true").parquet(f"{root}/{prefix}/{feed}")
     key = object_key_of(F.col("_metadata.file_path"), root)
     day = F.regexp_extract(key, r"/day=([^/]*)/", 1)
     cols = [c for c in df.columns if c not in ("file_key", "day")]
     return df.select(*cols, key.alias("file_key"), day.alias("day"))
 
 
-def list_landed_objects(spark: SparkSession, lake_root: str, bucket: str = "", pattern: str = "*/*/day=*/*") -> DataFrame:
+def list_landed_objects(spark: SparkSession, lake_root: str, bucket: str = "", prefix: str = "") -> DataFrame:
     """The object listing of a lake folder: file_key, bucket, size_bytes, landed_at, etag.
 
+    Objects are found at any depth; ``prefix`` names a folder to keep to.
+
     Read through the ``binaryFile`` source selecting file metadata only, so object
     contents are never read (a corrupt object still lists).  ``landed_at`` is the
     file's modification time; ``etag`` is not known from a file system and is null.
     """
     root = lake_root.rstrip("/")
-    files = spark.read.format("binaryFile").load(f"{root}/{pattern}")
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(f"{root}/{prefix}".rstrip("/"))
     return files.select(
         object_key_of(F.col("path"), root).alias("file_key"),
         F.lit(bucket).alias("bucket"),
@@ -151,12 +158,19 @@ def _literal_path(path: str) -> str:
     return "".join("\\" + ch if ch in _GLOB_CHARS else ch for ch in path)
 
 
+FAULT_SCHEMA = "file_key string, reason string"
+FOOTER_READS = 8
+
+
 class ObjectReader:
     """Reads exactly the named objects of one feed from a lake folder.
 
     Streaming jobs hand it the keys of one micro-batch (bounded by the per-trigger cap),
-    so each trigger reads its own objects instead of scanning the whole feed.  The
-    schema is fixed up front (given, or taken from the feed's files once), so a batch
+    so each trigger reads its own objects instead of scanning the whole feed.  An object
+    that is missing, isn't Parquet or lacks a required column gives no rows; ``faults``
+    names it, and the others are read as usual.
+
+    The schema is fixed up front (given, or taken from the feed's files once), so a batch
     without objects of this feed still yields a typed empty frame.
     """
 
@@ -166,17 +180,48 @@ class ObjectReader:
         self.root = lake_root.rstrip("/")
         self.feed = feed
         if schema is None:
-            schema = spark.read.parquet(f"{self.root}/{prefix}/{feed}/day=*/*").schema
+            schema = read_feed_objects(spark, self.root, feed, prefix).schema
         self.schema = T.StructType([f for f in schema.fields if f.name not in ("file_key", "day")])
+        self._checked: dict[str, str | None] = {}
+
+    def _names(self, keys: DataFrame) -> list[str]:
+        mine = keys.select("file_key").where(feed_route("file_key") == F.lit(self.feed)).distinct()
+        return sorted(r[0] for r in mine.collect() if r[0])
+
+    def _fault(self, name: str) -> str | None:
+        """Why an object can't be used, judged by its footer; None if it can."""
+        try:
+            scan_object(self.spark, _literal_path(f"{self.root}/{name}"), self.feed)
+        except Py4JJavaError as error:
+            reason = error.java_exception.getMessage()
+        except (PySparkException, ValueError) as error:
+            reason = str(error)
+        else:
+            return None
+        reason = (reason or "unreadable").partition("\n")[0]
+        log.warning("%s is set aside: %s", name, reason)
+        return reason
+
+    def faults(self, keys: DataFrame) -> DataFrame:
+        """The named objects of this feed that can't be used: ``file_key`` and ``reason``.
+
+        Every call looks at the objects again, so one that has been mended is accepted.
+        """
+        names = self._names(keys)
+        with ThreadPoolExecutor(FOOTER_READS) as pool:
+            self._checked = dict(zip(names, pool.map(self._fault, names)))
+        return self.spark.createDataFrame([(n, r) for n, r in self._checked.items() if r is not None], FAULT_SCHEMA)
 
     def empty(self) -> DataFrame:
         fields = self.schema.fields + [T.StructField("file_key", T.StringType()), T.StructField("day", T.StringType())]
         return self.spark.createDataFrame([], T.StructType(fields))
 
     def read(self, keys: DataFrame) -> DataFrame:
-        """Rows of the objects whose ``file_key`` is in ``keys``, with file_key and day."""
-        mine = keys.select("file_key").where(feed_route("file_key") == F.lit(self.feed)).distinct()
-        names = sorted({r[0] for r in mine.collect() if r[0]})
+        """Rows of the usable objects whose ``file_key`` is in ``keys``, with file_key and day."""
+        names = self._names(keys)
+        if not self._checked.keys() >= set(names):
+            self.faults(keys)
+        names = [n for n in names if self._checked[n] is None]
         if not names:
             return self.empty()
         paths = [_literal_path(f"{self.root}/{name}") for name in names]
