@@ -20,7 +20,7 @@ from matchfold.operators.schema import validate_and_order as check_schema
 from matchfold.plans import apply as apply_plan
 from matchfold.plans import fold as fold_plan
 from matchfold.plans import notifications as N
-from matchfold.plans import quality, reports, serve
+from matchfold.plans import bet_checks, markets, quality, reports, results, serve
 from matchfold.plans import reductions as R
 from matchfold.sources import feeds
 from matchfold.sources.snapshots import load_state_or_empty as _load_state
@@ -684,3 +684,50 @@ def apply_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     result, _ = apply_plan.apply_object(spark, scratch_root(spark, "apply-feed"), lake.state, first.route,
                                         lake.table(table), first.file_key)
     return result
+
+
+# ---------------------------------------------------------------- markets, results and open bets
+
+
+def odds_market_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Opening and closing quote per match and market."""
+    return markets.odds_market_summary(Lake(spark, tables_dir).ticks)
+
+
+def market_suspensions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When each market was suspended and when real prices returned."""
+    return markets.market_suspensions(Lake(spark, tables_dir).ticks)
+
+
+def prices_at_bet_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every settled bet with the prices that stood when it was placed."""
+    lake = Lake(spark, tables_dir)
+    return markets.prices_at_bet_time(lake.bets, lake.ticks)
+
+
+def opening_price_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How well opening two-way prices foretold results, per sport and price band."""
+    lake = Lake(spark, tables_dir)
+    return markets.opening_price_backtest(lake.ticks, lake.matches)
+
+
+def match_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The periods during which each state of a match was the published one."""
+    return results.match_history(Lake(spark, tables_dir).matches)
+
+
+def team_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Strength of every team, where beating a strong team counts for more."""
+    return results.team_ratings(Lake(spark, tables_dir).matches)
+
+
+def double_counted_bets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much each match's totals overstate through repeated and restated bets."""
+    lake = Lake(spark, tables_dir)
+    return bet_checks.double_counted_bets(lake.bets, lake.objects)
+
+
+def unsettled_bets_on_finished_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Finished matches with bets that the feed never settled."""
+    lake = Lake(spark, tables_dir)
+    return bet_checks.unsettled_bets_on_finished_matches(lake.bets, lake.matches)
