@@ -10,7 +10,9 @@ from matchfold.plans import reductions as R
 from matchfold.sources.snapshots import reliable_checkpoint
 
 PASSED_ON = 0.85
-"""Share of a team's rating that goes to the teams it lost to."""
+"""Share of a team's strength that goes to the teams it lost to."""
+PASSES = 4
+"""Times that strength is passed on between two checkpoints."""
 
 
 def match_history(matches: DataFrame) -> DataFrame:
@@ -30,9 +32,10 @@ def match_history(matches: DataFrame) -> DataFrame:
 def team_ratings(matches: DataFrame, precision: float = 1e-10) -> DataFrame:
     """Played, won and lost matches of every team, and its rating; all ratings sum to 1.
 
-    Each team passes most of its rating on to the teams it lost to, by their shares of its
-    losses; unbeaten teams pass it on to all.  This is repeated until no rating changes by
-    more than ``precision`` of itself.
+    Each team passes most of its strength on to the teams it lost to, by their shares of its
+    losses, beside an equal amount that every team has.  This is repeated until no strength
+    changes by more than ``precision`` of itself.  Ratings are shares of all strength, which
+    is as if unbeaten teams passed theirs on to all.
     """
     latest = R.match_latest(matches).where("HomeId <> AwayId AND FinalHomeScore IS NOT NULL AND FinalAwayScore IS NOT NULL")
     margin = F.col("FinalHomeScore") - F.col("FinalAwayScore")
@@ -45,17 +48,18 @@ def team_ratings(matches: DataFrame, precision: float = 1e-10) -> DataFrame:
         F.count(F.when(F.col("margin") > 0, 1)).alias("wins"),
         F.count(F.when(F.col("margin") < 0, 1)).alias("losses"),
     ))
-    teams = pairs.groupBy("TeamId").agg(*[F.sum(c).alias(c) for c in ("played", "wins", "losses")])
-    n = teams.count()
-    lost = pairs.where("losses > 0").select("TeamId", "rival", F.col("losses").alias("lost"))
-    unbeaten = F.sum(F.when(F.col("losses") == 0, F.col("rating")).otherwise(0.0))
-    ratings = reliable_checkpoint(teams.withColumn("rating", F.lit(1.0) / n if n else F.lit(0.0)))
-    change, shared = 1.0, ratings.agg(unbeaten).first()[0]
-    while n and change > precision:
-        passed = lost.join(ratings, "TeamId").groupBy(F.col("rival").alias("TeamId")).agg(
-            F.sum(F.col("rating") * F.col("lost") / F.col("losses")).alias("gained"))
-        rating = (1 - PASSED_ON + PASSED_ON * shared) / n + PASSED_ON * F.coalesce("gained", F.lit(0.0))
-        ratings = reliable_checkpoint(ratings.join(passed, "TeamId", "left").select(
-            "TeamId", "played", "wins", "losses", F.col("rating").alias("before"), rating.alias("rating")))
-        change, shared = ratings.agg(F.max(F.abs(F.col("rating") - F.col("before")) / F.col("rating")), unbeaten).first()
-    return ratings.select("TeamId", "played", "wins", "losses", "rating")
+    teams = reliable_checkpoint(pairs.groupBy("TeamId").agg(*[F.sum(c).alias(c) for c in ("played", "wins", "losses")]))
+    share = PASSED_ON * F.col("lost") / F.col("losses")
+    lost = reliable_checkpoint(pairs.where("losses > 0").select("TeamId", "rival", F.col("losses").alias("lost"))
+                               .join(teams, "TeamId").select("TeamId", "rival", share.alias("share")))
+    equal = teams.select("TeamId", F.lit(1.0).alias("strength"))
+    strengths, change = equal, 1.0
+    while change > precision:
+        before = strengths.withColumnRenamed("strength", "before")
+        for _ in range(PASSES):
+            passed = lost.join(strengths, "TeamId").select(F.col("rival").alias("TeamId"), (F.col("strength") * F.col("share")).alias("strength"))
+            strengths = passed.unionByName(equal).groupBy("TeamId").agg(F.sum("strength").alias("strength"))
+        strengths = reliable_checkpoint(strengths)
+        change = strengths.join(before, "TeamId").agg(F.max(1 - F.col("before") / F.col("strength"))).first()[0] or 0.0
+    total = strengths.agg(F.sum("strength")).first()[0]
+    return teams.join(strengths, "TeamId").select("TeamId", "played", "wins", "losses", (F.col("strength") / F.lit(total)).alias("rating"))
