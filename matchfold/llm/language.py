@@ -100,22 +100,21 @@ class Parser:
             if len(upper := chr(letter).upper()) == 1:
                 self.symbol[ord(upper)] = PAD + 1 + i
         self.width = PAD + 1 + len(letters)
-        tables, self.roots, size = [], [], 0
-        bits = []
-        for _, text in samples:
-            stream = self.stream(text)[0]
+        self.roots, size, bits = [], 0, []
+        streams = [self.stream(text)[0] for _, text in samples]
+        table = np.empty((sum(2 * len(s) + 1 for s in streams), self.width), np.int32)  # an automaton has no more states
+        for stream in streams:
             moves = _suffix_automaton(stream.tolist())
-            table = np.full((len(moves), self.width), -1, np.int32)
-            for state, own in enumerate(moves):
+            root = np.full(self.width, 2 * size + 1)  # a phrase ends, the next begins here
+            root[list(moves[0])] = [2 * (t + size) + 1 for t in moves[0].values()]
+            table[size : size + len(moves)] = root
+            for state, own in enumerate(moves, size):
                 table[state, list(own)] = [2 * (t + size) for t in own.values()]
-            root = np.where(table[0] >= 0, table[0], 2 * size) + 1  # a phrase ends, the next begins here
-            table = np.where(table >= 0, table, root)
-            table[:, PAD] = 2 * (np.arange(len(moves)) + size)
-            tables.append(table.astype(np.int32, copy=False))
+            table[size : size + len(moves), PAD] = 2 * np.arange(size, size + len(moves))
             self.roots.append(size)
             size += len(moves)
             bits.append(np.log2(len(stream) + 2))
-        self.table = np.concatenate(tables).ravel()
+        self.table = table[:size].ravel()
         self.bits = np.array(bits)
 
     def stream(self, text: str, gaps: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
