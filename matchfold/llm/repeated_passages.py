@@ -1,11 +1,13 @@
-"""Long passages that stand in more than one place, found with a sparse suffix array.
-
-Only suffixes at minimiser positions are kept: in every 25 words, the position whose next
-four words have the smallest hash.  Equal passages select equal positions, and every passage
-of 50 words has one with at least 26 of its words to the right.  Suffixes that share those 26
-words with another are sorted over all partitions, each is compared with its neighbours, and
-matches are extended to the right and to the left.  A match of 50 words or more is a repeat;
-matches at successive positions join up to whole passages.
+"""Long passages that stand in more than one place, word for word.
+
+Every window of 50 words belongs to its first minimiser: of its first 25 positions, the one
+whose next four words have the smallest hash.  Equal windows have equal minimisers, with at
+least 26 words to the right.  The windows of one minimiser follow each other and form a span.
+
+Spans that share those 26 words with another are compared as a whole first.  Equal spans
+hold the same windows, so all but the earliest are copies.  Where unlike spans share the 26
+words, the windows of the earliest span of each kind are compared one by one.  So every
+window of 50 words finds its earliest place, whatever stands around it elsewhere.
 """
 
 from __future__ import annotations
@@ -25,14 +27,8 @@ MIN_WORDS = 50
 SPACING = 25
 GRAM = 4
 SHARED = MIN_WORDS - SPACING + 1
-REACH = MIN_WORDS - SHARED
-"""Words looked at beyond the shared ones, on either side."""
-COMMON_SUFFIXES = 10_000
-"""Shared words that begin more suffixes than this are looked up by broadcast, not by a shuffle."""
-
-PAIRS = "doc_id long, start int, other_id long, other_start int, words int"
-SUFFIXES = "shared long, right binary, left binary, doc_id long, at int"
-ORDER = ["shared", "right", "doc_id", "at"]
+COMMON = 10_000
+"""Hashes that stand in more rows than this are looked up by broadcast, not by a shuffle."""
 
 
 def _sliding(values: np.ndarray, size: int, pick: np.ufunc) -> np.ndarray:
@@ -45,17 +41,23 @@ def _sliding(values: np.ndarray, size: int, pick: np.ufunc) -> np.ndarray:
     return out
 
 
-def suffix_positions(hashes: np.ndarray, first: np.ndarray) -> np.ndarray:
-    """The minimiser positions of all texts that have ``SHARED`` words to the right."""
+def window_spans(hashes: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The minimisers of all texts, and where the words of their windows start and stop."""
+    row = rows_of(first)
+    begins = np.flatnonzero(row[: 1 - MIN_WORDS] == row[MIN_WORDS - 1 :]) if len(row) >= MIN_WORDS else np.empty(0, np.int64)
+    if not len(begins):
+        return begins, begins, begins
     grams = windows(hashes, GRAM)
-    if len(grams) < SPACING:
-        return np.empty(0, np.int64)
     least = _sliding(grams, SPACING, np.minimum)
-    row = rows_of(first)
-    least[row[: len(least)] != row[SPACING + GRAM - 2 :][: len(least)]] = 0  # reaches into the next text
     edge = np.zeros(SPACING - 1, np.uint64)
     selected = np.flatnonzero(_sliding(np.concatenate([edge, least, edge]), SPACING, np.maximum) == grams)
-    return selected[selected + SHARED <= first[1:][row[selected]]]
+    at = np.searchsorted(selected, begins)
+    wrong = np.flatnonzero(grams[selected[at]] != least[begins])
+    while len(wrong):
+        at[wrong] += 1
+        wrong = wrong[grams[selected[at[wrong]]] != least[begins[wrong]]]
+    heads = np.flatnonzero(np.append(True, at[1:] != at[:-1]))
+    return selected[at[heads]], begins[heads], begins[np.append(heads[1:], len(begins)) - 1] + MIN_WORDS
 
 
 def _select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -63,133 +65,95 @@ def _select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for start, data, begin in texts_in_chunks(batch.column("text")):
             words = find_words(LOWER[data], begin)
             hashes = words.hashes()
-            at = suffix_positions(hashes, words.first)
-            row = rows_of(words.first)[at]
+            at, begins, stops = window_spans(hashes, words.first)
+            offset = words.first[rows_of(words.first)[at]]
             ends = pa.array(np.searchsorted(at, words.first).astype(np.int32))
+            columns = [
+                (begins - offset).astype(np.int32),
+                (stops - offset).astype(np.int32),
+                slice_hashes(hashes, at, at + SHARED).view(np.int64),
+                slice_hashes(hashes, begins, stops).view(np.int64),
+            ]
             yield pa.RecordBatch.from_arrays(
-                [
-                    batch.column("doc_id").slice(start, len(begin) - 1),
-                    pa.ListArray.from_arrays(ends, pa.array((at - words.first[row]).astype(np.int32))),
-                    pa.ListArray.from_arrays(ends, pa.array(slice_hashes(hashes, at, at + SHARED).view(np.int64))),
-                ],
-                names=["doc_id", "at", "shared"],
+                [batch.column("doc_id").slice(start, len(begin) - 1), *[pa.ListArray.from_arrays(ends, pa.array(c)) for c in columns]],
+                names=["doc_id", "start", "stop", "shared", "span"],
             )
 
 
-def _with_context(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A row for each suffix: its shared words' hash and short hashes of the words around them."""
-    reach = np.arange(REACH)
+def _unfold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A row for each window of the listed spans."""
     for batch in batches:
         for start, data, begin in texts_in_chunks(batch.column("text")):
             n = len(begin) - 1
             words = find_words(LOWER[data], begin)
             hashes, first = words.hashes(), words.first
-            spots = batch.column("spots").slice(start, n)
-            row = np.repeat(np.arange(n), spots.value_lengths().to_numpy())
-            at = spots.flatten().to_numpy() + first[row]
-            fits = at + SHARED <= first[row + 1]  # rows can repeat a doc_id with another text
-            row, at = row[fits], at[fits]
-            short = np.append((hashes >> np.uint64(48)).astype(np.uint16) | np.uint16(1), np.uint16(0))  # 0: no word there
-            right, left = at[:, None] + SHARED + reach, at[:, None] - 1 - reach
-            right = short[np.where(right < first[row + 1][:, None], right, len(hashes))]
-            left = short[np.where(left >= first[row][:, None], left, len(hashes))]
-            packed = [pa.FixedSizeBinaryArray.from_buffers(pa.binary(2 * REACH), len(at), [None, pa.py_buffer(np.ascontiguousarray(x))]) for x in (right, left)]
+            spans = batch.column("spans").slice(start, n)
+            row = np.repeat(np.arange(n), spans.value_lengths().to_numpy())
+            fields = spans.flatten()
+            begins, stops, span, copied = (fields.field(c).to_numpy(zero_copy_only=False) for c in ("start", "stop", "span", "copied"))
+            begins, stops = begins + first[row], stops + first[row]
+            fits = stops <= first[row + 1]  # rows can repeat a doc_id with another text
+            fits[fits] = slice_hashes(hashes, begins[fits], stops[fits]).view(np.int64) == span[fits]
+            row, begins, stops, copied = row[fits], begins[fits], stops[fits], copied[fits]
+            sizes = stops - begins - MIN_WORDS + 1
+            row, copied = np.repeat(row, sizes), np.repeat(copied, sizes)
+            at = np.arange(sizes.sum()) + np.repeat(begins - np.cumsum(sizes) + sizes, sizes)
             yield pa.RecordBatch.from_arrays(
                 [
-                    pa.array(slice_hashes(hashes, at, at + SHARED).view(np.int64)),
-                    *[p.cast(pa.binary()) for p in packed],
+                    pa.array(slice_hashes(hashes, at, at + MIN_WORDS).view(np.int64)),
                     batch.column("doc_id").slice(start, n).take(pa.array(row)),
                     pa.array((at - first[row]).astype(np.int32)),
+                    pa.array(copied),
                 ],
-                names=["shared", "right", "left", "doc_id", "at"],
+                names=["window", "doc_id", "start", "copied"],
             )
 
 
-def _neighbours(rows: pa.Table) -> pa.Table:
-    """Matches of ``MIN_WORDS`` or more between rows that follow each other in a sorted table."""
-
-    def context(name: str) -> np.ndarray:
-        return np.frombuffer(b"".join(rows.column(name).to_pylist()), np.uint16).reshape(-1, REACH)
-
-    def extension(name: str) -> np.ndarray:
-        own = context(name)
-        equal = (own[1:] == own[:-1]) & (own[1:] != 0)
-        return np.where(equal.all(axis=1), REACH, equal.argmin(axis=1))
+def _look_up(rows: DataFrame, counted: DataFrame, key: str) -> DataFrame:
+    """Join checkpointed rows with one row for each key, whose ``n`` says how many rows have it."""
+    common = broadcast_if_small(counted.where(F.col("n") > COMMON), 64)
+    others = rows.join(common.select(key), key, "left_anti").join(counted.where(F.col("n") <= COMMON), key)
+    return rows.join(common, key).unionByName(others)
 
-    shared, doc, at = (rows.column(c).to_numpy() for c in ("shared", "doc_id", "at"))
-    right, left = extension("right"), extension("left")
-    hit = np.flatnonzero((shared[1:] == shared[:-1]) & (SHARED + right + left >= MIN_WORDS))
-    swap = (doc[hit] > doc[hit + 1]) | ((doc[hit] == doc[hit + 1]) & (at[hit] > at[hit + 1]))
-    one, two = np.where(swap, hit, hit + 1), np.where(swap, hit + 1, hit)
-    columns = [doc[one], at[one] - left[hit], doc[two], at[two] - left[hit], SHARED + right[hit] + left[hit]]
-    kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int32(), pa.int32()]
-    return pa.table([pa.array(c.astype(k.to_pandas_dtype())) for c, k in zip(columns, kinds)], names=["doc_id", "start", "other_id", "other_start", "words"])
 
+def repeated_spans(docs: DataFrame) -> DataFrame:
+    """All windows of 50 words that stand in several places, those of one minimiser together.
 
-def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Matches within a sorted partition, and its first and last rows in the column ``edge``."""
-    last = None
-    edge_type = None
-
-    def out(pairs: pa.Table | None, edge: pa.Table | None) -> Iterator[pa.RecordBatch]:
-        n = len(pairs) if pairs is not None else len(edge)
-        columns = {c: pairs.column(c) if pairs is not None else pa.nulls(n, k) for c, k in
-                   zip(["doc_id", "start", "other_id", "other_start", "words"], [pa.int64(), pa.int32(), pa.int64(), pa.int32(), pa.int32()])}
-        columns["edge"] = pa.nulls(n, edge_type) if edge is None else edge.to_struct_array()
-        yield from pa.table(columns).combine_chunks().to_batches()
-
-    for batch in batches:
-        if not len(batch):
-            continue
-        rows = pa.Table.from_batches([batch])
-        edge_type = pa.struct(list(batch.schema))
-        if last is None:
-            yield from out(None, rows.slice(0, 1))
-        else:
-            rows = pa.concat_tables([last, rows])
-        yield from out(_neighbours(rows), None)
-        last = rows.slice(len(rows) - 1)
-    if last is not None:
-        yield from out(None, last)
-
-
-def matching_pairs(docs: DataFrame) -> DataFrame:
-    """Matches between neighbours in the sorted suffixes, the later place first.
-
-    Positions count words from 0; ``other_id`` and ``other_start`` name the earlier place,
+    ``start`` and ``stop`` count words from 0.  ``first`` marks the earliest place of a window,
     by ``doc_id`` and then by position.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id IS NOT NULL")
-    selected = texts.mapInArrow(_select, "doc_id long, at array<int>, shared array<long>").checkpoint()
-    suffixes = selected.select("doc_id", F.explode(F.arrays_zip("at", "shared")).alias("s")).select("doc_id", "s.at", "s.shared")
-    repeated = suffixes.groupBy("shared").agg(F.count("*").alias("n")).where("n > 1").checkpoint()
-    common = repeated.where(F.col("n") > COMMON_SUFFIXES).select("shared")
-    others = repeated.where(F.col("n") <= COMMON_SUFFIXES).select("shared")
-    found = suffixes.join(broadcast_if_small(common, 8), "shared").unionByName(suffixes.join(others, "shared"))
-    spots = found.groupBy(F.col("doc_id").alias("of")).agg(F.array_sort(F.collect_set("at")).alias("spots")).checkpoint()
-    context = texts.join(broadcast_if_small(spots, 4 * F.size("spots") + 40), F.col("doc_id") == F.col("of"))
-    context = context.select("doc_id", "text", "spots").mapInArrow(_with_context, SUFFIXES).checkpoint()
-    ordered = context.repartitionByRange(*ORDER).sortWithinPartitions(*ORDER)
-    compared = ordered.mapInArrow(_compare, f"{PAIRS}, edge struct<{SUFFIXES.replace(' ', ':').replace(',:', ',')}>").checkpoint()
-    # Two rows of each partition are left to compare with those of the next one.
-    edges = compared.where("edge IS NOT NULL").select("edge.*").coalesce(1).sortWithinPartitions(*ORDER)
-    across = edges.mapInArrow(_compare, compared.schema)
-    return compared.unionByName(across).where("edge IS NULL").drop("edge").distinct()
+    selected = texts.mapInArrow(_select, "doc_id long, start array<int>, stop array<int>, shared array<long>, span array<long>").checkpoint()
+    spans = selected.select("doc_id", F.inline(F.arrays_zip("start", "stop", "shared", "span")))
+    shared = spans.groupBy("shared").agg(F.count("*").alias("n"), (F.min("span") != F.max("span")).alias("varied")).where("n > 1").checkpoint()
+    found = _look_up(spans, shared, "shared").select("doc_id", "start", "stop", "span", "varied").checkpoint()
+
+    place = F.struct("doc_id", "start")
+    kinds = found.groupBy("span", "varied").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "start", "stop")).alias("head")).checkpoint()
+    copied = kinds.where("n > 1").select("span", "n", F.struct("head.doc_id", "head.start").alias("earliest"))
+    alike = _look_up(found, copied, "span").withColumn("first", place == F.col("earliest"))
+    alike = alike.where("NOT (first AND varied)").select("doc_id", "start", "stop", "first")
+
+    heads = kinds.where("varied").select(F.col("head.doc_id").alias("of"), F.struct("head.start", "head.stop", "span", (F.col("n") > 1).alias("copied")).alias("span"))
+    heads = heads.groupBy("of").agg(F.collect_list("span").alias("spans")).checkpoint()
+    unfolded = texts.join(broadcast_if_small(heads, 24 * F.size("spans") + 40), F.col("doc_id") == F.col("of")).select("doc_id", "text", "spans")
+    unfolded = unfolded.mapInArrow(_unfold, "window long, doc_id long, start int, copied boolean").checkpoint()
+    earliest = unfolded.groupBy("window").agg(F.count("*").alias("n"), F.bool_or("copied").alias("again"), F.min(place).alias("earliest"))
+    earliest = earliest.where("n > 1 OR again").drop("again").checkpoint()
+    single = _look_up(unfolded, earliest, "window").select("doc_id", "start", (F.col("start") + MIN_WORDS).alias("stop"), (place == F.col("earliest")).alias("first"))
+    return alike.unionByName(single)
 
 
 def repeated_passages(docs: DataFrame) -> DataFrame:
     """Every repeated passage: ``doc_id``, ``start`` and ``stop`` in words, ``words``, ``first``.
 
-    ``first`` marks places that an equal passage elsewhere is a later copy of; the others are
-    the copies, so removing them leaves every passage in one place.  Words are compared in
-    lower case (A-Z).  A document without repeats, a null text and a row without a ``doc_id``
-    have no row.
+    ``first`` marks the earliest place of the 50-word windows in a passage; the others are
+    copies, so removing them leaves every passage in one place.  A first passage and a copy
+    can overlap by fewer than 50 words.  Words are compared in lower case (A-Z).  A document
+    without repeats, a null text and a row without a ``doc_id`` have no row.
     """
-    pairs = matching_pairs(docs).checkpoint()
-    spans = pairs.select("doc_id", "start", (F.col("start") + F.col("words")).alias("stop"), F.lit(False).alias("first")).unionByName(
-        pairs.select(F.col("other_id").alias("doc_id"), F.col("other_start").alias("start"), (F.col("other_start") + F.col("words")).alias("stop"), F.lit(True).alias("first"))
-    )
-    own = Window.partitionBy("doc_id", "first").orderBy("start", "stop")  # at most two rows per suffix of a document
+    spans = repeated_spans(docs)
+    own = Window.partitionBy("doc_id", "first").orderBy("start", "stop")  # at most one row per word of a document
     reached = F.max("stop").over(own.rowsBetween(Window.unboundedPreceding, -1))
     opens = spans.withColumn("opens", (F.coalesce(reached, F.lit(-1)) < F.col("start")).cast("int"))
     joined = opens.withColumn("passage", F.sum("opens").over(own.rowsBetween(Window.unboundedPreceding, 0)))

@@ -151,8 +151,7 @@ def test_repeated_passages_are_found_and_left_in_one_place(docs, empty):
     repeated = {(doc, i + k) for found in places.values() if len(found) > 1 for doc, i in found for k in range(50)}
     rows = repeated_passages.repeated_passages(docs).collect()
     got = {(r.doc_id, i) for r in rows for i in range(r.start, r.stop)}
-    assert got <= repeated and len(got) >= 0.99 * len(repeated)
-    assert {d for d, _ in got} == {d for d, _ in repeated}
+    assert got == repeated
     left = {r.doc_id: r.text for r in repeated_passages.without_repeats(docs).collect()}
     shared = texts[24].split("\n")[1]
     assert sum(shared in (t or "") for t in left.values()) == 1
@@ -160,6 +159,18 @@ def test_repeated_passages_are_found_and_left_in_one_place(docs, empty):
     assert repeated_passages.repeated_passages(empty).count() == 0 and repeated_passages.without_repeats(empty).count() == 0
 
 
+def test_short_passages_before_different_texts_stay_in_one_place(spark):
+    rng = random.Random(11)
+    passages = [(prose(rng, words), places) for words in (50, 55, 60) for places in (3, 10, 100)]
+    texts = [f"{prose(rng, 30)} before{i}\n{passage}\nafter{i} {prose(rng, 30)}" for passage, places in passages for i in range(places)]
+    rng.shuffle(texts)
+    docs = spark.createDataFrame([(i, t, "xx", "s", None) for i, t in enumerate(texts)], SCHEMA)
+    left = [r.text for r in repeated_passages.without_repeats(docs).collect()]
+    assert [sum(passage in t for t in left) for passage, _ in passages] == [1] * len(passages)
+    earliest = {min(i for i, t in enumerate(texts) if passage in t) for passage, _ in passages}
+    assert {r.doc_id for r in repeated_passages.repeated_passages(docs).collect() if r.first} == earliest
+
+
 def test_exact_duplicates_equal_a_grouping_by_text(docs, empty, monkeypatch):
     groups = defaultdict(list)
     for i, t in enumerate(odd_texts()):
