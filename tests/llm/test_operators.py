@@ -171,6 +171,19 @@ def test_short_passages_before_different_texts_stay_in_one_place(spark):
     assert {r.doc_id for r in repeated_passages.repeated_passages(docs).collect() if r.first} == earliest
 
 
+def test_passages_whose_end_is_common_elsewhere_are_found(spark):
+    rng = random.Random(13)
+    texts, pairs = [], []
+    for _ in range(20):
+        sentence, notice = prose(rng, 10), prose(rng, 45)
+        pairs.append((len(texts), len(texts) + 51))
+        around = [sentence, *[prose(rng, 10) for _ in range(50)], sentence]
+        texts += [f"{prose(rng, 19)} before{i} {before} {notice} after{i} {prose(rng, 19)}" for i, before in enumerate(around)]
+    docs = spark.createDataFrame([(i, t, "xx", "s", None) for i, t in enumerate(texts)], SCHEMA)
+    rows = {(r.doc_id, r.start, r.stop, r.first) for r in repeated_passages.repeated_passages(docs).collect()}
+    assert rows == {(i, 20, 75, i == pair[0]) for pair in pairs for i in pair}
+
+
 def test_exact_duplicates_equal_a_grouping_by_text(docs, empty, monkeypatch):
     groups = defaultdict(list)
     for i, t in enumerate(odd_texts()):
