@@ -211,6 +211,14 @@ def test_lines_of_recurring_templates_go_and_copied_documents_stay(spark, empty)
     assert line_templates.drop_recurring_lines(empty).count() == 0
 
 
+def test_a_notice_between_blank_lines_goes(spark):
+    rng = random.Random(17)
+    notice = prose(rng, 8)
+    texts = [f"{prose(rng, 12)}\n\n{notice}\n \n{prose(rng, 12)}" for _ in range(30)]
+    out = line_templates.drop_recurring_lines(spark.createDataFrame([(i, t, "xx", "s", 1) for i, t in enumerate(texts)], SCHEMA)).collect()
+    assert all(r.text == texts[r.doc_id].replace(f"{notice}\n", "") for r in out)
+
+
 def test_quality_counts_equal_a_plain_count(docs, empty):
     for r in line_quality.judge_quality(docs).collect():
         text = odd_texts()[r.doc_id] or ""
