@@ -8,7 +8,7 @@ other line is a template of its own.
 A template is furniture (a notice, a menu, a footer) if it recurs between different
 neighbours, blank lines aside.  Copies of a document repeat its lines too, but between the same
 neighbours, so they don't count: a template must stand in at least ten different surroundings,
-and in half as many as it has documents.  The inner lines of a notice of three or more fixed
+and in half as many as it has different texts.  The inner lines of a notice of three or more fixed
 lines stand between the same neighbours too, so they stay.
 
 Everything runs as DataFrame expressions.
@@ -51,7 +51,7 @@ def drop_recurring_lines(docs: DataFrame, dropped: str | None = None) -> DataFra
     are.  Repeated rows of one ``doc_id`` lose the same lines.
     """
     texts = docs.where("doc_id IS NOT NULL AND text IS NOT NULL")
-    texts = texts.select("doc_id", F.col("doc_id").alias("text_id"), masked_lines(F.col("text")).alias("masked"))
+    texts = texts.select("doc_id", F.xxhash64("text").alias("text_id"), masked_lines(F.col("text")).alias("masked"))
     keyed = texts.select("doc_id", "text_id", F.filter(F.transform("masked", _key), lambda k: k["solid"]).alias("keys"))
     beside = F.transform("keys", lambda k, i: F.struct(
         k["leaf"].alias("leaf"), k["line"].alias("line"), k["row"].alias("row"), k["able"].alias("able"),

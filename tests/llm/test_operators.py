@@ -219,6 +219,15 @@ def test_a_notice_between_blank_lines_goes(spark):
     assert all(r.text == texts[r.doc_id].replace(f"{notice}\n", "") for r in out)
 
 
+def test_copies_of_a_document_dont_keep_a_notice(spark):
+    rng = random.Random(19)
+    notice = prose(rng, 8)
+    texts = [f"{prose(rng, 12)}\n{notice}\n{prose(rng, 12)}" for _ in range(30)]
+    texts += [texts[0]] * 40
+    out = line_templates.drop_recurring_lines(spark.createDataFrame([(i, t, "xx", "s", 1) for i, t in enumerate(texts)], SCHEMA)).collect()
+    assert len(out) == 70 and all(notice not in r.text and r.text.count("\n") == 1 for r in out)
+
+
 def test_quality_counts_equal_a_plain_count(docs, empty):
     for r in line_quality.judge_quality(docs).collect():
         text = odd_texts()[r.doc_id] or ""
