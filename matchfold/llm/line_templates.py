@@ -23,7 +23,7 @@ from matchfold.llm.tables import broadcast_if_small
 
 LEADING_WORDS = 3
 MIN_PLAIN_WORDS = 4
-"""Shorter lines carry no template and always stay."""
+"""Shorter lines without a letter (numbers, brackets, rules) carry no template and always stay."""
 MIN_SURROUNDINGS = 10
 MIN_AGREEMENT = 0.5
 FIELD = "<*>"
@@ -39,7 +39,7 @@ def _key(line: Column, row: Column) -> Column:
     words = F.size(F.split(line, " "))
     return F.struct(
         F.xxhash64(words, F.substring_index(line, " ", LEADING_WORDS)).alias("leaf"), F.xxhash64(line).alias("line"), row.alias("row"),
-        (words >= MIN_PLAIN_WORDS).alias("able"), line.rlike(r"\S").alias("solid"),
+        ((words >= MIN_PLAIN_WORDS) | line.rlike(r"\p{L}")).alias("able"), line.rlike(r"\S").alias("solid"),
     )
 
 

@@ -228,6 +228,13 @@ def test_copies_of_a_document_dont_keep_a_notice(spark):
     assert len(out) == 70 and all(notice not in r.text and r.text.count("\n") == 1 for r in out)
 
 
+def test_short_lines_go_if_they_recur_and_numbers_stay(spark):
+    rng = random.Random(23)
+    texts = [f"{prose(rng, 12)}\nAll rights reserved.\n{prose(rng, 12)}\n{i}\n{prose(rng, 12)}" for i in range(30)]
+    out = line_templates.drop_recurring_lines(spark.createDataFrame([(i, t, "xx", "s", 1) for i, t in enumerate(texts)], SCHEMA)).collect()
+    assert all(r.text == texts[r.doc_id].replace("All rights reserved.\n", "") for r in out)
+
+
 def test_quality_counts_equal_a_plain_count(docs, empty):
     for r in line_quality.judge_quality(docs).collect():
         text = odd_texts()[r.doc_id] or ""
