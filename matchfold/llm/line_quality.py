@@ -20,8 +20,10 @@ from matchfold.llm.words import LOWER, SPACE, find_words, mix, rows_of, slice_ha
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 REPEAT_WINDOW = 3
-MAX_TEXTS_PER_SOURCE = 100
-"""A line in more different texts of one source than this is removed from all of them."""
+MAX_TEXTS_PERCENT = 10
+MIN_COMMON_TEXTS = 10
+"""A line is common if it stands in at least so many different texts of its source, and in more
+than ``MAX_TEXTS_PERCENT`` of them."""
 MAX_LOST_PERCENT = 50
 
 SYMBOLS = np.isin(np.arange(256), list(b"#*$%&|<>"))
@@ -107,7 +109,9 @@ def judge_quality(docs: DataFrame) -> DataFrame:
     lines = texts.select("source", "text_hash", F.explode(F.arrays_zip("lines", "line_words")).alias("line"))
     lines = lines.select("source", "text_hash", "line.lines", "line.line_words")
     seen = lines.select("source", "text_hash", "lines").distinct().groupBy("source", "lines").agg(F.count("*").alias("texts"))
-    common = seen.where(F.col("texts") > MAX_TEXTS_PER_SOURCE).select("source", "lines").checkpoint()
+    sizes = texts.groupBy("source").agg(F.count("*").alias("all_texts"))
+    above = (F.col("texts") >= MIN_COMMON_TEXTS) & (100 * F.col("texts") > MAX_TEXTS_PERCENT * F.col("all_texts"))
+    common = seen.where(F.col("texts") >= MIN_COMMON_TEXTS).join(sizes, "source").where(above).select("source", "lines").checkpoint()
     lost = (
         lines.join(broadcast_if_small(common, 48), ["source", "lines"])
         .groupBy("source", "text_hash").agg(F.sum("line_words").alias("n_lost_words"))

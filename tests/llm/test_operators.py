@@ -256,6 +256,16 @@ def test_documents_of_common_lines_are_rejected(spark):
     assert kept == {999}
 
 
+def test_the_line_limit_follows_the_size_of_the_source(spark):
+    rng = random.Random(29)
+    menu, body = "\n".join(prose(rng, 12) for _ in range(6)), "\n".join(prose(rng, 12) for _ in range(6))
+    rows = [(i, f"{menu}\n{prose(rng, 20)}", "xx", "small", 1) for i in range(20)]
+    rows += [(1000 + i, f"{body}\n{prose(rng, 20)}", "xx", "large", 1) for i in range(120)]
+    rows += [(2000 + i, prose(rng, 60), "xx", "large", 1) for i in range(1200)]
+    kept = {r.doc_id for r in line_quality.judge_quality(spark.createDataFrame(rows, SCHEMA)).collect() if r.kept}
+    assert kept == {r[0] for r in rows if r[3] == "large"}
+
+
 def test_languages_are_told_apart(spark, empty):
     rng = random.Random(2)
 
