@@ -13,8 +13,8 @@ Encoded texts carry two packed columns of little-endian unsigned 32-bit integers
 from __future__ import annotations
 
 import base64
-import unicodedata
-from collections.abc import Iterator
+import json
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from itertools import chain
 
@@ -36,15 +36,9 @@ FRESH, IN_LETTERS, IN_NUMBERS, IN_OTHER, IN_SPACES, AFTER_SPACE, ONE_LEFT, TWO_L
 """States: nothing open, inside a run of one kind, behind a space that joins the next run,
 and inside a contraction with one or two letters to go."""
 
-WHITE_SPACE = [*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B),
-               0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
-"""Code points with the Unicode property White_Space."""
-
-SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-"""The pattern whose matches are the pieces; the automaton finds the same ones."""
-
 CHUNK_CHARS = 400_000
-CACHED_PIECES = 100_000
+SLOT_BITS = 18
+SLOT_IDS = 6
 
 
 def _next_state(state: int, symbol: int) -> tuple[int, bool]:
@@ -107,12 +101,18 @@ def _scan(functions: np.ndarray, compose: np.ndarray, rows: int = 32) -> np.ndar
 
 @lru_cache(1)
 def character_kinds() -> np.ndarray:
-    """LETTER, NUMBER, OTHER or SPACES for every code point."""
-    by_category = {"L": LETTER, "N": NUMBER}
-    kinds = np.fromiter(
-        (by_category.get(unicodedata.category(chr(c))[0], OTHER) for c in range(0x110000)), np.uint8, 0x110000
-    )
-    kinds[WHITE_SPACE] = SPACES
+    """LETTER, NUMBER, OTHER or SPACES for every code point.
+
+    The tokenizer library is asked for the characters of each class, so both follow the same
+    version of Unicode.
+    """
+    single_bytes = {bytes([b]): b for b in range(256)}
+    every = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x110000)]))
+    kinds = np.full(0x110000, OTHER, np.uint8)
+    for kind, pattern in ((LETTER, r"\p{L}"), (NUMBER, r"\p{N}"), (SPACES, r"\s")):
+        matches = tiktoken.Encoding("class", pat_str=pattern, mergeable_ranks=single_bytes, special_tokens={})
+        found = bytes(matches.encode_ordinary(every)).decode()
+        kinds[np.frombuffer(found.encode("utf-32-le"), np.uint32)] = kind
     return kinds
 
 
@@ -137,12 +137,29 @@ def piece_starts(codes: np.ndarray, gaps: np.ndarray) -> np.ndarray:
     return np.flatnonzero(starts.ravel().take(before.astype(np.intp) * 9 + symbols))
 
 
-class Vocabulary:
+class TokenBytes:
+    """The bytes of every token of a vocabulary, by id."""
+
+    def __init__(self, tokens: list[bytes]):
+        self.lengths = np.fromiter(map(len, tokens), np.int64, len(tokens))
+        self.offsets = np.cumsum(self.lengths) - self.lengths
+        self.bytes = np.frombuffer(b"".join(tokens), np.uint8)
+
+    def decode(self, ids: np.ndarray, ends: np.ndarray) -> bytes:
+        """The bytes of a token sequence, placed by where each token ends."""
+        if not len(ids):
+            return b""
+        lengths = self.lengths[ids]
+        shift = self.offsets[ids] - (ends - lengths)
+        return self.bytes[np.repeat(shift, lengths) + np.arange(int(ends[-1]))].tobytes()
+
+
+class Vocabulary(TokenBytes):
     """Byte-level BPE ranks, with the merged forms of recent pieces kept at hand.
 
-    Pair merging is the tokenizer library's, called once for a piece while the piece is in
-    the cache.  The cache has two generations of ``CACHED_PIECES`` pieces each, so frequent
-    pieces stay while memory is bounded.
+    Pair merging is the tokenizer library's, called for pieces that are not in the cache.
+    The cache is a few arrays of fixed size: the hash of a piece names its slot, which holds
+    that hash and up to ``SLOT_IDS`` token ids, and a newer piece takes the slot over.
     """
 
     def __init__(self, ranks: dict[bytes, int]):
@@ -150,28 +167,24 @@ class Vocabulary:
         tokens = [b""] * size
         for token, rank in ranks.items():
             tokens[rank] = token
-        self.lengths = np.fromiter(map(len, tokens), np.int64, size)
-        self.offsets = np.cumsum(self.lengths) - self.lengths
-        self.bytes = np.frombuffer(b"".join(tokens), np.uint8)
-        self.merge = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
-        self.recent: dict[str, list[int]] = {}
-        self.older: dict[str, list[int]] = {}
+        super().__init__(tokens)
+        library = tiktoken.Encoding("ranks", pat_str=r"[\s\S]+", mergeable_ranks=ranks, special_tokens={})
+        self.merge = library._encode_single_piece
+        self.hashes = np.zeros(1 << SLOT_BITS, np.uint64)
+        self.sizes = np.zeros(1 << SLOT_BITS, np.uint8)
+        self.slots = np.zeros((1 << SLOT_BITS, SLOT_IDS), np.uint32)
 
     @classmethod
-    @lru_cache(2)
+    @lru_cache(1)
     def from_text(cls, ranks: str) -> Vocabulary:
         """From lines of a base64 token and its rank."""
-        return cls({base64.b64decode(a): int(b) for a, b in (line.split() for line in ranks.splitlines() if line)})
-
-    def ids(self, piece: str) -> list[int]:
-        """Token ids of one piece."""
-        found = self.recent.get(piece)
-        if found is None:
-            found = self.older.get(piece) or self.merge(piece)
-            if len(self.recent) >= CACHED_PIECES:
-                self.older, self.recent = self.recent, {}
-            self.recent[piece] = found
-        return found
+        return cls(read_tokens(ranks))
+
+    def _merge_all(self, text: str, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all given pieces in a row, and how many each has."""
+        merged = [self.merge(text[a:b]) for a, b in zip(starts.tolist(), ends.tolist())]
+        sizes = np.fromiter(map(len, merged), np.int64, len(merged))
+        return np.fromiter(chain.from_iterable(merged), np.uint32, int(sizes.sum())), sizes
 
     def encode(self, texts: list[str]) -> Iterator[np.ndarray]:
         """Token ids of each text, as unsigned 32-bit integers."""
@@ -181,25 +194,32 @@ class Vocabulary:
             gaps = np.cumsum([len(t) + 1 for t in group]) - 1
             starts = piece_starts(codes, gaps)
             ends = np.append(starts[1:], len(codes))
-            _, where, which = np.unique(slice_hashes(codes, starts, ends), return_index=True, return_inverse=True)
-            merged = [self.ids(joined[a:b]) for a, b in zip(starts[where].tolist(), ends[where].tolist())]
-            ids = np.fromiter(chain.from_iterable(merged), np.uint32)
-            sizes = np.fromiter(map(len, merged), np.int64, len(merged))
-            heads = (np.cumsum(sizes) - sizes)[which]
-            sizes = sizes[which]
+            hashes = slice_hashes(codes, starts, ends) | np.uint64(1)  # an empty slot holds 0
+            slots = (hashes >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
+            heads, sizes = slots * SLOT_IDS, self.sizes[slots].astype(np.int64)
+            unseen = np.flatnonzero(self.hashes[slots] != hashes)
+            _, where, which = np.unique(hashes[unseen], return_index=True, return_inverse=True)
+            new = unseen[where]
+            new_ids, new_sizes = self._merge_all(joined, starts[new], ends[new])
+            new_heads = np.cumsum(new_sizes) - new_sizes
+            heads[unseen], sizes[unseen] = self.slots.size + new_heads[which], new_sizes[which]
             gap_pieces = np.searchsorted(starts, gaps)
             sizes[gap_pieces] = 0
             stops = np.cumsum(sizes)
-            every = ids[np.repeat(heads - (stops - sizes), sizes) + np.arange(stops[-1])]
+            places = np.repeat(heads - (stops - sizes), sizes) + np.arange(stops[-1])
+            every = np.concatenate([self.slots.ravel(), new_ids]).take(places)
+            short = np.flatnonzero(new_sizes <= SLOT_IDS)
+            short = short[np.unique(slots[new[short]], return_index=True)[1]]
+            taken = slots[new[short]]
+            self.hashes[taken], self.sizes[taken] = hashes[new[short]], new_sizes[short]
+            padded = np.append(new_ids, np.zeros(SLOT_IDS, np.uint32))
+            self.slots[taken] = padded[new_heads[short][:, None] + np.arange(SLOT_IDS)]
             yield from np.split(every, stops[gap_pieces][:-1])
 
-    def decode(self, ids: np.ndarray, ends: np.ndarray) -> bytes:
-        """The bytes of a token sequence, placed by where each token ends."""
-        if not len(ids):
-            return b""
-        lengths = self.lengths[ids]
-        shift = self.offsets[ids] - (ends - lengths)
-        return self.bytes[np.repeat(shift, lengths) + np.arange(int(ends[-1]))].tobytes()
+
+def read_tokens(ranks: str) -> dict[bytes, int]:
+    """The rank of each token, from the text of a rank file."""
+    return {base64.b64decode(a): int(b) for a, b in (line.split() for line in ranks.splitlines() if line)}
 
 
 def read_ranks(path: str) -> str:
@@ -211,45 +231,79 @@ def read_ranks(path: str) -> str:
         return lines.read()
 
 
+def read_json_ranks(path: str) -> str:
+    """The same text from a JSON file of the vocabulary, whose ids follow the order of merges.
+
+    There, printable characters of Latin-1 stand for their own byte, and the other bytes in
+    order for the characters from U+0100 on.
+    """
+    with open(path, encoding="utf-8") as lines:
+        stored = json.load(lines)
+    special = {token["content"] for token in stored["added_tokens"]}
+    printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    others = [b for b in range(256) if b not in printable]
+    byte = {chr(b): b for b in printable} | {chr(0x100 + i): b for i, b in enumerate(others)}
+    tokens = ((bytes(map(byte.get, token)), i) for token, i in stored["model"]["vocab"].items() if token not in special)
+    return "\n".join(f"{base64.b64encode(token).decode()} {i}" for token, i in tokens)
+
+
+def _add_binary(df: DataFrame, source: str, names: list[str], ranks: str, make: Callable[[Vocabulary, pa.RecordBatch], list]) -> DataFrame:
+    """``df`` with binary columns that ``make`` derives from slices of its rows."""
+    df = df.drop(*names)
+    schema = T.StructType([*df.schema.fields, *[T.StructField(n, T.BinaryType()) for n in names]])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        vocabulary = Vocabulary.from_text(ranks)
+        for batch in in_slices(batches, source):
+            new = [pa.array(values, pa.binary()) for values in make(vocabulary, batch)]
+            yield pa.RecordBatch.from_arrays([*batch.columns, *new], names=[*batch.schema.names, *names])
+
+    return df.mapInArrow(run, schema)
+
+
+def _coded(vocabulary: Vocabulary, texts: list[str | None]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The ids of each text, and where the bytes of each token end."""
+    for ids in vocabulary.encode([t or "" for t in texts]):
+        yield ids, np.cumsum(vocabulary.lengths[ids])
+
+
 def encode(docs: DataFrame, ranks: str, text: str = "text", ids: str = "ids", ends: str = "ends") -> DataFrame:
     """Add the packed token ids and token ends of every whole text.
 
     A null or empty text has no tokens.  Columns of ``docs`` keep their names and values;
     those already named like the two new ones are replaced.
     """
-    docs = docs.drop(ids, ends)
-    schema = T.StructType([*docs.schema.fields, T.StructField(ids, T.BinaryType()), T.StructField(ends, T.BinaryType())])
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary = Vocabulary.from_text(ranks)
-        for batch in in_slices(batches, text):
-            texts = [t or "" for t in batch.column(text).to_pylist()]
-            packed = [(e.tobytes(), np.cumsum(vocabulary.lengths[e]).astype(np.uint32).tobytes()) for e in vocabulary.encode(texts)]
-            new = [pa.array([p[k] for p in packed], pa.binary()) for k in (0, 1)]
-            yield pa.RecordBatch.from_arrays([*batch.columns, *new], names=[*batch.schema.names, ids, ends])
+    def make(vocabulary: Vocabulary, batch: pa.RecordBatch) -> list:
+        coded = [(i.tobytes(), e.astype(np.uint32).tobytes()) for i, e in _coded(vocabulary, batch.column(text).to_pylist())]
+        return [[c[k] for c in coded] for k in (0, 1)]
 
-    return docs.mapInArrow(run, schema)
+    return _add_binary(docs, text, [ids, ends], ranks, make)
 
 
 def decode(encoded: DataFrame, ranks: str, ids: str = "ids", ends: str = "ends", out: str = "decoded") -> DataFrame:
     """Add the bytes that the two packed columns of every row stand for, as ``out``."""
-    encoded = encoded.drop(out)
-    schema = T.StructType([*encoded.schema.fields, T.StructField(out, T.BinaryType())])
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary = Vocabulary.from_text(ranks)
-        for batch in in_slices(batches, ids):
-            rows = zip(batch.column(ids).to_pylist(), batch.column(ends).to_pylist())
-            texts = [vocabulary.decode(np.frombuffer(i or b"", np.uint32), np.frombuffer(e or b"", np.uint32).astype(np.int64)) for i, e in rows]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.binary())], names=[*batch.schema.names, out])
+    def make(vocabulary: Vocabulary, batch: pa.RecordBatch) -> list:
+        rows = zip(batch.column(ids).to_pylist(), batch.column(ends).to_pylist())
+        return [[vocabulary.decode(np.frombuffer(i or b"", np.uint32), np.frombuffer(e or b"", np.uint32).astype(np.int64)) for i, e in rows]]
+
+    return _add_binary(encoded, ids, [out], ranks, make)
+
+
+def encode_and_decode(docs: DataFrame, ranks: str, text: str = "text", ids: str = "ids", out: str = "decoded") -> DataFrame:
+    """Add the packed token ids of every whole text and the bytes that they decode to, in one pass."""
+
+    def make(vocabulary: Vocabulary, batch: pa.RecordBatch) -> list:
+        both = [(i.tobytes(), vocabulary.decode(i, e)) for i, e in _coded(vocabulary, batch.column(text).to_pylist())]
+        return [[b[k] for b in both] for k in (0, 1)]
 
-    return encoded.mapInArrow(run, schema)
+    return _add_binary(docs, text, [ids, out], ranks, make)
 
 
 def round_trip_digests(docs: DataFrame, ranks: str) -> DataFrame:
     """Per document: number of tokens, and SHA-256 of its packed ids and of the decoded bytes."""
-    coded = decode(encode(docs.select("doc_id", "text"), ranks).drop("text"), ranks)
-    return coded.select(
+    return encode_and_decode(docs.select("doc_id", "text"), ranks).select(
         "doc_id",
         (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),

@@ -1,4 +1,4 @@
-"""Corpus jobs over the tables of a folder: ``documents``, ``pages`` and ``labels``.
+"""Corpus jobs over the tables of a folder: ``documents``, ``pages``, ``labels``, ``embeddings``.
 
 Each job takes ``(spark, tables_dir)`` and returns one row per document, page, piece or
 passage of the whole table.
@@ -12,8 +12,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchfold.llm import (
+    alignment,
     bpe,
     exact_duplicates,
+    fingerprints,
+    hard_negatives,
     language,
     line_quality,
     line_templates,
@@ -94,3 +97,26 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def identical_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The group of identical texts that each document belongs to."""
     return exact_duplicates.group_identical_texts(_table(spark, tables_dir, "documents"))
+
+
+def fingerprint_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fingerprint of every document, and the group of close fingerprints it belongs to."""
+    grouped = fingerprints.group_by_fingerprint(_table(spark, tables_dir, "documents"))
+    return grouped.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def hard_negatives_of_anchors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hard negatives for every hundredth embedding; every seventh row's label moves on by one of ten."""
+    rows = hard_negatives.whole_vectors(_table(spark, tables_dir, "embeddings"))
+    moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    rows = rows.withColumn("label", moved)
+    return hard_negatives.mine(rows, rows.where("vec_id % 100 = 0"))
+
+
+def token_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of a byte-level BPE and a piece vocabulary line up in every document."""
+    folder = os.environ["TOKENIZER_DIR"]
+    with open(os.path.join(folder, "piece_bpe_32k.model"), "rb") as model:
+        pieces = model.read()
+    ranks = bpe.read_json_ranks(os.path.join(folder, "byte_bpe_50k.json"))
+    return alignment.alignment_measures(_table(spark, tables_dir, "documents"), ranks, pieces)

@@ -20,15 +20,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from matchfold.llm.tables import broadcast_if_small
+from matchfold.llm.tables import broadcast_if_small, look_up
 from matchfold.llm.words import LOWER, find_words, rows_of, slice_hashes, texts_in_chunks, windows
 
 MIN_WORDS = 50
 SPACING = 25
 GRAM = 4
 SHARED = MIN_WORDS - SPACING + 1
-COMMON = 10_000
-"""Hashes that stand in more rows than this are looked up by broadcast, not by a shuffle."""
 
 
 def _sliding(values: np.ndarray, size: int, pick: np.ufunc) -> np.ndarray:
@@ -109,13 +107,6 @@ def _unfold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
-def _look_up(rows: DataFrame, counted: DataFrame, key: str) -> DataFrame:
-    """Join checkpointed rows with one row for each key, whose ``n`` says how many rows have it."""
-    common = broadcast_if_small(counted.where(F.col("n") > COMMON), 64)
-    others = rows.join(common.select(key), key, "left_anti").join(counted.where(F.col("n") <= COMMON), key)
-    return rows.join(common, key).unionByName(others)
-
-
 def repeated_spans(docs: DataFrame) -> DataFrame:
     """All windows of 50 words that stand in several places, those of one minimiser together.
 
@@ -126,12 +117,12 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     selected = texts.mapInArrow(_select, "doc_id long, start array<int>, stop array<int>, shared array<long>, span array<long>").checkpoint()
     spans = selected.select("doc_id", F.inline(F.arrays_zip("start", "stop", "shared", "span")))
     shared = spans.groupBy("shared").agg(F.count("*").alias("n"), (F.min("span") != F.max("span")).alias("varied")).where("n > 1").checkpoint()
-    found = _look_up(spans, shared, "shared").select("doc_id", "start", "stop", "span", "varied").checkpoint()
+    found = look_up(spans, shared, "shared").select("doc_id", "start", "stop", "span", "varied").checkpoint()
 
     place = F.struct("doc_id", "start")
     kinds = found.groupBy("span", "varied").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "start", "stop")).alias("head")).checkpoint()
     copied = kinds.where("n > 1").select("span", "n", F.struct("head.doc_id", "head.start").alias("earliest"))
-    alike = _look_up(found, copied, "span").withColumn("first", place == F.col("earliest"))
+    alike = look_up(found, copied, "span").withColumn("first", place == F.col("earliest"))
     alike = alike.where("NOT (first AND varied)").select("doc_id", "start", "stop", "first")
 
     heads = kinds.where("varied").select(F.col("head.doc_id").alias("of"), F.struct("head.start", "head.stop", "span", (F.col("n") > 1).alias("copied")).alias("span"))
@@ -140,7 +131,7 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     unfolded = unfolded.mapInArrow(_unfold, "window long, doc_id long, start int, copied boolean").checkpoint()
     earliest = unfolded.groupBy("window").agg(F.count("*").alias("n"), F.bool_or("copied").alias("again"), F.min(place).alias("earliest"))
     earliest = earliest.where("n > 1 OR again").drop("again").checkpoint()
-    single = _look_up(unfolded, earliest, "window").select("doc_id", "start", (F.col("start") + MIN_WORDS).alias("stop"), (place == F.col("earliest")).alias("first"))
+    single = look_up(unfolded, earliest, "window").select("doc_id", "start", (F.col("start") + MIN_WORDS).alias("stop"), (place == F.col("earliest")).alias("first"))
     return alike.unionByName(single)
 
 

@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BROADCAST_BYTES = 32_000_000
+COMMON = 10_000
+"""Keys that stand in more rows than this are looked up by broadcast, not by a shuffle."""
 
 
 def broadcast_if_small(table: DataFrame, row_bytes: int | Column) -> DataFrame:
@@ -18,6 +20,16 @@ def broadcast_if_small(table: DataFrame, row_bytes: int | Column) -> DataFrame:
     return F.broadcast(table) if size <= BROADCAST_BYTES else table
 
 
+def look_up(rows: DataFrame, counted: DataFrame, key: str) -> DataFrame:
+    """Join rows with one row for each key, whose ``n`` says how many of them have it.
+
+    Both should be checkpointed or cheap to read again.  No task gets all rows of a common key.
+    """
+    common = broadcast_if_small(counted.where(F.col("n") > COMMON), 64)
+    others = rows.join(common.select(key), key, "left_anti").join(counted.where(F.col("n") <= COMMON), key)
+    return rows.join(common, key).unionByName(others)
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """The smallest id that each linked id can reach, from links ``(a, b)`` of bigint ids.
 

@@ -15,6 +15,8 @@ from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from matchfold.sources.snapshots import scratch_root
+
 RULES = {
     "com/": "allow",
     "example.com/en/": "block",
@@ -63,7 +65,11 @@ def _grams(host: Column, path: Column) -> Column:
 
 
 def train(spark: SparkSession) -> PipelineModel:
-    """Fit the model to the labelled addresses that come with the library."""
+    """Fit the model to the labelled addresses that come with the library.
+
+    The model is written to ``spark.checkpoint.dir`` and read again, which leaves its training
+    summary behind: that one holds the session, which tasks can't always be sent.
+    """
     lines = files(__package__).joinpath("url_labels.csv").read_text(encoding="utf-8").splitlines()[1:]
     rows = [(url, float(label == "block")) for label, url in (line.split(",", 1) for line in lines if line)]
     labelled = spark.createDataFrame(rows, "url string, label double").coalesce(1)
@@ -72,7 +78,9 @@ def train(spark: SparkSession) -> PipelineModel:
         HashingTF(inputCol="grams", outputCol="features", numFeatures=FEATURES, binary=True),
         LogisticRegression(regParam=0.01, maxIter=50),
     ]
-    return Pipeline(stages=stages).fit(labelled)
+    path = scratch_root(spark, "url-model")
+    Pipeline(stages=stages).fit(labelled).write().save(path)
+    return PipelineModel.load(path)
 
 
 def judge(pages: DataFrame, model: PipelineModel, rules: dict[str, str] | None = None) -> DataFrame:

@@ -29,6 +29,7 @@ from matchfold.llm.tables import connected_components
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
 def prose(rng: random.Random, words: int) -> str:
@@ -59,18 +60,21 @@ def empty(spark):
 
 def test_bpe_equals_the_tokenizer_library_and_decodes_back(docs, empty):
     ranks = vocabulary_ranks()
-    vocabulary = bpe.Vocabulary.from_text(ranks)
+    library = tiktoken.Encoding("whole", pat_str=SPLIT, mergeable_ranks=bpe.read_tokens(ranks), special_tokens={})
     rng = random.Random(1)
     texts = [t or "" for t in odd_texts()] + ["".join(rng.choice("a s'lrvetmd  \n\t1!é") for _ in range(rng.randint(0, 40))) for _ in range(3000)]
-    for text, ids in zip(texts, vocabulary.encode(texts), strict=True):
-        assert vocabulary.merge(text) == ids.tolist()
+    texts += ["".join(rng.choice([" ", "'", chr(rng.randrange(0x20, 0xD800)), chr(rng.randrange(0x10000, 0x20000))]) for _ in range(30)) for _ in range(2000)]
+    for text, ids in zip(texts, bpe.Vocabulary.from_text(ranks).encode(texts), strict=True):
+        assert library.encode_ordinary(text) == ids.tolist()
     for row in bpe.round_trip_digests(docs, ranks).collect():
         text = odd_texts()[row.doc_id] or ""
-        ids = np.array(vocabulary.merge(text), "<u4")
+        ids = np.array(library.encode_ordinary(text), "<u4")
         assert row.n_tokens == len(ids)
         assert row.ids_sha256 == hashlib.sha256(ids.tobytes()).hexdigest()
         assert row.decoded_sha256 == hashlib.sha256(text.encode()).hexdigest()
     assert bpe.round_trip_digests(empty, ranks).count() == 0
+    decoded = bpe.decode(bpe.encode(docs, ranks), ranks)
+    assert {r.doc_id: bytes(r.decoded).decode() for r in decoded.collect()} == {i: t or "" for i, t in enumerate(odd_texts())}
 
 
 def test_ids_equal_those_of_the_other_file_of_the_vocabulary():
@@ -295,6 +299,15 @@ def test_toxicity_follows_the_labels_and_spares_exceptions(spark, empty):
     assert all(r.score < 0.5 for r in toxicity.score_texts(table, nothing).collect())
 
 
+def test_url_model_runs_in_a_session_that_observed_metrics(spark):
+    from pyspark.sql import Observation, functions as F
+    seen = Observation("rows")
+    spark.range(3).observe(seen, F.count("*").alias("n")).collect()
+    assert seen.get == {"n": 3}
+    pages = spark.createDataFrame([(1, "https://a.example.org/x"), (1, "https://a.example.org/x")], "page_id long, url string")
+    assert len(url_filter.judge(pages, url_filter.train(spark)).collect()) == 2
+
+
 def test_url_rules_and_model(spark):
     urls = {
         "https://shop.example.com/en/1": "example.com/en/", "https://a.www.EXAMPLE.com/en/x?y": "www.example.com/en/", "http://x.com": None,
