@@ -24,6 +24,10 @@ LOWEST_PERCENT = 80
 ROWS = 8_192
 ANCHORS = 8_192
 
+POSITIVE = ["anchor_id", "positive_id", "positive_score"]
+NEGATIVE = ["anchor_id", "positive_id", "negative_id", "positive_score", "negative_score"]
+"""Columns of what a pair of blocks finds."""
+
 
 def _matrix(block: pa.Table, limit: int = 1 << 52) -> tuple[pa.Table, np.ndarray]:
     """A block with one row for each ``vec_id``, and its vectors.
@@ -33,7 +37,8 @@ def _matrix(block: pa.Table, limit: int = 1 << 52) -> tuple[pa.Table, np.ndarray
     """
     block = block.combine_chunks().sort_by([("vec_id", "ascending"), ("label", "ascending")])
     vectors = block.column("vector").chunk(0) if len(block) else pa.array([], pa.list_(pa.int64()))
-    values = vectors.flatten().to_numpy().reshape(len(block), -1)
+    values = vectors.flatten().to_numpy()
+    values = values.reshape(len(block), len(values) // max(1, len(block)))
     ids = block.column("vec_id").to_numpy()
     if (ids[1:] == ids[:-1]).any():
         order = np.lexsort((*values.T[::-1], block.column("label").to_numpy(), ids))
@@ -77,6 +82,8 @@ def _top(ids: np.ndarray, scores: np.ndarray, size: int = BEST) -> np.ndarray:
 
 def _positives(anchors: pa.Table, rows: pa.Table) -> pa.Table:
     """The best rows of each anchor's own label within a block."""
+    if not len(anchors) or not len(rows):
+        return _table([], POSITIVE)
     (anchors, wanted), (rows, vectors) = _matrix(anchors), _matrix(rows)
     ids, labels = rows.column("vec_id").to_numpy(), rows.column("label").to_numpy()
     lists, found = SortedLists(vectors), []
@@ -90,11 +97,13 @@ def _positives(anchors: pa.Table, rows: pa.Table) -> pa.Table:
             if len(best) == BEST and bound < scores[-1]:
                 break
         found += [(anchor, i, int(s)) for i, s in zip(ids[held].tolist(), scores)]
-    return _table(found, ["anchor_id", "positive_id", "positive_score"])
+    return _table(found, POSITIVE)
 
 
 def _negatives(anchors: pa.Table, rows: pa.Table) -> pa.Table:
     """For each positive of an anchor, the best rows of other labels in its window, within a block."""
+    if not len(anchors) or not len(rows):
+        return _table([], NEGATIVE)
     (anchors, wanted), (rows, vectors) = _matrix(anchors), _matrix(rows)
     ids, labels = rows.column("vec_id").to_numpy(), rows.column("label").to_numpy()
     lists, found = SortedLists(vectors), []
@@ -114,7 +123,7 @@ def _negatives(anchors: pa.Table, rows: pa.Table) -> pa.Table:
         for positive, a, b in zip(positives, starts, stops):
             chosen = zip(ids[held[a:b]].tolist(), scores[a:b])
             found += [(anchor, positive["positive_id"], i, positive["positive_score"], int(s)) for i, s in chosen]
-    return _table(found, ["anchor_id", "positive_id", "negative_id", "positive_score", "negative_score"])
+    return _table(found, NEGATIVE)
 
 
 def _table(rows: list[tuple], names: list[str]) -> pa.Table:
@@ -149,15 +158,14 @@ def mine(rows: DataFrame, anchors: DataFrame) -> DataFrame:
 
     blocks = dealt(rows, "y", row_blocks, "x", anchor_blocks).groupBy("x", "y")
     searched = dealt(anchors, "x", anchor_blocks, "y", row_blocks).groupBy("x", "y")
-    near = searched.cogroup(blocks).applyInArrow(_positives, "anchor_id long, positive_id long, positive_score long")
+    near = searched.cogroup(blocks).applyInArrow(_positives, ", ".join(f"{name} long" for name in POSITIVE))
     place = Window.partitionBy("anchor_id").orderBy(F.desc("positive_score"), "positive_id")
     best = near.withColumn("place", F.row_number().over(place)).where(F.col("place") <= BEST)
     positives = best.groupBy("anchor_id").agg(F.collect_list(F.struct("positive_id", "positive_score")).alias("positives"))
     asked = anchors.join(positives, F.col("vec_id") == F.col("anchor_id")).select("vec_id", "label", "vector", "positives")
 
     searched = dealt(asked.checkpoint(), "x", anchor_blocks, "y", row_blocks).groupBy("x", "y")
-    fields = ["anchor_id", "positive_id", "negative_id", "positive_score", "negative_score"]
-    near = searched.cogroup(blocks).applyInArrow(_negatives, ", ".join(f"{f} long" for f in fields))
+    near = searched.cogroup(blocks).applyInArrow(_negatives, ", ".join(f"{name} long" for name in NEGATIVE))
     place = Window.partitionBy("anchor_id", "positive_id").orderBy(F.desc("negative_score"), "negative_id")
     ranked = near.withColumn("rank", F.row_number().over(place)).where(F.col("rank") <= BEST)
     return ranked.select("anchor_id", "positive_id", "rank", "negative_id", "positive_score", "negative_score")

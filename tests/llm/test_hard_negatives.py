@@ -36,7 +36,7 @@ def test_negatives_equal_a_plain_ranking(spark, monkeypatch):
     whole = hard_negatives.whole_vectors(table)
     want = plain_mining(rows)
     assert len(want) > 100
-    for rows_per_block, anchors_per_block in ((8192, 8192), (200, 5)):
+    for rows_per_block, anchors_per_block in ((8192, 8192), (200, 2)):
         monkeypatch.setattr(hard_negatives, "ROWS", rows_per_block)
         monkeypatch.setattr(hard_negatives, "ANCHORS", anchors_per_block)
         got = [tuple(r) for r in hard_negatives.mine(whole, whole.where("vec_id % 100 = 0")).collect()]
