@@ -59,12 +59,15 @@ def has_prefix(key: str | Column, prefix: str) -> Column:
 def _parsed(body: str | Column) -> Column:
     """The body as a variant if it is one JSON object and nothing else; otherwise null.
 
-    The parser stops after the first value, so the body is read as the only element of an
-    array: text that follows it is then an error, or a second element.
+    The parser stops after the first value.  So the body is read as the first element of an
+    array whose second one is a digest of the body: text behind the object, even if it closes
+    the array itself, leaves an error or other elements.
     """
     b = F.col(body) if isinstance(body, str) else body
-    elements = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), b, F.lit("]"))), "$", "array<variant>")
-    only = F.when(F.size(elements) == 1, F.get(elements, 0))
+    listed = F.concat(F.lit("["), b, F.lit(',"'), F.md5(b), F.lit('"]'))
+    elements = F.try_variant_get(F.try_parse_json(listed), "$", "array<variant>")
+    whole = (F.size(elements) == 2) & (F.try_variant_get(F.get(elements, 1), "$", "string") == F.md5(b))
+    only = F.when(whole, F.get(elements, 0))
     return F.when(F.schema_of_variant(only).startswith("OBJECT"), only)
 
 

@@ -21,12 +21,16 @@ is decided per match and per column, the sequential result can be computed at on
 
 That rule equals applying the recency merge object by object, where the stored
 ``ModifiedOn`` is the running maximum and a tie goes to the incoming object.
+
+A stored table may repeat a ``MatchId``.  Those rows stay apart, and each takes every bets
+and match-result delta, until the first odds object merges them.  They are brought to that
+point first (see ``merge_repeated_rows``) and then folded like any other match.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -97,6 +101,7 @@ class Deltas:
     match: DataFrame       # MatchId, __arr, the ten match columns
     odds: DataFrame        # MatchId, __arr, the fourteen odds columns
     bets_marks: DataFrame  # __arr of every accepted bets object, rows or not
+    odds_marks: DataFrame  # __arr of every odds object, rows or not
     rejected: DataFrame    # file_key, bad_rows of rejected bets objects
     null_keys: DataFrame   # rows of any delta with a null MatchId (see null_key_rows)
 
@@ -152,17 +157,17 @@ def object_deltas(arrivals: DataFrame, bets: DataFrame, matches: DataFrame, tick
         match=match_delta.select(KEY, ARR, *MATCH_COLUMNS),
         odds=odds_delta.select(KEY, ARR, *[c for c in R.ODDS_OUTPUT if c != KEY]),
         bets_marks=marks,
+        odds_marks=of_route("odds").select(ARR),
         rejected=bred.rejected,
         null_keys=null_keys,
     )
 
 
 def unique_state(base: DataFrame) -> DataFrame:
-    """The stored table with one row per non-null ``MatchId``.
+    """The stored table with one row per non-null ``MatchId``, for comparisons with it.
 
-    A stored table should never repeat a key; if it does, the row with the greatest
-    ``ModifiedOn`` (then the greatest values in target order, nulls lowest) is kept,
-    so the fold stays deterministic.
+    Of rows that repeat a key, the one with the greatest ``ModifiedOn`` (then the greatest
+    values in target order, nulls lowest) is taken.
     """
     checked = validate_and_order(base).select(*TARGET_NAMES).where(F.col(KEY).isNotNull())
     others = [c for c in TARGET_NAMES if c not in (KEY, "ModifiedOn")]
@@ -170,6 +175,41 @@ def unique_state(base: DataFrame) -> DataFrame:
     return picked.select(*TARGET_NAMES)
 
 
+def merge_repeated_rows(rows: DataFrame, keys: DataFrame, deltas: Deltas, merge: bool = True) -> tuple[DataFrame, Deltas]:
+    """Stored rows that repeat a ``MatchId`` as the first odds object leaves them: one per match.
+
+    Also returns the deltas that are still to be applied.  ``keys`` lists the repeated keys.
+    Until that object, each row takes the same deltas: match columns are overwritten, totals
+    are added.  The object's own delta then joins the rows, and each column takes its oldest
+    or newest non-null value.  At equal times the row greater in the stored columns is the
+    later one, and the delta comes after both.  Without an odds object all deltas are
+    applied, and with ``merge`` off the rows then stay apart.
+    """
+    first_odds = deltas.odds_marks.agg(F.min(ARR)).scalar()
+    early = F.coalesce(F.col(ARR) < first_odds, F.lit(True))
+    keys = keys.withColumn("__again", F.lit(True))
+
+    changed = deltas.match.where(early).unionByName(deltas.bets.where(early), allowMissingColumns=True)
+    newest = [ordered.newest_non_null(c, F.col(ARR)).alias(f"__{c}") for c in MATCH_COLUMNS]
+    changes = changed.join(keys, KEY, "left_semi").groupBy(KEY).agg(*newest, *[F.sum(c).alias(f"__{c}") for c in TOTAL_COLUMNS])
+    counted = deltas.bets_marks.where(early).agg(F.count("*")).scalar() > 0
+    settled = {c: F.coalesce(f"__{c}", c) for c in MATCH_COLUMNS} | {
+        c: F.when(counted, F.coalesce(c, F.lit(0.0)) + F.coalesce(f"__{c}", F.lit(0.0))).otherwise(F.col(c)) for c in TOTAL_COLUMNS}
+    stored = rows.withColumn("__stored", F.struct(*TARGET_NAMES)).join(changes, KEY, "left").withColumns(settled)
+
+    def left_over(df: DataFrame) -> DataFrame:
+        return df.join(keys, KEY, "left").where(F.col("__again").isNull() | (F.col(ARR) > first_odds)).drop("__again")
+
+    rest = replace(deltas, bets=left_over(deltas.bets), match=left_over(deltas.match), odds=left_over(deltas.odds))
+    if not merge:
+        return stored.select(*TARGET_NAMES), rest
+    incoming = deltas.odds.where(F.col(ARR) == first_odds).join(keys, KEY, "left_semi").drop(ARR).withColumn("__incoming", F.lit(True))
+    stacked = stored.select(*TARGET_NAMES, "__stored").withColumn("__incoming", F.lit(False)).unionByName(incoming, allowMissingColumns=True)
+    order = ordered.ordering("ModifiedOn", "__incoming", "__stored")
+    chosen = [(ordered.oldest_non_null if c in OLDEST_ODDS_COLUMNS else ordered.newest_non_null)(c, order).alias(c) for c in TARGET_NAMES if c != KEY]
+    return stacked.groupBy(KEY).agg(*chosen).select(*TARGET_NAMES), rest
+
+
 def _shape(df: DataFrame) -> DataFrame:
     """``MatchId``, the position, then every other target column (typed null if absent)."""
     present = set(df.columns)
@@ -221,16 +261,32 @@ def flag_late_rows(rows: DataFrame) -> DataFrame:
     return joined.withColumn("__late", late).drop("__b", "__carry")
 
 
-def fold(base: DataFrame, deltas: Deltas) -> DataFrame:
+def fold(base: DataFrame, deltas: Deltas, merge_repeats: bool = True) -> DataFrame:
     """The per-match table after applying every delta, in arrival order, to ``base``.
 
+    Stored rows that repeat a ``MatchId`` are merged, if not by an odds object then at the
+    end.  With ``merge_repeats`` off they wait for an odds object, which a later call may
+    bring.
+
     Rows with a null ``MatchId`` (in the base or a delta) are left out; the caller
     keeps them aside.  The reduced rows are aggregated by ``MatchId``.  The wide
     projections and aggregates are written as SQL expressions, so building the plan
     takes a few calls into the JVM rather than thousands.
     """
     # Only stored rows and odds rows carry odds columns and a time, so only they can be late.
-    base_rows = unique_state(base).withColumn(ARR, base_position())
+    stored = validate_and_order(base).select(*TARGET_NAMES).where(F.col(KEY).isNotNull())
+    repeated = stored.groupBy(KEY).count().where("count > 1").select(KEY)
+    apart = None
+    if not repeated.isEmpty():  # seldom, so the plan for it is left out otherwise
+        repeated = reliable_checkpoint(repeated)
+        merge = merge_repeats or not deltas.odds_marks.isEmpty()
+        rows, deltas = merge_repeated_rows(stored.join(repeated, KEY, "left_semi"), repeated, deltas, merge)
+        stored = stored.join(repeated, KEY, "left_anti")
+        if merge:
+            stored = stored.unionByName(rows)
+        else:
+            apart = rows
+    base_rows = stored.withColumn(ARR, base_position())
     timed = _shape(base_rows).unionByName(_shape(deltas.odds)).where(F.col(KEY).isNotNull())
     others = _shape(deltas.bets).unionByName(_shape(deltas.match)).where(F.col(KEY).isNotNull())
     flagged = flag_late_rows(timed).unionByName(others.withColumn("__late", F.lit(False)))
@@ -243,7 +299,8 @@ def fold(base: DataFrame, deltas: Deltas) -> DataFrame:
         else f"`{c}`"
         for c in TARGET_NAMES
     ]
-    return merged.selectExpr(*totals)
+    table = merged.selectExpr(*totals)
+    return table if apart is None else table.unionByName(apart)
 
 
 def fold_objects(base: DataFrame, objects: DataFrame, bets: DataFrame, matches: DataFrame,
@@ -277,6 +334,7 @@ def event_time_deltas(bets: DataFrame, matches: DataFrame, ticks: DataFrame) ->
         match=match_delta.select(KEY, ARR, *MATCH_COLUMNS),
         odds=odds_delta.select(KEY, ARR, *[c for c in R.ODDS_OUTPUT if c != KEY]),
         bets_marks=marks,
+        odds_marks=spark.range(1).select(at(3).alias(ARR)),
         rejected=bred.rejected,
         null_keys=null_keys,
     )

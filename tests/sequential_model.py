@@ -146,51 +146,44 @@ def empty_row(key) -> dict:
 
 
 def apply_bets(state: dict, delta: dict) -> None:
-    for k, row in state.items():
+    """``state`` holds a list of rows per match: one, or several until an odds object comes."""
+    for k, rows in state.items():
         t, w = delta.get(k, (0.0, 0.0))
-        row["TurnOver_SGD"] = (row["TurnOver_SGD"] or 0.0) + t
-        row["Winlost_SGD"] = (row["Winlost_SGD"] or 0.0) + w
+        for row in rows:
+            row["TurnOver_SGD"] = (row["TurnOver_SGD"] or 0.0) + t
+            row["Winlost_SGD"] = (row["Winlost_SGD"] or 0.0) + w
     for k, (t, w) in delta.items():
         if k is None or k in state:
             continue
         row = empty_row(k)
         row["TurnOver_SGD"], row["Winlost_SGD"] = t, w
-        state[k] = row
+        state[k] = [row]
 
 
 def apply_match(state: dict, delta: dict) -> None:
     for k, d in delta.items():
         if k is None:
             continue
-        row = state.setdefault(k, empty_row(k))
-        for c, v in d.items():
-            if c != "MatchId" and v is not None:
-                row[c] = v
+        for row in state.setdefault(k, [empty_row(k)]):
+            for c, v in d.items():
+                if c != "MatchId" and v is not None:
+                    row[c] = v
 
 
 def apply_odds(state: dict, delta: dict) -> None:
-    for k, d in delta.items():
-        if k is None:
-            continue
-        if k not in state:
-            row = empty_row(k)
-            row.update(d)
-            state[k] = row
-            continue
-        s = state[k]
-        s_key = (_lowest_key(s["ModifiedOn"]), 0)
-        d_key = (_lowest_key(d["ModifiedOn"]), 1)
-        new = dict(s)
+    """Stack stored rows and the delta row of each match: oldest or newest non-null value per column.
+
+    Rows of a match are kept in their order at equal times, and the delta row comes last.
+    """
+    for k in {*state, *delta} - {None}:
+        rows = [*state.get(k, []), *([empty_row(k) | delta[k]] if k in delta else [])]
+        rows = sorted(rows, key=lambda r: _lowest_key(r["ModifiedOn"]))
+        merged = empty_row(k)
         for c in TARGET:
-            if c == "MatchId":
-                continue
-            sv, dv = s[c], d.get(c)
-            if sv is None or dv is None:
-                new[c] = dv if sv is None else sv
-                continue
-            delta_wins = d_key < s_key if c in OLDEST else d_key > s_key
-            new[c] = dv if delta_wins else sv
-        state[k] = new
+            known = [r[c] for r in rows if r[c] is not None]
+            if known:
+                merged[c] = known[0] if c in OLDEST else known[-1]
+        state[k] = [merged]
 
 
 def route(key: str) -> str:
@@ -216,15 +209,9 @@ def consolidate(base: list[dict], objects: list[dict], bets: list[dict], matches
                 ticks: list[dict]) -> list[dict]:
     """Apply every feed object in order of landed_at, then file_key, to the base."""
     state: dict = {}
-    for r in base:
-        k = r["MatchId"]
-        if k is None:
-            continue
-        row = {c: r[c] for c in TARGET}
-        rank = tuple(_lowest_key(row[c]) for c in ["ModifiedOn"] + [c for c in TARGET if c not in ("MatchId", "ModifiedOn")])
-        if k not in state or rank > state[k][0]:
-            state[k] = (rank, row)
-    state = {k: row for k, (_, row) in state.items()}
+    for r in sorted(base, key=lambda r: [_lowest_key(r[c]) for c in TARGET]):
+        if r["MatchId"] is not None:
+            state.setdefault(r["MatchId"], []).append({c: r[c] for c in TARGET})
     by_file = {"bets": _by_file(bets), "match_result": _by_file(matches), "odds": _by_file(ticks)}
     for obj in sorted(objects, key=lambda o: (o["landed_at"], o["file_key"])):
         feed = route(obj["file_key"])
@@ -239,7 +226,9 @@ def consolidate(base: list[dict], objects: list[dict], bets: list[dict], matches
             apply_match(state, match_delta(rows))
         else:
             apply_odds(state, odds_delta(rows))
-    return [state[k] for k in sorted(state)]
+    if any(len(rows) > 1 for rows in state.values()):
+        apply_odds(state, {})
+    return [state[k][0] for k in sorted(state)]
 
 
 def same(a, b, rel=1e-9) -> bool:

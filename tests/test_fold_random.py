@@ -30,19 +30,23 @@ def _price(rng):
     return None if r < 0.1 else 0.01 if r < 0.25 else round(rng.uniform(1.01, 5), 3)
 
 
-def generate(seed=7, matches=300, objects=14, spread_seconds=5):
+FEEDS = ["bets", "odds", "odds", "match_result", "settlement"]
+
+
+def generate(seed=7, matches=300, objects=14, spread_seconds=5, repeats=1, feeds=FEEDS):
     rng = random.Random(seed)
-    feeds = [rng.choice(["bets", "odds", "odds", "match_result", "settlement"]) for _ in range(objects)]
+    feeds = [rng.choice(feeds) for _ in range(objects)]
     keys = [f"lake/{f}/day=20260105/o{i:02d}.parquet" for i, f in enumerate(feeds)]
     listing = [(k, "b", 1, T0 + dt.timedelta(seconds=rng.randint(0, spread_seconds)), "e") for k in keys]
     bets, ticks, versions, base = [], [], [], []
     odds_id = 0
     for m in range(1, matches + 1):
-        if rng.random() < 0.4:
+        for _ in range(rng.choice([0, 0, 0, 1, 1, repeats])):
             row = {c: None for c in TARGET_NAMES}
             row.update(MatchId=m, BetType=rng.choice([5, 11, None]), FirstOdds1=_price(rng), LastOdds1=_price(rng),
                        FirstOddsId=rng.choice([None, 1]), HomeId=rng.choice([None, 3]),
-                       TurnOver_SGD=rng.choice([None, 10.0]), Winlost_SGD=rng.choice([None, -1.0]),
+                       FirstCom1=_price(rng), FinalHomeScore=rng.choice([None, 1, 2]),
+                       TurnOver_SGD=rng.choice([None, 10.0, 20.0]), Winlost_SGD=rng.choice([None, -1.0]),
                        ModifiedOn=_time(rng))
             base.append(tuple(row[c] for c in TARGET_NAMES))
         for k, f in zip(keys, feeds):
@@ -66,9 +70,15 @@ def generate(seed=7, matches=300, objects=14, spread_seconds=5):
     return listing, bets, ticks, versions, base
 
 
-@pytest.mark.parametrize("seed,spread", [(7, 5), (11, 5 * 86400), (23, 3 * 86400), (31, 20 * 86400)])
-def test_fold_equals_object_by_object_model_on_random_sequences(spark, seed, spread):
-    listing, bets, ticks, versions, base = generate(seed, objects=24, spread_seconds=spread)
+ODDS_LATE = ["bets", "bets", "match_result", "match_result", "odds"]
+
+
+@pytest.mark.parametrize("seed,spread,repeats,feeds", [
+    (7, 5, 1, FEEDS), (11, 5 * 86400, 1, FEEDS), (31, 20 * 86400, 3, FEEDS),
+    (37, 5, 3, ODDS_LATE), (43, 3 * 86400, 2, ODDS_LATE), (47, 5, 3, ["match_result"]), (53, 5, 2, ["bets", "match_result"]),
+])
+def test_fold_equals_object_by_object_model_on_random_sequences(spark, seed, spread, repeats, feeds):
+    listing, bets, ticks, versions, base = generate(seed, objects=24, spread_seconds=spread, repeats=repeats, feeds=feeds)
     schema = empty_from_schema(spark).schema
     base_df = spark.createDataFrame(base, schema)
     table, _ = fold_plan.fold_objects(

@@ -47,13 +47,16 @@ def test_classify_bodies(spark):
     bodies = [None, "invalid-json", "{}", "[]", "null", json.dumps({"Records": []}),
               json.dumps({"version": "0", "detail": {}}),
               _body(("b", "lake/bets/a.parquet"), ("b", "lake/odds/c.parquet")),
-              _body(("", "lake/bets/a.parquet")), _body(("b", None))]
-    out = N.classify_notifications(_messages(spark, bodies)).orderBy("message_id", "record_no").collect()
+              _body(("", "lake/bets/a.parquet")), _body(("b", None)),
+              _body(("b", "k/bets/a")) + "] xyz", _body(("b", "k/bets/a")) + ', "x"', _body(("b", "k/bets/a")) + " {}",
+              " " + _body(("b", "k/bets/a")) + " \n"]
+    out = N.classify_notifications(_messages(spark, bodies)).orderBy(F.length("message_id"), "message_id", "record_no").collect()
     got = [(r.message_id, r.record_no, r.status) for r in out]
     assert got == [
         ("m0", None, "fail"), ("m1", None, "fail"), ("m2", None, "skip"), ("m3", None, "fail"),
         ("m4", None, "fail"), ("m5", None, "skip"), ("m6", None, "skip"),
         ("m7", 0, "ok"), ("m7", 1, "ok"), ("m8", 0, "fail"), ("m9", 0, "fail"),
+        ("m10", None, "fail"), ("m11", None, "fail"), ("m12", None, "fail"), ("m13", 0, "ok"),
     ]
 
 
