@@ -205,9 +205,20 @@ def merge_repeated_rows(rows: DataFrame, keys: DataFrame, deltas: Deltas, merge:
         return stored.select(*TARGET_NAMES), rest
     incoming = deltas.odds.where(F.col(ARR) == first_odds).join(keys, KEY, "left_semi").drop(ARR).withColumn("__incoming", F.lit(True))
     stacked = stored.select(*TARGET_NAMES, "__stored").withColumn("__incoming", F.lit(False)).unionByName(incoming, allowMissingColumns=True)
-    order = ordered.ordering("ModifiedOn", "__incoming", "__stored")
+    return _by_recency(stacked, ordered.ordering("ModifiedOn", "__incoming", "__stored")), rest
+
+
+def _by_recency(rows: DataFrame, order: Column) -> DataFrame:
+    """One row per match with the oldest or newest non-null value of each column."""
     chosen = [(ordered.oldest_non_null if c in OLDEST_ODDS_COLUMNS else ordered.newest_non_null)(c, order).alias(c) for c in TARGET_NAMES if c != KEY]
-    return stacked.groupBy(KEY).agg(*chosen).select(*TARGET_NAMES), rest
+    return rows.groupBy(KEY).agg(*chosen).select(*TARGET_NAMES)
+
+
+def one_row_per_match(table: DataFrame) -> DataFrame:
+    """A folded table in which repeated stored rows may still wait for an odds object, merged."""
+    if table.groupBy(KEY).count().where("count > 1").isEmpty():
+        return table
+    return _by_recency(table, ordered.ordering("ModifiedOn", *[c for c in TARGET_NAMES if c != "ModifiedOn"]))
 
 
 def _shape(df: DataFrame) -> DataFrame:

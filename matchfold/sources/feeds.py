@@ -2,21 +2,18 @@
 
 from __future__ import annotations
 
-import logging
 import re
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from matchfold.functions.objects import feed_route
 from matchfold.plans.reductions import BETS_REQUIRED, MATCH_REQUIRED, ODDS_REQUIRED
-
-log = logging.getLogger(__name__)
+from matchfold.sources.objects import decode_objects, faults_of, rows_of
+from matchfold.sources.snapshots import path_exists, reliable_checkpoint
 
 # Columns each feed's reduction reads, by route name.
 REQUIRED_COLUMNS = {
@@ -25,6 +22,17 @@ REQUIRED_COLUMNS = {
     "odds": ODDS_REQUIRED,
 }
 
+# All columns of each feed's objects.
+FEED_SCHEMAS = {
+    "bets": "BetId bigint, MatchId bigint, SportId bigint, CustomerId bigint, Status string, Currency string, "
+            "Actual_Stake decimal(18,4), ActualRate double, Winlost string, TransDate timestamp_ntz",
+    "match_result": "matchId bigint, sportId bigint, leagueId bigint, homeId bigint, awayId bigint, eventDate string, "
+                    "kickOffTime string, htHomeScore bigint, htAwayScore bigint, finalHomeScore bigint, "
+                    "finalAwayScore bigint, modifiedOn string",
+    "odds": "oddsId bigint, matchId bigint, betType bigint, liveIndicator boolean, odds1 double, odds2 double, "
+            "com1 double, comX double, com2 double, modifiedOn string",
+}
+
 # Table names of the lake, as stored under one folder.
 BETS_TABLE = "bet_rows"
 ODDS_TABLE = "odds_ticks"
@@ -159,58 +167,54 @@ def _literal_path(path: str) -> str:
 
 
 FAULT_SCHEMA = "file_key string, reason string"
-FOOTER_READS = 8
+LOOKUPS = 8
+
+
+def read_object_files(spark: SparkSession, lake_root: str, *paths: str) -> DataFrame:
+    """``file_key`` and ``content`` of every file at or below the given paths."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(list(paths))
+    return files.select(object_key_of(F.col("path"), lake_root.rstrip("/")).alias("file_key"), "content")
 
 
 class ObjectReader:
     """Reads exactly the named objects of one feed from a lake folder.
 
     Streaming jobs hand it the keys of one micro-batch (bounded by the per-trigger cap),
-    so each trigger reads its own objects instead of scanning the whole feed.  An object
-    that is missing, isn't Parquet or lacks a required column gives no rows; ``faults``
-    names it, and the others are read as usual.
-
-    The schema is fixed up front (given, or taken from the feed's files once), so a batch
-    without objects of this feed still yields a typed empty frame.
+    so each trigger reads its own objects instead of scanning the whole feed.  The executors
+    open the objects.  One that is missing, damaged anywhere or short of a required column
+    gives no rows; ``faults`` names it, and the others are read as usual.
     """
 
-    def __init__(self, spark: SparkSession, lake_root: str, feed: str, schema: T.StructType | None = None,
-                 prefix: str = "*"):
+    def __init__(self, spark: SparkSession, lake_root: str, feed: str, schema: T.StructType | None = None):
         self.spark = spark
         self.root = lake_root.rstrip("/")
         self.feed = feed
-        if schema is None:
-            schema = read_feed_objects(spark, self.root, feed, prefix).schema
-        self.schema = T.StructType([f for f in schema.fields if f.name not in ("file_key", "day")])
-        self._checked: dict[str, str | None] = {}
+        fields = (schema or T.StructType.fromDDL(FEED_SCHEMAS[feed])).fields
+        self.schema = T.StructType([f for f in fields if f.name not in ("file_key", "day")])
+        self._held: tuple[set[str], DataFrame | None] = set(), None
 
     def _names(self, keys: DataFrame) -> list[str]:
         mine = keys.select("file_key").where(feed_route("file_key") == F.lit(self.feed)).distinct()
         return sorted(r[0] for r in mine.collect() if r[0])
 
-    def _fault(self, name: str) -> str | None:
-        """Why an object can't be used, judged by its footer; None if it can."""
-        try:
-            scan_object(self.spark, _literal_path(f"{self.root}/{name}"), self.feed)
-        except Py4JJavaError as error:
-            reason = error.java_exception.getMessage()
-        except (PySparkException, ValueError) as error:
-            reason = str(error)
-        else:
-            return None
-        reason = (reason or "unreadable").partition("\n")[0]
-        log.warning("%s is set aside: %s", name, reason)
-        return reason
-
     def faults(self, keys: DataFrame) -> DataFrame:
         """The named objects of this feed that can't be used: ``file_key`` and ``reason``.
 
-        Every call looks at the objects again, so one that has been mended is accepted.
+        Every call looks at the objects again, so one that has been mended is accepted.  Their
+        rows are kept for ``read``.
         """
         names = self._names(keys)
-        with ThreadPoolExecutor(FOOTER_READS) as pool:
-            self._checked = dict(zip(names, pool.map(self._fault, names)))
-        return self.spark.createDataFrame([(n, r) for n, r in self._checked.items() if r is not None], FAULT_SCHEMA)
+        with ThreadPoolExecutor(LOOKUPS) as pool:
+            found = list(pool.map(lambda name: path_exists(self.spark, f"{self.root}/{name}"), names))
+        gone = self.spark.createDataFrame([(n, "missing") for n, there in zip(names, found) if not there], FAULT_SCHEMA)
+        paths = [_literal_path(f"{self.root}/{n}") for n, there in zip(names, found) if there]
+        if not paths:
+            self._held = set(names), None
+            return gone
+        decoded = reliable_checkpoint(decode_objects(
+            read_object_files(self.spark, self.root, *paths), self.schema, REQUIRED_COLUMNS[self.feed]))
+        self._held = set(names), decoded
+        return gone.unionByName(faults_of(decoded).where("fault <> ''").withColumnRenamed("fault", "reason"))
 
     def empty(self) -> DataFrame:
         fields = self.schema.fields + [T.StructField("file_key", T.StringType()), T.StructField("day", T.StringType())]
@@ -218,14 +222,11 @@ class ObjectReader:
 
     def read(self, keys: DataFrame) -> DataFrame:
         """Rows of the usable objects whose ``file_key`` is in ``keys``, with file_key and day."""
-        names = self._names(keys)
-        if not self._checked.keys() >= set(names):
+        names = set(self._names(keys))
+        if not self._held[0] >= names:
             self.faults(keys)
-        names = [n for n in names if self._checked[n] is None]
-        if not names:
+        held, decoded = self._held
+        if decoded is None or not names:
             return self.empty()
-        paths = [_literal_path(f"{self.root}/{name}") for name in names]
-        df = self.spark.read.schema(self.schema).parquet(*paths)
-        key = object_key_of(F.col("_metadata.file_path"), self.root)
-        day = F.regexp_extract(key, r"/day=([^/]*)/", 1)
-        return df.select(*self.schema.fieldNames(), key.alias("file_key"), day.alias("day"))
+        rows = rows_of(decoded).select(*self.schema.fieldNames(), "file_key", "day")
+        return rows if held == names else rows.where(F.col("file_key").isin(list(names)))

@@ -42,6 +42,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def any_path(spark: SparkSession, pattern: str) -> bool:
+    """Whether anything lies at a path with wildcards."""
+    fs, jpattern = _fs(spark, pattern)
+    return bool(fs.globStatus(jpattern))
+
+
 def _touch(spark: SparkSession, path: str, text: str = "") -> None:
     fs, jpath = _fs(spark, path)
     out = fs.create(jpath, False)
