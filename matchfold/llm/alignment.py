@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchfold.llm.bpe import TokenBytes, Vocabulary
-from matchfold.llm.tables import look_up
+from matchfold.llm.tables import broadcast_limit, look_up
 from matchfold.llm.words import in_slices
 
 SPACE_MARK = "▁"
@@ -110,7 +110,7 @@ def alignment_measures(docs: DataFrame, ranks: str, pieces: bytes) -> DataFrame:
     counts = links.groupBy("pair").agg(F.sum(F.col("n") * F.col("times")).alias("held"), F.count("*").alias("n")).withColumn("token", token).checkpoint()
     highest = counts.groupBy("token").agg(F.max("held").alias("highest"))
     judged = counts.join(highest, "token").select("pair", "n", "held", (F.col("held") == F.col("highest")).alias("best")).checkpoint()
-    weighed = look_up(links.drop("n"), judged, "pair").groupBy("digest").agg(
+    weighed = look_up(links.drop("n"), judged, "pair", broadcast_limit(judged)).groupBy("digest").agg(
         F.sum("times").alias("n_links"),
         F.sum(F.when(F.col("best"), F.col("times")).otherwise(0)).alias("n_best"),
         F.sum(F.col("times") * F.col("held")).alias("count_sum"),

@@ -4,8 +4,8 @@ Each language has a suffix automaton of some of its labelled text.  A text is pa
 every language into phrases, each the longest match that the automaton allows from where the
 last one ended.  The fewer phrases a language needs, the better it predicts the text.
 
-All automata stand in one transition table, so many text segments are parsed side by side:
-one NumPy step moves every segment on by one character in every language.
+All automata stand in one transition table, so many texts are parsed side by side:
+one NumPy step moves every text on by one byte in every language.
 """
 
 from __future__ import annotations
@@ -25,36 +25,43 @@ from matchfold.llm.words import in_slices, text_groups
 SAMPLE_DOCUMENTS = 150
 """At most about so many labelled texts per language are learned from."""
 SAMPLE_CHARS = 30_000
-"""Characters of them that go into a language's automaton."""
-ALPHABET = 120
-SEGMENT = 256
-CHUNK_CHARS = 500_000
+"""A language's sample ends with the text that reaches so many characters."""
+LANGUAGES = 1_000
+"""More labels than this are refused."""
+RUN_SYMBOLS = 8_192
+CHUNK_CHARS = 2_000_000
 UNKNOWN_LANGUAGE = "und"
 
-GAP, UNKNOWN, PAD = 0, 1, 2
-"""Symbols besides letters: anything between words, a letter no sample holds, and nothing."""
+GAP, UNKNOWN = 0, 1
+"""Symbols besides the bytes of letters: anything between words, and a byte no sample holds."""
 
 
 def learn(labelled: DataFrame) -> tuple[tuple[str, str], ...]:
     """Sample text for each value of ``lang``, in order, from rows ``(text, lang)``.
 
-    The sample follows from the texts alone, so equal tables give equal samples.
+    A sample holds whole texts, in an order that follows from the texts alone, so equal tables
+    give equal samples.  Texts longer than a sample serve only a language without others, which
+    then learns from its shortest.
     """
     rows = labelled.where("lang IS NOT NULL")
-    counts = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
+    counts = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().limit(LANGUAGES + 1).collect()}
+    if len(counts) > LANGUAGES:
+        raise ValueError(f"more than {LANGUAGES} values of lang")
     if not counts:
         return ()
+    texts = rows.where(F.length("text") > 0).select("lang", "text", F.length("text").alias("size"))
+    short = texts.where(F.col("size") <= SAMPLE_CHARS)
     shares = F.create_map(*[F.lit(x) for lang, n in counts.items() for x in (lang, min(1.0, SAMPLE_DOCUMENTS / n))])
-    drawn = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < shares[F.col("lang")] * 1_000_000
-    excerpt = F.substring("text", 1, SAMPLE_CHARS)
-    texts: dict[str, list[str]] = {lang: [] for lang in sorted(counts)}
-    for row in rows.where("text IS NOT NULL").where(drawn).select("lang", excerpt.alias("text")).distinct().orderBy("lang", F.xxhash64("text")).collect():
-        texts[row["lang"]].append(row["text"])
-    samples = []
-    for lang, own in texts.items():
-        each = max(1, SAMPLE_CHARS // max(1, len(own)))
-        samples.append((lang, "\n".join(t[:each] for t in own) if sum(map(len, own)) > SAMPLE_CHARS else "\n".join(own)))
-    return tuple(samples)
+    drawn = short.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < shares[F.col("lang")] * 1_000_000)
+    samples: dict[str, list[str]] = {lang: [] for lang in sorted(counts)}
+    for row in drawn.select("lang", "text").distinct().orderBy("lang", F.xxhash64("text")).collect():
+        if sum(map(len, samples[row["lang"]])) < SAMPLE_CHARS:
+            samples[row["lang"]].append(row["text"])
+    if left := [lang for lang, own in samples.items() if not own]:
+        shortest = texts.where(F.col("lang").isin(left)).groupBy("lang").agg(F.min_by("text", F.struct("size", F.xxhash64("text"))).alias("text"))
+        for row in shortest.collect():
+            samples[row["lang"]].append(row["text"])
+    return tuple((lang, "\n".join(own)) for lang, own in samples.items())
 
 
 def _suffix_automaton(symbols: list[int]) -> list[dict[int, int]]:
@@ -87,22 +94,21 @@ def _suffix_automaton(symbols: list[int]) -> list[dict[int, int]]:
 
 
 class Parser:
-    """Counts of phrases per language for texts parsed side by side."""
+    """Counts of phrases per language for texts parsed side by side.
+
+    Letters are read as their lower-case UTF-8 bytes, so the table stays narrow for any script.
+    """
 
     def __init__(self, samples: tuple[tuple[str, str], ...]):
         self.languages = [lang for lang, _ in samples]
-        letters, counts = np.unique(_codes("".join(t for _, t in samples).lower()), return_counts=True)
-        counts = counts * (character_kinds()[letters] == LETTER)
-        letters = letters[np.argsort(-counts, kind="stable")][: min(ALPHABET, np.count_nonzero(counts))]
-        self.symbol = np.where(character_kinds() == LETTER, np.uint8(UNKNOWN), np.uint8(GAP))
-        for i, letter in enumerate(letters.tolist()):
-            self.symbol[letter] = PAD + 1 + i
-            if len(upper := chr(letter).upper()) == 1:
-                self.symbol[ord(upper)] = PAD + 1 + i
-        self.width = PAD + 1 + len(letters)
-        self.roots, size, bits = [], 0, []
-        streams = [self.stream(text)[0] for _, text in samples]
+        data, letter = _letter_bytes("".join(t for _, t in samples).lower())
+        used = np.unique(data[letter])
+        self.symbol = np.full(256, UNKNOWN, np.uint8)
+        self.symbol[used] = np.arange(UNKNOWN + 1, UNKNOWN + 1 + len(used))
+        self.width = UNKNOWN + 1 + len(used)
+        streams = [self.stream([text])[0] for _, text in samples]
         table = np.empty((sum(2 * len(s) + 1 for s in streams), self.width), np.int32)  # an automaton has no more states
+        self.roots, size, bits = [], 0, []
         for stream in streams:
             moves = _suffix_automaton(stream.tolist())
             root = np.full(self.width, 2 * size + 1)  # a phrase ends, the next begins here
@@ -110,46 +116,56 @@ class Parser:
             table[size : size + len(moves)] = root
             for state, own in enumerate(moves, size):
                 table[state, list(own)] = [2 * (t + size) for t in own.values()]
-            table[size : size + len(moves), PAD] = 2 * np.arange(size, size + len(moves))
             self.roots.append(size)
             size += len(moves)
             bits.append(np.log2(len(stream) + 2))
         self.table = table[:size].ravel()
         self.bits = np.array(bits)
 
-    def stream(self, text: str, gaps: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
-        """Symbols of a text with each run of non-letters as one, and which characters they are."""
-        symbols = self.symbol[_codes(text)]
-        keep = (symbols != GAP) | np.append(True, symbols[:-1] != GAP)
-        if gaps is not None:
-            keep[gaps] = False
-        return symbols[keep], np.flatnonzero(keep)
+    def stream(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The symbols of all texts, each run of non-letters as one, and the bounds of each text."""
+        lowered = [t.lower() for t in texts]
+        data, letter = _letter_bytes("\n".join(lowered) + "\n")
+        ends = np.cumsum([len(t.encode("utf-8", "surrogatepass")) + 1 for t in lowered])
+        symbols = np.where(letter, self.symbol[data], np.uint8(GAP))
+        keep = letter | np.append(True, letter[:-1])
+        keep[ends - 1] = False
+        return symbols[keep], np.append(0, np.cumsum(keep)[ends - 1])
 
     def rates(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Bits per symbol for each text and language, and whether each text has a letter."""
-        ends = np.cumsum([len(t) + 1 for t in texts])
-        symbols, where = self.stream("\n".join(texts) + "\n", ends - 1)
-        bounds = np.append(0, np.searchsorted(where, ends))
+        """Bits per symbol for each text and language, and whether each text has a letter.
+
+        Texts are parsed side by side; one with over ``RUN_SYMBOLS`` symbols is parsed in
+        several runs, each of which starts a phrase of its own.
+        """
+        symbols, bounds = self.stream(texts)
         sizes = np.diff(bounds)
         letters = np.diff(np.append(0, np.cumsum(symbols != GAP))[bounds])
-        segments = -(-sizes // SEGMENT)
-        first = np.append(0, np.cumsum(segments))
-        lanes = np.full(first[-1] * SEGMENT, PAD, np.uint8)
-        lanes[np.arange(len(symbols)) + np.repeat(first[:-1] * SEGMENT - bounds[:-1], sizes)] = symbols
-        lanes = np.ascontiguousarray(lanes.reshape(-1, SEGMENT).T)
-        state = np.repeat(np.array(self.roots, np.int64)[:, None], first[-1], axis=1)
-        phrases = np.ones(state.shape, np.int64)
-        for step in lanes:
-            moved = self.table.take(state * self.width + step)
-            phrases += moved & 1
-            state = moved.astype(np.int64) >> 1
-        total = np.append(np.zeros((len(self.roots), 1), np.int64), np.cumsum(phrases, axis=1), axis=1)
-        per_text = (total[:, first[1:]] - total[:, first[:-1]]).T
+        runs = -(-sizes // RUN_SYMBOLS)
+        text = np.repeat(np.arange(len(texts)), runs)
+        start = bounds[text] + RUN_SYMBOLS * (np.arange(len(text)) - np.repeat(np.cumsum(runs) - runs, runs))
+        length = np.minimum(RUN_SYMBOLS, bounds[text + 1] - start)
+        order = np.argsort(-length, kind="stable")
+        text, start, length = text[order], start[order], length[order]
+        active = np.searchsorted(-length, -np.arange(length.max(initial=0)))  # runs longer than each step
+        state = np.repeat(np.array(self.roots, np.int32)[:, None], len(text), axis=1)
+        phrases = np.ones(state.shape, np.int32)
+        for step, n in enumerate(active.tolist()):
+            moved = self.table.take(state[:, :n] * np.int64(self.width) + symbols[start[:n] + step])
+            phrases[:, :n] += moved & 1
+            state[:, :n] = moved >> 1
+        per_text = np.stack([np.bincount(text, own, len(texts)) for own in phrases], axis=1)
         return per_text * self.bits / np.maximum(sizes, 1)[:, None], letters > 0
 
 
-def _codes(text: str) -> np.ndarray:
-    return np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
+def _letter_bytes(text: str) -> tuple[np.ndarray, np.ndarray]:
+    """The UTF-8 bytes of a text, and which of them belong to a letter."""
+    codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
+    data = np.frombuffer(text.encode("utf-8", "surrogatepass"), np.uint8)
+    letter = character_kinds()[codes] == LETTER
+    if len(data) > len(codes):
+        letter = np.repeat(letter, 1 + (codes > 0x7F).astype(np.int64) + (codes > 0x7FF) + (codes > 0xFFFF))
+    return data, letter
 
 
 @lru_cache(1)

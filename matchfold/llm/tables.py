@@ -20,14 +20,25 @@ def broadcast_if_small(table: DataFrame, row_bytes: int | Column) -> DataFrame:
     return F.broadcast(table) if size <= BROADCAST_BYTES else table
 
 
-def look_up(rows: DataFrame, counted: DataFrame, key: str) -> DataFrame:
+def look_up(rows: DataFrame, counted: DataFrame, key: str, common: int = COMMON) -> DataFrame:
     """Join rows with one row for each key, whose ``n`` says how many of them have it.
 
-    Both should be checkpointed or cheap to read again.  No task gets all rows of a common key.
+    Both should be checkpointed or cheap to read again.  Keys in more than ``common`` rows are
+    sent to all tasks if they fit, so no task gets all rows of such a key.
     """
-    common = broadcast_if_small(counted.where(F.col("n") > COMMON), 64)
-    others = rows.join(common.select(key), key, "left_anti").join(counted.where(F.col("n") <= COMMON), key)
-    return rows.join(common, key).unionByName(others)
+    frequent = broadcast_if_small(counted.where(F.col("n") > common), 64)
+    others = rows.join(frequent.select(key), key, "left_anti").join(counted.where(F.col("n") <= common), key)
+    return rows.join(frequent, key).unionByName(others)
+
+
+def broadcast_limit(counted: DataFrame) -> int:
+    """The smallest power of ten (or 0) so that all keys in more rows than that can be broadcast.
+
+    With it, ``look_up`` shuffles only the rows of keys too rare for the broadcast table.
+    """
+    limits = [0, *(10**i for i in range(5))]
+    keys = counted.agg(*[F.count_if(F.col("n") > limit) for limit in limits]).first()
+    return next((limit for limit, n in zip(limits, keys) if 64 * n <= BROADCAST_BYTES), COMMON)
 
 
 def connected_components(links: DataFrame) -> DataFrame:

@@ -286,6 +286,34 @@ def test_languages_are_told_apart(spark, empty):
     assert language.learn(empty) == () and language.identify(empty, samples).count() == 0
 
 
+def test_phrases_equal_a_plain_longest_match_parse():
+    """Latin, Chinese and Japanese letters; the parser's phrases against a search in the sample text."""
+    rng = random.Random(31)
+    letters = {"la": "abcdé", "zh": "".join(map(chr, range(0x4E00, 0x4F00))), "ja": "".join(map(chr, range(0x3041, 0x3090)))}
+
+    def text(lang: str, n: int) -> str:
+        return " ".join("".join(rng.choice(letters[lang]) for _ in range(rng.randint(1, 6))) for _ in range(n))
+
+    samples = tuple((lang, text(lang, 150)) for lang in letters)
+    parser = language.Parser(samples)
+    tests = [text(lang, n) for lang in letters for n in (1, 7, 40)] + ["12 %", "Éa, B!"]
+    rates, worded = parser.rates(tests)
+
+    def stream(t: str) -> bytes:
+        return re.sub(rb"[\x00-\x60{|}~]+", b" ", t.lower().encode())
+
+    for own, rate, has_letter in zip(tests, rates, worded):
+        data = stream(own) + (b"" if stream(own).endswith(b" ") else b" ")
+        assert has_letter == bool(data.strip())
+        for (_, sample), got, bits in zip(samples, rate, parser.bits):
+            known, phrases, start = stream(sample) + b" ", 1, 0
+            for end in range(1, len(data)):
+                if data[start:end] not in known:
+                    phrases, start = phrases + 1, end - 1
+            assert abs(got * (len(data) - 1) / bits - phrases) <= 1
+    assert [parser.languages[k] for k in rates.argmin(axis=1)][:9] == [lang for lang in letters for _ in range(3)]
+
+
 def test_toxicity_follows_the_labels_and_spares_exceptions(spark, empty):
     rng = random.Random(4)
     rows = [(f"{prose(rng, 20)} {'wretch zounds' if i % 4 == 0 else ''} {prose(rng, 20)}", int(i % 4 == 0)) for i in range(200)]
