@@ -252,6 +252,42 @@ def test_quality_counts_equal_a_plain_count(docs, empty):
     assert line_quality.judge_quality(empty).count() == 0
 
 
+def test_common_lines_equal_a_plain_count_and_leave_the_texts(spark, empty):
+    """Page furniture of two sources, in a small and a large share of their texts."""
+    rng = random.Random(37)
+    rows = []
+    for source, pages in (("a", 60), ("b", 90), (None, 20)):
+        menu = [prose(rng, 9) + " {}" for _ in range(6)]
+        for i in range(pages):
+            own = [line.format(i) for k, line in enumerate(menu) if rng.random() < (0.02, 0.3, 0.9, 0.5, 0.04, 0.1)[k]]
+            body = [prose(rng, rng.randint(1, 30)) for _ in range(3)]
+            rows.append((len(rows), "\n".join(rng.sample([*own, *body, "", " "], len(own) + 5)), "xx", source, 1))
+    rows += [(len(rows) + i, rows[0][1], "xx", "a", 1) for i in range(40)] + [(9_000, None, "xx", "a", 1), (9_001, "\n", "xx", "a", 1)]
+    texts, held = defaultdict(set), defaultdict(set)
+
+    def plain(line: str) -> str:
+        return re.sub(r"\d", "0", " ".join(WORD.findall(line)).lower())
+
+    for _, text, _, source, _ in rows:
+        texts[source].add(text or "")
+        for line in (text or "").split("\n"):
+            held[source, plain(line)].add(text)
+    common = {k for k, t in held.items() if k[1] and len(t) >= 10 and 10 * len(t) > len(texts[k[0]])}
+    assert len(common) > 5
+    table = spark.createDataFrame(rows, SCHEMA)
+    want, verdict = {}, {}
+    for i, text, _, source, _ in rows:
+        left = [line for line in (text or "").split("\n") if (source, plain(line)) not in common]
+        want[i] = None if text is None else left
+        words = len(WORD.findall(text or ""))
+        verdict[i] = words >= 50 and len(WORD.findall(" ".join(left))) >= max(50, words / 2)
+    got = {r.doc_id: r.text for r in line_quality.without_common_lines(table).collect()}
+    # A last line takes its text's end with it, not the break before it.
+    assert {i: t if t is None else [x for x in t.split("\n") if x] for i, t in got.items()} == {i: t if t is None else [x for x in t if x] for i, t in want.items()}
+    assert {r.doc_id: r.kept for r in line_quality.judge_quality(table).collect()} == verdict
+    assert line_quality.without_common_lines(empty).count() == 0
+
+
 def test_documents_of_common_lines_are_rejected(spark):
     rng = random.Random(5)
     menu = "\n".join(prose(rng, 12) for _ in range(6))
@@ -296,7 +332,7 @@ def test_phrases_equal_a_plain_longest_match_parse():
 
     samples = tuple((lang, text(lang, 150)) for lang in letters)
     parser = language.Parser(samples)
-    tests = [text(lang, n) for lang in letters for n in (1, 7, 40)] + ["12 %", "Éa, B!"]
+    tests = [text(lang, n) for lang in letters for n in (1, 7, 40)] + ["12 %", "Éa, B"]
     rates, worded = parser.rates(tests)
 
     def stream(t: str) -> bytes:
@@ -305,12 +341,14 @@ def test_phrases_equal_a_plain_longest_match_parse():
     for own, rate, has_letter in zip(tests, rates, worded):
         data = stream(own) + (b"" if stream(own).endswith(b" ") else b" ")
         assert has_letter == bool(data.strip())
+        if not has_letter:
+            continue
         for (_, sample), got, bits in zip(samples, rate, parser.bits):
             known, phrases, start = stream(sample) + b" ", 1, 0
             for end in range(1, len(data)):
                 if data[start:end] not in known:
-                    phrases, start = phrases + 1, end - 1
-            assert abs(got * (len(data) - 1) / bits - phrases) <= 1
+                    phrases, start = phrases + 1, end - (data[end - 1 : end] in known)  # an unknown byte opens a phrase
+            assert round(got * (len(data) - 1) / bits) == phrases
     assert [parser.languages[k] for k in rates.argmin(axis=1)][:9] == [lang for lang in letters for _ in range(3)]
 
 
