@@ -59,14 +59,19 @@ def settled_amounts(bets: DataFrame) -> DataFrame:
     })
 
 
-def drop_rejected_objects(rows: DataFrame, bad_col: str = "__bad_rows") -> DataFrame:
-    """Keep the rows of objects without a bad row, and drop ``bad_col``.
+def rejected_objects(bets: DataFrame) -> DataFrame:
+    """``file_key`` and ``bad_rows`` of the objects with a settled amount that is no number.
 
-    The few rejected objects are listed first and taken out by an anti-join, so the rows of
-    a large object stay where they are.
+    They are found in the raw feed, of which this reads four columns; nearly all rows go
+    before the count.
     """
-    rejected = rows.where(F.col(bad_col) > 0).select(F.col("file_key").alias("__rejected")).distinct()
-    return rows.join(rejected, F.col("file_key") == F.col("__rejected"), "left_anti").drop(bad_col)
+    bad = filters.filter_settled_bets(bets).where(B.bad_amount("Winlost"))
+    return bad.groupBy("file_key").agg(F.count("*").alias("bad_rows"))
+
+
+def drop_rejected_objects(rows: DataFrame, rejected: DataFrame) -> DataFrame:
+    """The rows of all other objects: an anti-join with a short list moves no large object."""
+    return rows.join(rejected.select("file_key"), "file_key", "left_anti")
 
 
 @dataclass
@@ -80,25 +85,19 @@ class BetsReduction:
 def reduce_bets_by_file(bets: DataFrame, materialize: bool = False) -> BetsReduction:
     """Reduce the bets feed to one row per (object, match), rejecting bad objects whole.
 
-    The aggregate keeps a bad-row count beside the sums, so the per-object decision is
-    taken from the reduced rows.  With
-    ``materialize`` the reduced rows are checkpointed, so plans that use them several
-    times (the fold reads them for deltas, decisions and the last accepted object) do
-    not scan the feed again.
+    With ``materialize`` the reduced rows are checkpointed with a count of bad rows, so plans
+    that use them several times (the fold reads them for deltas, decisions and the last
+    accepted object) do not scan the feed again.
     """
-    per_pair = settled_amounts(bets).groupBy("file_key", "MatchId").agg(
-        F.sum("__turnover").alias("TurnOver_SGD"),
-        F.sum("__winloss").alias("Winlost_SGD"),
-        F.sum("__bad").alias("__bad_rows"),
-    )
+    amounts = settled_amounts(bets)
+    sums = [F.sum("__turnover").alias("TurnOver_SGD"), F.sum("__winloss").alias("Winlost_SGD")]
     if materialize:
-        per_pair = reliable_checkpoint(per_pair)
-    rejected = (
-        per_pair.groupBy("file_key")
-        .agg(F.sum("__bad_rows").alias("bad_rows"))
-        .where(F.col("bad_rows") > 0)
-    )
-    accepted = drop_rejected_objects(per_pair)
+        per_pair = reliable_checkpoint(amounts.groupBy("file_key", "MatchId").agg(*sums, F.sum("__bad").alias("bad_rows")))
+        rejected = per_pair.groupBy("file_key").agg(F.sum("bad_rows").alias("bad_rows")).where("bad_rows > 0")
+    else:
+        per_pair = amounts.groupBy("file_key", "MatchId").agg(*sums)
+        rejected = rejected_objects(bets)
+    accepted = drop_rejected_objects(per_pair, rejected)
     return BetsReduction(accepted.select("file_key", "MatchId", "TurnOver_SGD", "Winlost_SGD"), rejected)
 
 
@@ -117,7 +116,7 @@ def bets_rollup(bets: DataFrame) -> DataFrame:
 
 def rejected_bets_objects(bets: DataFrame) -> DataFrame:
     """file_key and bad_rows of bets objects whose kept rows carry a non-numeric amount."""
-    return reduce_bets_by_file(bets).rejected
+    return rejected_objects(bets)
 
 
 def quarantine_bad_amounts(bets: DataFrame) -> DataFrame:

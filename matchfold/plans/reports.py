@@ -1,9 +1,9 @@
 """Business reports over the feeds: turnover by sport, league, bettor and match.
 
 Every bets report follows the same shape: aggregate kept rows per (object, report
-key) with a bad-amount count, drop the objects that hold a bad amount, then combine
-the per-object partial results per report key.  The raw feed is scanned once and the
-join that removes rejected objects runs on pre-aggregated rows.  Approximate
+key), drop the objects that hold a bad amount, then combine the per-object partial
+results per report key.  The short list of those objects comes from the raw feed, and the
+join that removes them runs on pre-aggregated rows.  Approximate
 measures use mergeable sketches (HLL for distinct counts, KLL for quantiles), so they
 can be combined across objects in the same way.
 """
@@ -30,15 +30,14 @@ def accepted_settled_by(bets: DataFrame, keys: Sequence[str | Column], extra: Se
         F.count(F.lit(1)).alias("bets"),
         F.sum("__turnover").alias("TurnOver_SGD"),
         F.sum("__winloss").alias("Winlost_SGD"),
-        F.sum("__bad").alias("__bad_rows"),
         *extra,
     )
-    return R.drop_rejected_objects(per)
+    return R.drop_rejected_objects(per, R.rejected_objects(bets))
 
 
 def accepted_rows(bets: DataFrame) -> DataFrame:
     """Kept settled rows of accepted objects, without those of rejected objects."""
-    return R.drop_rejected_objects(R.settled_amounts(bets), "__bad")
+    return R.drop_rejected_objects(R.settled_amounts(bets), R.rejected_objects(bets))
 
 
 def turnover_by_sport_day(bets: DataFrame) -> DataFrame:
@@ -204,9 +203,8 @@ def approx_stake_quantiles_by_sport(bets: DataFrame, k: int = 4096) -> DataFrame
     per = amounts.groupBy("file_key", "SportId").agg(
         F.count(F.when(valid, 1)).alias("bets"),
         F.kll_sketch_agg_double(F.when(valid, stake), F.lit(k)).alias("__kll"),
-        F.sum("__bad").alias("__bad_rows"),
     )
-    accepted = R.drop_rejected_objects(per).where(F.col("bets") > 0)
+    accepted = R.drop_rejected_objects(per, R.rejected_objects(bets)).where(F.col("bets") > 0)
     merged = accepted.groupBy("SportId").agg(
         F.sum("bets").alias("bets"), F.kll_merge_agg_double("__kll", F.lit(k)).alias("__kll"))
     q = F.kll_sketch_get_quantile_double
