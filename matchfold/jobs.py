@@ -534,9 +534,14 @@ def align_types(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ensure_key(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The stored table, given the delta's key column when it lacks one (it has it here)."""
+    """Bets totals merged into stored rows that have no key column.
+
+    The stored rows get a null key, so none of them matches and every total is a new row.
+    """
     lake = Lake(spark, tables_dir)
-    return schema_ops.ensure_key(lake.state, R.bets_rollup(lake.bets))
+    totals = R.bets_rollup(lake.bets)
+    stored = schema_ops.ensure_key(lake.state.drop(schema_ops.KEY), totals)
+    return merge.upsert_coalesce(stored, totals)
 
 
 def pad_columns(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -59,6 +59,12 @@ def settled_amounts(bets: DataFrame) -> DataFrame:
     })
 
 
+def settled_totals(bets: DataFrame) -> DataFrame:
+    """Settled turnover and win/loss per match of objects known to hold numbers only."""
+    return settled_amounts(bets).groupBy("MatchId").agg(
+        F.sum("__turnover").alias("TurnOver_SGD"), F.sum("__winloss").alias("Winlost_SGD"))
+
+
 def rejected_objects(bets: DataFrame) -> DataFrame:
     """``file_key`` and ``bad_rows`` of the objects with a settled amount that is no number.
 
