@@ -66,10 +66,12 @@ def drop_recurring_lines(docs: DataFrame, dropped: str | None = None) -> DataFra
     counts = inside.groupBy("leaf", "line").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "row")).alias("seen"))
     counts = counts.select("leaf", "line", "n", F.col("seen.doc_id").alias("seen_id"), "seen.row").checkpoint()
     heads = counts.groupBy("leaf").agg(F.max(F.struct("n", "line")).alias("top")).select("leaf", F.col("top.line").alias("head"))
-    # The wording of a line is read from one document that has it.
-    worded = docs.select("doc_id", "text").join(broadcast_if_small(counts, 48), F.col("doc_id") == F.col("seen_id"))
-    worded = worded.select("leaf", "line", F.get(masked_lines(F.col("text")), F.col("row")).alias("words"))
-    worded = worded.where("xxhash64(words) = line").dropDuplicates(["leaf", "line"]).checkpoint()
+    # The wording of a line is read from one document that has it; each text is split once.
+    sources = counts.select(F.col("seen_id").alias("source_id")).distinct().checkpoint()
+    wordings = docs.join(broadcast_if_small(sources, 16), F.col("doc_id") == F.col("source_id"))
+    wordings = wordings.select("source_id", F.posexplode(masked_lines(F.col("text"))).alias("at", "words"))
+    worded = wordings.join(broadcast_if_small(counts, 48), (F.col("source_id") == F.col("seen_id")) & (F.col("at") == F.col("row")))
+    worded = worded.select("leaf", "line", "words").where("xxhash64(words) = line").dropDuplicates(["leaf", "line"]).checkpoint()
     models = worded.join(heads, "leaf").where("line = head").select("leaf", "head", F.col("words").alias("model"))
     pairs = F.arrays_zip(F.split("words", " ").alias("a"), F.split("model", " ").alias("b"))
     agreeing = F.size(F.filter(pairs, lambda p: p["a"] == p["b"])) >= MIN_AGREEMENT * F.size(pairs)

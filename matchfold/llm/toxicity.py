@@ -50,7 +50,8 @@ class _Folding(dict):
 
     def __missing__(self, code: int) -> str:
         char = unicodedata.normalize("NFKD", chr(code).lower())[:1].translate(LOOKALIKES)
-        self[code] = char if char.isalpha() else " "
+        unseen = unicodedata.category(chr(code)) in ("Mn", "Me", "Cf")  # accents of their own, zero-width characters
+        self[code] = char if char.isalpha() else "" if unseen else " "
         return self[code]
 
 
@@ -97,7 +98,8 @@ def density(text: str, weights: tuple[tuple[str, float], ...], exceptions: tuple
         else:
             found[start] = max(weight, found.get(start, 0.0))
     for a, b in spared:
-        found = {at: w for at, w in found.items() if not a <= at < b}
+        for at in range(a, b):
+            found.pop(at, None)
     return 100 * sum(found.values()) / (len(folded.split()) + PRIOR_WORDS) if found else 0.0
 
 

@@ -386,3 +386,23 @@ def test_url_rules_and_model(spark):
     assert (by_id[1].host, by_id[1].path, by_id[1].verdict) == ("a.www.example.com", "/en/x", "allow")
     assert (by_id[7].host, by_id[7].path) == (by_id[8].host, by_id[8].path) == ("", "")
     assert (by_id[9].verdict, by_id[10].verdict) == ("block", "allow")
+
+
+def test_long_texts_of_recurring_lines_lose_them_all(spark):
+    """Lines that stand in ten long texts in any order go, and the lines of one text stay."""
+    rng = random.Random(41)
+    menu = [prose(rng, 6) for _ in range(400)]
+    texts = ["\n".join([f"{prose(rng, 9)} own", *rng.sample(menu, 400)]) for _ in range(14)]
+    out = line_templates.drop_recurring_lines(spark.createDataFrame([(i, t, "xx", "s", 1) for i, t in enumerate(texts)], SCHEMA)).collect()
+    assert {r.doc_id: r.text for r in out} == {i: t.split("\n")[0] for i, t in enumerate(texts)}
+
+
+def test_unseen_characters_dont_hide_an_entry():
+    """Made-up spellings of a mild insult; a phrase that means it literally is spared."""
+    weights = ((" wretch ", 2.0), (" clown ", 1.0))
+    plain = toxicity.density("you wretch", weights, toxicity.EXCEPTIONS)
+    assert plain > 0
+    for spelling in ("wr\u200betch", "wre\u0301tch", "wr\u00adetch", "wretc\u0332h\ufeff", "WR3TCH"):
+        assert toxicity.density(f"you {spelling}", weights, toxicity.EXCEPTIONS) == plain
+    assert toxicity.density("a clown fish", weights, toxicity.EXCEPTIONS) == 0
+    assert toxicity.density("a clown fish and a clown", weights, toxicity.EXCEPTIONS) > 0
