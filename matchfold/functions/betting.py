@@ -106,3 +106,9 @@ def turnover(stake: str = "Actual_Stake", rate: str = "ActualRate") -> Column:
 def house_winloss(stake: str = "Actual_Stake", winlost: str = "Winlost", rate: str = "ActualRate") -> Column:
     """(stake - amount paid back) times rate: the house's result, nulls as 0."""
     return (amount(stake) - amount(winlost)) * amount(rate)
+
+
+def as_tick_time(time: str) -> Column:
+    """A timestamp without time zone as ticks write theirs, with six digits after the point."""
+    text = F.col(time).cast("string")
+    return F.rpad(F.when(F.length(text) == 19, F.concat(text, F.lit("."))).otherwise(text), 26, "0")

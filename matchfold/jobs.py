@@ -20,7 +20,8 @@ from matchfold.operators.schema import validate_and_order as check_schema
 from matchfold.plans import apply as apply_plan
 from matchfold.plans import fold as fold_plan
 from matchfold.plans import notifications as N
-from matchfold.plans import bet_checks, markets, quality, reports, results, serve
+from matchfold.plans import bet_checks, bettors, markets, previews, quality, reports, results, serve
+from matchfold.plans import refile as refile_plan
 from matchfold.plans import reductions as R
 from matchfold.sources import feeds
 from matchfold.sources.snapshots import load_state_or_empty as _load_state
@@ -736,3 +737,31 @@ def unsettled_bets_on_finished_matches(spark: SparkSession, tables_dir: str) ->
     """Finished matches with bets that the feed never settled."""
     lake = Lake(spark, tables_dir)
     return bet_checks.unsettled_bets_on_finished_matches(lake.bets, lake.matches)
+
+
+def restore_missing_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each match's totals lack because bets have no exchange rate."""
+    return bettors.restore_missing_rates(Lake(spark, tables_dir).bets)
+
+
+def bettor_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Unbroken runs of bets of every customer."""
+    return bettors.bettor_sessions(Lake(spark, tables_dir).bets)
+
+
+def odds_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hourly price bars of every match and selection, without gaps."""
+    return markets.odds_bars(Lake(spark, tables_dir).ticks)
+
+
+def match_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What was known of each match before kick-off."""
+    lake = Lake(spark, tables_dir)
+    return previews.match_preview(lake.matches, lake.ticks, lake.bets)
+
+
+def refile_by_event_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rewrite the three feeds by event day; counts per day of what was written."""
+    lake, root = Lake(spark, tables_dir), scratch_root(spark, "event-days")
+    feeds_by_name = {"bets": lake.bets, "odds": lake.ticks, "match_result": lake.matches}
+    return refile_plan.day_report({feed: refile_plan.refile(rows, feed, root) for feed, rows in feeds_by_name.items()})

@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from matchfold.functions.betting import covered_market, not_placeholder
+from matchfold.functions.betting import as_tick_time, covered_market, not_placeholder
 from matchfold.operators import filters
 from matchfold.operators.schema import KEY
 from matchfold.operators.timeline import last_before
 from matchfold.plans import reductions as R
 
 THREE_WAY, TWO_WAY = 5, 11
+PRICES = {"odds1": TWO_WAY, "odds2": TWO_WAY, "com1": THREE_WAY, "comX": THREE_WAY, "com2": THREE_WAY}
+"""The price columns of a tick, and the market in which each one counts."""
+TICK_TIME = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{6}\z"
 
 
 def odds_market_summary(ticks: DataFrame) -> DataFrame:
@@ -41,19 +44,13 @@ def market_suspensions(ticks: DataFrame) -> DataFrame:
     )
 
 
-def _as_tick_time(time: str) -> Column:
-    """A timestamp without time zone as ticks write theirs, with six digits after the point."""
-    text = F.col(time).cast("string")
-    return F.rpad(F.when(F.length(text) == 19, F.concat(text, F.lit("."))).otherwise(text), 26, "0")
-
-
 def prices_at_bet_time(bets: DataFrame, ticks: DataFrame) -> DataFrame:
     """Each settled bet with the quotes that stood in both markets when it was placed.
 
     Bets and quotes of a match form one timeline; a quote of the same moment stands already.
     """
     placed = filters.filter_settled_bets(bets).select(
-        "BetId", KEY, "TransDate", _as_tick_time("TransDate").alias("time"), F.lit(1).alias("is_bet"))
+        "BetId", KEY, "TransDate", as_tick_time("TransDate").alias("time"), F.lit(1).alias("is_bet"))
     three_way = F.when(F.col("betType") == THREE_WAY, F.struct("oddsId", "com1", "comX", "com2"))
     two_way = F.when(F.col("betType") == TWO_WAY, F.struct("oddsId", "odds1", "odds2"))
     quotes = filters.kept_ticks(ticks).where("matchId IS NOT NULL AND modifiedOn IS NOT NULL").select(
@@ -92,3 +89,29 @@ def opening_price_backtest(ticks: DataFrame, matches: DataFrame) -> DataFrame:
         "SportId", "price_band", "selections", "wins", (F.col("wins") / F.col("selections")).alias("hit_rate"), "implied_rate",
         ((F.col("paid") - F.col("selections")) / F.col("selections")).alias("return_rate"),
     )
+
+
+def odds_bars(ticks: DataFrame) -> DataFrame:
+    """Hourly open, high, low and close of every price of a match, quiet hours included.
+
+    Ticks are reduced to hours first.  Each hour then fills the quiet ones up to the next with
+    its close, so a long series takes a row per hour with prices, not per tick.  Ticks without
+    a match or a proper time are left out.
+    """
+    timed = filters.kept_ticks(ticks).where(
+        F.col("matchId").isNotNull() & F.col("modifiedOn").rlike(TICK_TIME) & F.expr("try_cast(modifiedOn AS timestamp_ntz)").isNotNull())
+    offered = F.array(*[
+        F.struct(F.lit(name).alias("selection"), F.when(F.col("betType") == market, F.col(name)).alias("price"))
+        for name, market in PRICES.items()])
+    prices = timed.dropDuplicates(["oddsId"]).select("matchId", "modifiedOn", "oddsId", F.inline(offered))
+    at = F.struct("modifiedOn", "oddsId")
+    hour = F.concat(F.substring("modifiedOn", 1, 13), F.lit(":00:00")).cast("timestamp_ntz")
+    traded = prices.where("price IS NOT NULL AND NOT isnan(price)").groupBy("matchId", "selection", hour.alias("hour")).agg(
+        F.count("*").alias("ticks"), F.min_by("price", at).alias("open"), F.max("price").alias("high"),
+        F.min("price").alias("low"), F.max_by("price", at).alias("close"))
+    until = F.coalesce(F.lead("hour").over(Window.partitionBy("matchId", "selection").orderBy("hour")) - F.expr("INTERVAL 1 HOUR"), "hour")
+    filled = traded.withColumn("until", until).withColumn("at", F.explode(F.expr("sequence(hour, until, INTERVAL 1 HOUR)")))
+    own = F.col("at") == F.col("hour")
+    return filled.select(
+        "matchId", "selection", F.col("at").alias("hour"), F.when(own, F.col("ticks")).otherwise(0).alias("ticks"),
+        *[F.when(own, F.col(c)).otherwise(F.col("close")).alias(c) for c in ("open", "high", "low")], "close")
