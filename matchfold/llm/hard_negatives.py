@@ -29,11 +29,10 @@ NEGATIVE = ["anchor_id", "positive_id", "negative_id", "positive_score", "negati
 """Columns of what a pair of blocks finds."""
 
 
-def _matrix(block: pa.Table, limit: int = 1 << 52) -> tuple[pa.Table, np.ndarray]:
+def _matrix(block: pa.Table) -> tuple[pa.Table, np.ndarray]:
     """A block with one row for each ``vec_id``, and its vectors.
 
     Rows of one id lie in one block; of several, that with the smallest label and vector stays.
-    Numbers whose inner products fit a double exactly become doubles, which multiply faster.
     """
     block = block.combine_chunks().sort_by([("vec_id", "ascending"), ("label", "ascending")])
     vectors = block.column("vector").chunk(0) if len(block) else pa.array([], pa.list_(pa.int64()))
@@ -44,8 +43,19 @@ def _matrix(block: pa.Table, limit: int = 1 << 52) -> tuple[pa.Table, np.ndarray
         order = np.lexsort((*values.T[::-1], block.column("label").to_numpy(), ids))
         order = order[np.append(True, ids[order[1:]] != ids[order[:-1]])]
         block, values = block.take(order), values[order]
-    largest = int(np.abs(values).max(initial=0))
-    return block, values.astype(np.float64) if largest * largest * values.shape[1] < limit else values
+    return block, values
+
+
+def _exact(anchors: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Both sets of vectors in a type that holds all their inner products exactly.
+
+    Doubles multiply fastest and are exact up to 2 ** 53, long integers up to 2 ** 63; larger
+    products take Python's integers.
+    """
+    largest = [max(int(values.max(initial=0)), -int(values.min(initial=0))) for values in (anchors, rows)]
+    product = largest[0] * largest[1] * rows.shape[1]
+    kind = np.float64 if product < 1 << 53 else np.int64 if product < 1 << 63 else object
+    return anchors.astype(kind), rows.astype(kind)
 
 
 class SortedLists:
@@ -81,20 +91,24 @@ def _top(ids: np.ndarray, scores: np.ndarray, size: int = BEST) -> np.ndarray:
 
 
 def _positives(anchors: pa.Table, rows: pa.Table) -> pa.Table:
-    """The best rows of each anchor's own label within a block."""
+    """The best rows of each anchor's own label within a block.
+
+    Rows that score below zero are left out: no score lies between 80 and 100 percent of theirs.
+    """
     if not len(anchors) or not len(rows):
         return _table([], POSITIVE)
     (anchors, wanted), (rows, vectors) = _matrix(anchors), _matrix(rows)
+    wanted, vectors = _exact(wanted, vectors)
     ids, labels = rows.column("vec_id").to_numpy(), rows.column("label").to_numpy()
     lists, found = SortedLists(vectors), []
     for anchor, label, vector in zip(anchors.column("vec_id").to_pylist(), anchors.column("label").to_pylist(), wanted):
-        held, scores = np.empty(0, np.int64), np.empty(0)
+        held, scores = np.empty(0, np.int64), np.empty(0, vectors.dtype)
         for met, own, bound in lists.best_first(vector):
-            fits = (labels[met] == label) & (ids[met] != anchor)
+            fits = (labels[met] == label) & (ids[met] != anchor) & (own >= 0)
             held, scores = np.append(held, met[fits]), np.append(scores, own[fits])
             best = _top(ids[held], scores)
             held, scores = held[best], scores[best]
-            if len(best) == BEST and bound < scores[-1]:
+            if bound < (scores[-1] if len(best) == BEST else 0):
                 break
         found += [(anchor, i, int(s)) for i, s in zip(ids[held].tolist(), scores)]
     return _table(found, POSITIVE)
@@ -105,12 +119,13 @@ def _negatives(anchors: pa.Table, rows: pa.Table) -> pa.Table:
     if not len(anchors) or not len(rows):
         return _table([], NEGATIVE)
     (anchors, wanted), (rows, vectors) = _matrix(anchors), _matrix(rows)
+    wanted, vectors = _exact(wanted, vectors)
     ids, labels = rows.column("vec_id").to_numpy(), rows.column("label").to_numpy()
     lists, found = SortedLists(vectors), []
     for anchor, label, positives, vector in zip(*(anchors.column(c).to_pylist() for c in ("vec_id", "label", "positives")), wanted):
         tops = [p["positive_score"] for p in positives]
         lowest = [-(-LOWEST_PERCENT * p // 100) for p in tops]
-        held, scores = np.empty(0, np.int64), np.empty(0)
+        held, scores = np.empty(0, np.int64), np.empty(0, vectors.dtype)
         for met, own, bound in lists.best_first(vector):
             fits = (labels[met] != label) & (own >= min(lowest)) & (own <= max(tops))
             held, scores = np.append(held, met[fits]), np.append(scores, own[fits])
@@ -154,7 +169,8 @@ def mine(rows: DataFrame, anchors: DataFrame) -> DataFrame:
     row_blocks, anchor_blocks = 1 + rows.count() // ROWS, 1 + anchors.count() // ANCHORS
 
     def dealt(table: DataFrame, own: str, blocks: int, other: str, others: int) -> DataFrame:
-        return table.withColumn(own, F.pmod(F.xxhash64("vec_id"), F.lit(blocks))).withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(others - 1))))
+        # Equal numbers of different types would be hashed to different partitions and never meet.
+        return table.withColumn(own, F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int")).withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(others - 1))))
 
     blocks = dealt(rows, "y", row_blocks, "x", anchor_blocks).groupBy("x", "y")
     searched = dealt(anchors, "x", anchor_blocks, "y", row_blocks).groupBy("x", "y")

@@ -43,6 +43,38 @@ def test_negatives_equal_a_plain_ranking(spark, monkeypatch):
         assert len(got) == len(want) and set(got) == want
 
 
+def test_scores_beyond_the_whole_numbers_of_a_double_are_exact(spark, monkeypatch):
+    """Long vectors among short ones, so that blocks of both kinds meet."""
+    rng = random.Random(4)
+    rows = [(i, [rng.gauss(1, 1) * (5e5 if i % 3 else 1) for _ in range(6)], rng.randrange(2)) for i in range(300)]
+    # These score below all others, and far below what a long integer holds.
+    rows += [(i, [-1e15] * 6, 1) for i in range(301, 304)]
+    rows = [r for r in rows if r[0] % 100 or min(r[1]) > 0] + [(400, [5e5] * 6, 1), (500, [1.5] * 6, 0)]
+    whole = hard_negatives.whole_vectors(spark.createDataFrame([(*r, 0.0) for r in rows], SCHEMA))
+    want = plain_mining(rows)
+    assert max(r[4] for r in want) > 1 << 53
+    for rows_per_block in (8192, 20):
+        monkeypatch.setattr(hard_negatives, "ROWS", rows_per_block)
+        got = [tuple(r) for r in hard_negatives.mine(whole, whole.where("vec_id % 100 = 0")).collect()]
+        assert len(got) == len(want) and set(got) == want
+
+
+def test_blocks_meet_when_each_lies_in_a_partition_of_its_own(spark, monkeypatch):
+    """Small tables are otherwise gathered in one partition."""
+    rng = random.Random(5)
+    rows = [(i, [rng.gauss(0.5, 1) for _ in range(4)], rng.randrange(3)) for i in range(900)]
+    whole = hard_negatives.whole_vectors(spark.createDataFrame([(*r, 0.0) for r in rows], SCHEMA))
+    monkeypatch.setattr(hard_negatives, "ROWS", 200)
+    monkeypatch.setattr(hard_negatives, "ANCHORS", 4)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        got = [tuple(r) for r in hard_negatives.mine(whole, whole.where("vec_id % 100 = 0")).collect()]
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    want = plain_mining(rows)
+    assert len(got) == len(want) and set(got) == want
+
+
 def test_reading_stops_before_the_end_of_the_lists():
     rng = np.random.default_rng(1)
     vectors = rng.normal(size=(5000, 3)) * 100
