@@ -81,3 +81,18 @@ def test_a_mended_object_is_read(spark, sf001, tmp_path):
     pq.write_table(ticks.toArrow(), tmp_path / key)
     assert reader.faults(keys).count() == 0
     assert reader.read(keys).count() == 5
+
+
+def test_rows_of_a_batch_are_filtered_where_the_feed_is_scanned(spark, tmp_path, monkeypatch):
+    rows = [(f"s/bets/{i % 7}.parquet", i) for i in range(70)]
+    spark.createDataFrame(rows, "file_key string, BetId bigint").write.parquet(f"{tmp_path}/feed")
+    feed = spark.read.parquet(f"{tmp_path}/feed")
+    keys = spark.createDataFrame([(rows[1][0],), (rows[3][0],), ("s/odds/1.parquet",)], "file_key string")
+    want = sorted(i for _, i in rows if i % 7 in (1, 3))
+    named = S._rows_of(feed, keys)
+    plan = named._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan and "PushedFilters: [In(file_key" in plan
+    assert sorted(r.BetId for r in named.collect()) == want
+    assert S._rows_of(feed, keys.limit(0)).count() == 0
+    monkeypatch.setattr(S, "NAMED_OBJECTS", 2)
+    assert sorted(r.BetId for r in S._rows_of(feed, keys).collect()) == want
