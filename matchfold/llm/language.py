@@ -11,7 +11,6 @@ one NumPy step moves every text on by one byte in every language.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +29,8 @@ LANGUAGES = 1_000
 """More labels than this are refused."""
 RUN_SYMBOLS = 8_192
 CHUNK_CHARS = 2_000_000
+STREAM_CHARS = 200_000
+"""Letters are looked up for about so many characters at once, which takes some 50 bytes each."""
 UNKNOWN_LANGUAGE = "und"
 
 GAP, UNKNOWN = 0, 1
@@ -122,15 +123,19 @@ class Parser:
         self.table = table[:size].ravel()
         self.bits = np.array(bits)
 
-    def stream(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """The symbols of all texts, each run of non-letters as one, and the bounds of each text."""
-        lowered = [t.lower() for t in texts]
-        data, letter = _letter_bytes("\n".join(lowered) + "\n")
-        ends = np.cumsum([len(t.encode("utf-8", "surrogatepass")) + 1 for t in lowered])
-        symbols = np.where(letter, self.symbol[data], np.uint8(GAP))
-        keep = letter | np.append(True, letter[:-1])
-        keep[ends - 1] = False
-        return symbols[keep], np.append(0, np.cumsum(keep)[ends - 1])
+    def stream(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The symbols of all texts, each run of non-letters as one, the bounds of each text, and which have a letter."""
+        found, sizes, worded = [], [], []
+        for group in text_groups([t.lower() for t in texts], STREAM_CHARS):
+            data, letter = _letter_bytes("\n".join(group) + "\n")
+            ends = np.cumsum([len(t.encode("utf-8", "surrogatepass")) + 1 for t in group])
+            starts = np.append(0, ends[:-1])
+            keep = letter | np.append(not found, letter[:-1])
+            keep[ends - 1] = False
+            found.append(np.where(letter, self.symbol[data], np.uint8(GAP))[keep])
+            sizes.append(np.add.reduceat(keep, starts, dtype=np.int64))
+            worded.append(np.logical_or.reduceat(letter, starts))
+        return np.concatenate(found), np.append(0, np.cumsum(np.concatenate(sizes))), np.concatenate(worded)
 
     def rates(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Bits per symbol for each text and language, and whether each text has a letter.
@@ -138,9 +143,8 @@ class Parser:
         Texts are parsed side by side; one with over ``RUN_SYMBOLS`` symbols is parsed in
         several runs, each of which starts a phrase of its own.
         """
-        symbols, bounds = self.stream(texts)
+        symbols, bounds, worded = self.stream(texts)
         sizes = np.diff(bounds)
-        letters = np.diff(np.append(0, np.cumsum(symbols != GAP))[bounds])
         runs = -(-sizes // RUN_SYMBOLS)
         text = np.repeat(np.arange(len(texts)), runs)
         start = bounds[text] + RUN_SYMBOLS * (np.arange(len(text)) - np.repeat(np.cumsum(runs) - runs, runs))
@@ -155,7 +159,7 @@ class Parser:
             phrases[:, :n] += moved & 1
             state[:, :n] = moved >> 1
         per_text = np.stack([np.bincount(text, own, len(texts)) for own in phrases], axis=1)
-        return per_text * self.bits / np.maximum(sizes, 1)[:, None], letters > 0
+        return per_text * self.bits / np.maximum(sizes, 1)[:, None], worded
 
 
 def _letter_bytes(text: str) -> tuple[np.ndarray, np.ndarray]:
@@ -168,9 +172,15 @@ def _letter_bytes(text: str) -> tuple[np.ndarray, np.ndarray]:
     return data, letter
 
 
-@lru_cache(1)
+_at_hand: dict[tuple[tuple[str, str], ...], Parser] = {}
+
+
 def _parser(samples: tuple[tuple[str, str], ...]) -> Parser:
-    return Parser(samples)
+    """The parser for these samples, kept for later tasks; another one is given up before it is built."""
+    if samples not in _at_hand:
+        _at_hand.clear()
+        _at_hand[samples] = Parser(samples)
+    return _at_hand[samples]
 
 
 def identify(docs: DataFrame, samples: tuple[tuple[str, str], ...], language: str = "lang_pred", score: str = "score") -> DataFrame:

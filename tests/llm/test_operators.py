@@ -6,7 +6,10 @@ import hashlib
 import os
 import random
 import re
+import tracemalloc
+import weakref
 from collections import Counter, defaultdict
+from unittest import mock
 
 import numpy as np
 import pytest
@@ -322,6 +325,27 @@ def test_languages_are_told_apart(spark, empty):
     assert language.learn(empty) == () and language.identify(empty, samples).count() == 0
 
 
+def test_language_parser_needs_little_memory_besides_its_table():
+    """Made-up texts: reading many of them takes a few bytes a character, and one table is held at a time."""
+    first, second = (("en", "the cat sat"), ("fr", "le chat dort")), (("de", "die Katze"), ("fr", "le chat dort"))
+    held = weakref.ref(language._parser(first))
+    texts = ["the cat sat on 12 mats. " * 40] * 2_000
+    held().rates(texts[:1])
+    tracemalloc.start()
+    try:
+        held().stream(texts)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 12 * sum(map(len, texts))
+
+    seen = []
+    with mock.patch.object(language, "Parser", lambda samples: seen.append(held()) or object()):
+        language._parser(second)
+    language._at_hand.clear()
+    assert seen == [None]
+
+
 def test_phrases_equal_a_plain_longest_match_parse():
     """Latin, Chinese and Japanese letters; the parser's phrases against a search in the sample text."""
     rng = random.Random(31)
