@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import os
 import tempfile
+from threading import Barrier
 
 import pytest
 from pyspark.sql import functions as F
 
 from matchfold.operators.schema import TARGET_NAMES, empty_from_schema
-from matchfold.sources.snapshots import SnapshotStore, load_state_or_empty
+from matchfold.sources.snapshots import SnapshotStore, at_once, load_state_or_empty
 
 
 def _table(spark, n):
@@ -111,3 +112,17 @@ def test_landed_objects_are_listed_without_reading_contents(spark):
     assert [(r.file_key, r.bucket, r.size_bytes) for r in rows] == [
         ("sportsbook/odds/day=20260105/broken+1.parquet", "lake-raw", 11)]
     assert rows[0].landed_at is not None
+
+
+def test_outputs_of_a_version_are_written_at_once_and_before_its_marker(spark):
+    """Steps that wait for each other can only end if they run side by side."""
+    both = Barrier(2, timeout=60)
+    assert at_once(spark, [lambda: (both.wait(), spark.range(3).count())[1], lambda: (both.wait(), "b")[1]]) == [3, "b"]
+
+    store = SnapshotStore(spark, tempfile.mkdtemp(prefix="store-"))
+    seen = []
+    store.write(_table(spark, 2), version=0, alongside=[lambda: both.wait(), lambda: both.wait(), lambda: seen.append(store.is_committed(0))])
+    assert seen == [False] and store.is_committed(0)
+    with pytest.raises(ZeroDivisionError):
+        store.write(_table(spark, 2), version=1, alongside=[lambda: 1 / 0])
+    assert store.latest() == 0
