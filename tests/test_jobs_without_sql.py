@@ -26,14 +26,9 @@ def test_event_time_fold_is_three_whole_feed_merges(spark, which, request):
     got = {r.MatchId: r.asDict() for r in jobs.head_to_head_event_time(spark, folder).collect()}
     t = _load(folder)
     state: dict = {}
-    for r in t["h2h_base"]:
-        if r["MatchId"] is None:
-            continue
-        row = {c: r[c] for c in TARGET_NAMES}
-        rank = tuple(M._lowest_key(row[c]) for c in ["ModifiedOn"] + [c for c in TARGET_NAMES if c not in ("MatchId", "ModifiedOn")])
-        if r["MatchId"] not in state or rank > state[r["MatchId"]][0]:
-            state[r["MatchId"]] = (rank, row)
-    state = {k: v for k, (_, v) in state.items()}
+    for r in sorted(t["h2h_base"], key=lambda r: [M._lowest_key(r[c]) for c in M.TARGET]):
+        if r["MatchId"] is not None:
+            state.setdefault(r["MatchId"], []).append({c: r[c] for c in TARGET_NAMES})
     by_file = M._by_file(t["bet_rows"])
     totals: dict = {}
     for rows in by_file.values():
@@ -45,7 +40,7 @@ def test_event_time_fold_is_three_whole_feed_merges(spark, which, request):
     M.apply_match(state, M.match_delta(t["match_versions"]))
     M.apply_odds(state, M.odds_delta(t["odds_ticks"]))
     assert set(got) == set(state)
-    bad = [(k, c, got[k][c], w[c]) for k, w in state.items() for c in TARGET_NAMES if not M.same(got[k][c], w[c])]
+    bad = [(k, c, got[k][c], w[c]) for k, (w,) in state.items() for c in TARGET_NAMES if not M.same(got[k][c], w[c])]
     assert not bad, bad[:10]
 
 
