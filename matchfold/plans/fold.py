@@ -5,8 +5,8 @@ policies describe, but a driver loop of joins does not scale.  Because every pol
 is decided per match and per column, the sequential result can be computed at once:
 
 * each object is reduced to one row per match (a partial aggregate per object);
-* the reduced rows of all objects and the stored table (in the first position) are unioned
-  and aggregated by ``MatchId``;
+* the reduced rows of each feed and the feed's columns of the stored table (in the first
+  position) are aggregated by ``MatchId``, and the three results are joined;
 * each column is resolved by an aggregate over the arrival position ``arr``:
 
   - totals (additive): the sum of the stored value and every delta; null only when
@@ -41,6 +41,7 @@ from matchfold.operators.schema import (
     KEY,
     MATCH_COLUMNS,
     NEWEST_ODDS_COLUMNS,
+    ODDS_COLUMNS,
     OLDEST_ODDS_COLUMNS,
     TARGET_COLUMNS,
     TARGET_NAMES,
@@ -222,31 +223,29 @@ def one_row_per_match(table: DataFrame) -> DataFrame:
     return _by_recency(table, ordered.ordering("ModifiedOn", *[c for c in TARGET_NAMES if c != "ModifiedOn"]))
 
 
-def _shape(df: DataFrame) -> DataFrame:
-    """``MatchId``, the position, then every other target column (typed null if absent)."""
-    present = set(df.columns)
-    exprs = [f"CAST(`{KEY}` AS BIGINT) AS `{KEY}`", f"`{ARR}`"] + [
-        f"CAST(`{n}` AS {t.simpleString()}) AS `{n}`" if n in present
-        else f"CAST(NULL AS {t.simpleString()}) AS `{n}`"
-        for n, t in TARGET_COLUMNS if n != KEY
-    ]
-    return df.selectExpr(*exprs)
+def _with_stored(stored: DataFrame, delta: DataFrame, columns: list[str]) -> DataFrame:
+    """``MatchId``, the position and ``columns`` of the stored rows and of a feed's delta."""
+    types = dict(TARGET_COLUMNS)
+    exprs = [f"CAST(`{c}` AS {types[c].simpleString()}) AS `{c}`" for c in (KEY, *columns)] + [f"`{ARR}`"]
+    return stored.selectExpr(*exprs).unionByName(delta.selectExpr(*exprs)).where(F.col(KEY).isNotNull())
+
 
+def _per_match(rows: DataFrame, exprs: list[str]) -> DataFrame:
+    return rows.groupBy(KEY).agg(*[F.expr(e) for e in exprs])
 
-def _resolve_exprs() -> list[str]:
-    """The per-match aggregates of the fold, as SQL (one expression per column)."""
-    a = f"`{ARR}`"
-    out = [f"max_by(`{c}`, CASE WHEN `{c}` IS NOT NULL THEN {a} END) AS `{c}`" for c in MATCH_COLUMNS]
-    out += [f"sum(`{c}`) AS `{c}`" for c in TOTAL_COLUMNS]
-    first_non_null = "min_by(`{c}`, CASE WHEN `{c}` IS NOT NULL THEN {a} END)"
-    for cols, late in ((NEWEST_ODDS_COLUMNS, "NOT __late"), (OLDEST_ODDS_COLUMNS, "__late")):
-        out += [
-            f"coalesce(max_by(`{c}`, CASE WHEN `{c}` IS NOT NULL AND {late} THEN {a} END), "
-            f"{first_non_null.format(c=c, a=a)}) AS `{c}`"
-            for c in cols
-        ]
-    out.append(f"min({a}) AS __first")
-    return out
+
+def _newest_values() -> list[str]:
+    """The last non-null value by arrival of each match column, as SQL."""
+    return [f"max_by(`{c}`, CASE WHEN `{c}` IS NOT NULL THEN `{ARR}` END) AS `{c}`" for c in MATCH_COLUMNS]
+
+
+def _settled_odds() -> list[str]:
+    """The value of each odds column, as SQL."""
+    return [
+        f"coalesce(max_by(`{c}`, CASE WHEN `{c}` IS NOT NULL AND {late} THEN `{ARR}` END), "
+        f"min_by(`{c}`, CASE WHEN `{c}` IS NOT NULL THEN `{ARR}` END)) AS `{c}`"
+        for cols, late in ((NEWEST_ODDS_COLUMNS, "NOT __late"), (OLDEST_ODDS_COLUMNS, "__late")) for c in cols
+    ]
 
 
 # Width of one arrival bucket: a day in microseconds.  The running maximum is computed
@@ -281,11 +280,11 @@ def fold(base: DataFrame, deltas: Deltas, merge_repeats: bool = True) -> DataFra
     bring.
 
     Rows with a null ``MatchId`` (in the base or a delta) are left out; the caller
-    keeps them aside.  The reduced rows are aggregated by ``MatchId``.  The wide
-    projections and aggregates are written as SQL expressions, so building the plan
+    keeps them aside.  Each feed is aggregated by ``MatchId`` in its own columns: the many
+    bets rows are summed as they are read, and no task sorts them with the columns of the
+    other feeds.  The aggregates are written as SQL expressions, so building the plan
     takes a few calls into the JVM rather than thousands.
     """
-    # Only stored rows and odds rows carry odds columns and a time, so only they can be late.
     stored = validate_and_order(base).select(*TARGET_NAMES).where(F.col(KEY).isNotNull())
     repeated = stored.groupBy(KEY).count().where("count > 1").select(KEY)
     apart = None
@@ -298,14 +297,18 @@ def fold(base: DataFrame, deltas: Deltas, merge_repeats: bool = True) -> DataFra
             stored = stored.unionByName(rows)
         else:
             apart = rows
-    base_rows = stored.withColumn(ARR, base_position())
-    timed = _shape(base_rows).unionByName(_shape(deltas.odds)).where(F.col(KEY).isNotNull())
-    others = _shape(deltas.bets).unionByName(_shape(deltas.match)).where(F.col(KEY).isNotNull())
-    flagged = flag_late_rows(timed).unionByName(others.withColumn("__late", F.lit(False)))
+    stored = stored.withColumn(ARR, base_position())
+    odds = _per_match(
+        flag_late_rows(_with_stored(stored, deltas.odds, ODDS_COLUMNS)),
+        [*_settled_odds(), f"min(`{ARR}`) AS __first_odds"])
+    match = _per_match(_with_stored(stored, deltas.match, MATCH_COLUMNS), [*_newest_values(), f"min(`{ARR}`) AS __first_match"])
+    # A match with a bets row has met a bets object, so the position of that row isn't needed.
+    bets = _with_stored(stored, deltas.bets, TOTAL_COLUMNS).withColumn("__bet", F.col(ARR) > base_position())
+    bets = _per_match(bets, [*(f"sum(`{c}`) AS `{c}`" for c in TOTAL_COLUMNS), "max(__bet) AS __bet"])
 
     last_bets = deltas.bets_marks.agg(F.max(ARR)).scalar()
-    merged = flagged.groupBy(KEY).agg(*[F.expr(e) for e in _resolve_exprs()])
-    merged = merged.withColumn("__zero_filled", F.coalesce(last_bets >= F.col("__first"), F.lit(False)))
+    met = F.col("__bet") | (last_bets >= F.least("__first_odds", "__first_match"))
+    merged = odds.join(match, KEY, "full").join(bets, KEY, "full").withColumn("__zero_filled", F.coalesce(met, F.lit(False)))
     totals = [
         f"CASE WHEN __zero_filled THEN coalesce(`{c}`, 0D) ELSE `{c}` END AS `{c}`" if c in TOTAL_COLUMNS
         else f"`{c}`"

@@ -66,3 +66,9 @@ def test_additive_merge_joins_once(spark, sf001):
 def test_projection_is_pruned_at_the_scan(spark, sf001):
     plan = _plan(_rollup_plan(spark, sf001))
     assert "CustomerId" not in plan and "TransDate" not in plan
+
+
+def test_bets_are_summed_without_sorting_them(spark, sf001):
+    """The fold has far more bets rows than matches, so a sort of them would fill a task's memory."""
+    sums = [line for line in _plan(jobs.head_to_head_event_time(spark, sf001)).splitlines() if "partial_sum(TurnOver_SGD" in line]
+    assert sums and not any("SortAggregate" in line for line in sums)
