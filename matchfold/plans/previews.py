@@ -65,7 +65,9 @@ def match_preview(matches: DataFrame, ticks: DataFrame, bets: DataFrame) -> Data
     quoted = quotes.join(starts, KEY).where("modifiedOn < KickOffTime").groupBy(KEY).agg(
         F.max_by(F.struct("oddsId", "odds1", "odds2"), F.struct("modifiedOn", "oddsId")).alias("quote"))
     early = bets.select(KEY, "BetId", B.as_tick_time("TransDate").alias("time"), B.turnover().alias("stake")).join(starts, KEY)
-    placed = early.where("time < KickOffTime").groupBy(KEY, "BetId").agg(F.max("stake").alias("stake"))
+    # Dealt out by bet, so that no task holds all bets of the matches it joins.
+    placed = early.where("time < KickOffTime").select(KEY, "BetId", "stake").repartition(KEY, "BetId")
+    placed = placed.groupBy(KEY, "BetId").agg(F.max("stake").alias("stake"))
     staked = placed.groupBy(KEY).agg(F.count("*").alias("bets"), F.sum("stake").alias("stake_SGD"))
     known = starts.join(_team_form(games), KEY).join(_meetings(games), KEY).join(quoted, KEY, "left").join(staked, KEY, "left")
     return known.select(

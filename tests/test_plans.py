@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from matchfold import jobs
@@ -72,3 +74,14 @@ def test_bets_are_summed_without_sorting_them(spark, sf001):
     """The fold has far more bets rows than matches, so a sort of them would fill a task's memory."""
     sums = [line for line in _plan(jobs.head_to_head_event_time(spark, sf001)).splitlines() if "partial_sum(TurnOver_SGD" in line]
     assert sums and not any("SortAggregate" in line for line in sums)
+
+
+def test_earlier_bets_are_dealt_out_by_bet(spark, sf001):
+    """A match may draw many of all bets, also where its start isn't sent to every task."""
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(jobs.match_preview(spark, sf001))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert re.search(r"hashpartitioning\(MatchId#\d+L?, BetId#\d+L?", plan)
