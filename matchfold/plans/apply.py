@@ -18,6 +18,7 @@ from matchfold.operators import merge
 from matchfold.operators.schema import KEY, OLDEST_ODDS_COLUMNS
 from matchfold.plans import fold as fold_plan
 from matchfold.plans import reductions as R
+from matchfold.plans.sizing import dealt_by_rows
 from matchfold.sources.feeds import scan_feed
 from matchfold.sources.snapshots import SnapshotStore
 
@@ -94,22 +95,23 @@ def consolidate(spark: SparkSession, out_root: str, base: DataFrame, objects: Da
     the base and of every delta (``rejects``), and every row of each rejected bets
     object (``quarantine``).
     """
-    table, deltas = fold_plan.fold_objects(base, objects, bets, matches, ticks)
     root = out_root.rstrip("/")
-    rejects = fold_plan.null_key_rows(base, "state").unionByName(deltas.null_keys)
-    rejects.write.mode("errorifexists").parquet(f"{root}/rejects")
-    quarantine = bets.join(deltas.rejected.select("file_key"), "file_key", "left_semi")
-    quarantine.write.mode("errorifexists").parquet(f"{root}/quarantine")
     store = SnapshotStore(spark, f"{root}/table")
-    # Run metrics are counted while the table is written, without another job.
-    metrics = Observation("head_to_head")
-    observed = table.observe(
-        metrics,
-        F.count(F.lit(1)).alias("matches"),
-        F.count_if(F.col("TurnOver_SGD").isNotNull()).alias("with_totals"),
-        F.count_if(F.col("HomeId").isNotNull()).alias("with_match"),
-        F.count_if(F.col("ModifiedOn").isNotNull()).alias("with_odds"),
-    )
-    version = store.write(observed)
+    with dealt_by_rows(bets, matches, ticks):
+        table, deltas = fold_plan.fold_objects(base, objects, bets, matches, ticks)
+        rejects = fold_plan.null_key_rows(base, "state").unionByName(deltas.null_keys)
+        rejects.write.mode("errorifexists").parquet(f"{root}/rejects")
+        quarantine = bets.join(deltas.rejected.select("file_key"), "file_key", "left_semi")
+        quarantine.write.mode("errorifexists").parquet(f"{root}/quarantine")
+        # Run metrics are counted while the table is written, without another job.
+        metrics = Observation("head_to_head")
+        observed = table.observe(
+            metrics,
+            F.count(F.lit(1)).alias("matches"),
+            F.count_if(F.col("TurnOver_SGD").isNotNull()).alias("with_totals"),
+            F.count_if(F.col("HomeId").isNotNull()).alias("with_match"),
+            F.count_if(F.col("ModifiedOn").isNotNull()).alias("with_odds"),
+        )
+        version = store.write(observed)
     log.info("consolidated objects into %s version %d: %s", store.root, version, metrics.get)
     return FoldReport(store.read(version), version, store.version_path(version), f"{root}/rejects", f"{root}/quarantine")
