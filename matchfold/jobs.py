@@ -23,6 +23,7 @@ from matchfold.plans import notifications as N
 from matchfold.plans import bet_checks, bettors, markets, previews, quality, reports, results, serve
 from matchfold.plans import refile as refile_plan
 from matchfold.plans import reductions as R
+from matchfold.plans.sizing import dealt_by_rows
 from matchfold.sources import feeds
 from matchfold.sources.snapshots import load_state_or_empty as _load_state
 from matchfold.sources.snapshots import reliable_checkpoint, scratch_root
@@ -504,7 +505,9 @@ def feed_file_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
 def snapshot_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What consolidating every landed object changed in the stored table."""
     lake = Lake(spark, tables_dir)
-    after, _ = fold_plan.fold_objects(lake.state, lake.objects, lake.bets, lake.matches, lake.ticks)
+    with dealt_by_rows(lake.bets, lake.matches, lake.ticks):
+        after, _ = fold_plan.fold_objects(lake.state, lake.objects, lake.bets, lake.matches, lake.ticks)
+        after = reliable_checkpoint(after)
     return quality.snapshot_changes(lake.state, after)
 
 

@@ -25,7 +25,7 @@ def partitions_of_folds(spark, monkeypatch):
     return seen
 
 
-@pytest.mark.parametrize("name", ["head_to_head", "rebuild_head_to_head_from_empty", "handle_notification_batch"])
+@pytest.mark.parametrize("name", ["head_to_head", "rebuild_head_to_head_from_empty", "snapshot_changes", "handle_notification_batch"])
 def test_more_rows_get_more_partitions(spark, sf001, partitions_of_folds, name):
     before = [spark.conf.get(s) for s in SETTINGS]
     lake = jobs.Lake(spark, sf001)
