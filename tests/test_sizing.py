@@ -6,7 +6,8 @@ import pytest
 
 from matchfold import jobs
 from matchfold.plans import fold as fold_plan
-from matchfold.plans import sizing
+from matchfold.plans import ingest, sizing
+from matchfold.sources.snapshots import scratch_root
 
 SETTINGS = (sizing.PARTITIONS, sizing.MERGED_SIZE, sizing.SCANNED_SIZE)
 
@@ -35,6 +36,13 @@ def test_more_rows_get_more_partitions(spark, sf001, partitions_of_folds, name):
     assert [spark.conf.get(s) for s in SETTINGS] == before
 
 
+def test_an_ingested_folder_is_dealt_out_by_its_rows(spark, sf001, partitions_of_folds):
+    lake, root = jobs.Lake(spark, sf001), scratch_root(spark, "sized-lake")
+    lake.bets.limit(900).coalesce(1).write.parquet(f"{root}/book/bets")
+    ingest.ingest_folder(spark, root, lake.objects, lake.state, scratch_root(spark, "sized-ingest"))
+    assert partitions_of_folds[0] >= 900 // 50
+
+
 def test_settings_are_set_back_after_a_failure(spark):
     before = [spark.conf.get(s) for s in SETTINGS]
     with pytest.raises(ValueError), sizing.dealt_by_rows(spark.range(10)):
